@@ -125,3 +125,35 @@ def line_raw_amount(qty, unit_size, unit_quantity, pricing_size, price) -> Colum
     psize = F.when(ps.isNull() | (ps == 0), F.lit(1.0)).otherwise(ps)
     zero = q.isNull() | (q == 0) | p.isNull() | (p == 0)
     return F.when(zero, F.lit(0.0)).otherwise(((q * size) / psize) * p)
+
+
+# SQL text of the same rules, for checking jobs against an independent engine (DuckDB).
+# Unicode white space as an RE2 class: tab, line feed, vertical tab, form feed,
+# carriage return, next line and every separator character.
+SQL_WS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+
+
+def sql_trim(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{SQL_WS}+|{SQL_WS}+$', '', 'g')"
+
+
+def sql_clean(expr: str) -> str:
+    return f"nullif({sql_trim(expr)}, '')"
+
+
+def sql_round_cents(expr: str) -> str:
+    return f"(floor(({expr}) * 100.0 + 0.5) / 100.0)"
+
+
+def sql_raw_amount(prefix: str = "") -> str:
+    p = prefix
+    q, price = f"CAST({p}qty_ordered AS DOUBLE)", f"CAST({p}unit_price AS DOUBLE)"
+    size = (f"coalesce(CAST({p}unit_size AS DOUBLE), CAST({p}unit_quantity AS DOUBLE), 1.0)")
+    ps = f"CAST({p}pricing_unit_size AS DOUBLE)"
+    psize = f"(CASE WHEN {ps} IS NULL OR {ps} = 0 THEN 1.0 ELSE {ps} END)"
+    return (f"(CASE WHEN {q} IS NULL OR {q} = 0 OR {price} IS NULL OR {price} = 0 THEN 0.0 "
+            f"ELSE (({q} * {size}) / {psize}) * {price} END)")
+
+
+def sql_is_yes(expr: str) -> str:
+    return f"coalesce({expr} = 'Y', false)"

@@ -20,6 +20,11 @@ from ledgerline.functions.columns import (
     join_nonblank,
     line_raw_amount,
     round_cents,
+    sql_clean,
+    sql_is_yes,
+    sql_raw_amount,
+    sql_round_cents,
+    sql_trim,
     trim_ws,
 )
 from ledgerline.operators.shaping import (
@@ -370,3 +375,99 @@ def run_page_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def run_po_document_json(spark: SparkSession, root: str) -> DataFrame:
     return documents_as_json(purchase_orders(Tables(spark, root), sort=False), "po_no")
+
+
+# Reference SQL (DuckDB) for the flat purchase-order jobs, used to check them.
+PO_LINE_AMOUNTS_SQL = f"""
+SELECT po_no, company_no, line_no, {sql_raw_amount()} AS raw_amount,
+       {sql_round_cents(sql_raw_amount())} AS amount
+FROM po_line
+"""
+
+PO_TOTALS_SQL = f"""
+WITH l AS (
+  SELECT po_no, company_no, line_no, {sql_raw_amount()} AS raw
+  FROM po_line WHERE NOT {sql_is_yes('cancel_flag')}
+), g AS (
+  SELECT po_no, company_no, count(*) AS n,
+         list_reduce(list_prepend(0.0::DOUBLE, list(raw ORDER BY line_no)),
+                     lambda acc, x: acc + x) AS raw_total
+  FROM l GROUP BY po_no, company_no
+)
+SELECT h.po_no, h.company_no, coalesce(g.n, 0)::BIGINT AS line_count,
+       {sql_round_cents('coalesce(g.raw_total, 0.0)')} AS amount
+FROM po_hdr h LEFT JOIN g ON g.po_no = h.po_no AND g.company_no = h.company_no
+"""
+
+_SQL_NAME_PARTS = ("list_filter([c.first_name, c.last_name], "
+                   f"lambda x: x IS NOT NULL AND {sql_trim('x')} <> '')")
+_SQL_NAME = f"nullif({sql_trim(f'array_to_string({_SQL_NAME_PARTS}, chr(32))')}, '')"
+
+PO_REQUESTERS_SQL = f"""
+SELECT h.po_no, h.requested_by, {_SQL_NAME} AS requester
+FROM po_hdr h LEFT JOIN contacts c ON c.id = h.requested_by
+"""
+
+PO_LINE_ACCOUNTS_SQL = f"""
+SELECT l.po_no, l.company_no, l.line_no, l.inv_mast_uid, h.location_id,
+       {sql_clean('i.gl_account_no')} AS gl_account
+FROM po_line l
+JOIN po_hdr h ON h.po_no = l.po_no AND h.company_no = l.company_no
+LEFT JOIN inv_loc i ON i.inv_mast_uid = l.inv_mast_uid AND i.location_id = h.location_id
+"""
+
+PO_COMMENTS_SQL = f"""
+SELECT n.note_id, n.po_no, h.company_no, n.po_no::VARCHAR || ';' || n.note_id::VARCHAR
+       AS comment_id, n.date_created AS comment_date,
+       nullif(array_to_string(list_filter([{sql_trim('n.topic')}, {sql_trim('n.note')}],
+              lambda x: x IS NOT NULL AND x <> ''), ' '), '') AS comment
+FROM po_hdr_notepad n JOIN po_hdr h ON h.po_no = n.po_no
+"""
+
+CLEAN_PO_TEXT_SQL = f"""
+SELECT po_no, {sql_trim('company_no')} AS company_no,
+       {sql_trim('vendor_id::VARCHAR')} AS vendor_id,
+       {sql_clean('requested_by')} AS requested_by, {sql_clean('terms')} AS terms,
+       {sql_clean('po_desc')} AS po_desc, {sql_clean('external_po_no')} AS external_po_no
+FROM po_hdr
+"""
+
+PO_TIMESTAMPS_SQL = """
+SELECT po_no,
+       strftime(order_date, '%Y-%m-%dT%H:%M:%S.%gZ') AS order_date,
+       strftime(date_due, '%Y-%m-%dT%H:%M:%S.%gZ') AS date_due,
+       strftime(date_created, '%Y-%m-%dT%H:%M:%S.%gZ') AS date_created,
+       strftime(date_last_modified, '%Y-%m-%dT%H:%M:%S.%gZ') AS date_last_modified
+FROM po_hdr
+"""
+
+CURRENCY_CODES_SQL = """
+WITH ids AS (SELECT DISTINCT currency_id FROM
+  (SELECT currency_id FROM po_hdr UNION ALL SELECT currency_id FROM apinv_hdr))
+SELECT currency_id,
+  CASE currency_id WHEN 1 THEN 'CAD' WHEN 3 THEN 'USD' WHEN 4 THEN 'EUR' WHEN 6 THEN 'CNY'
+       ELSE CASE WHEN currency_id = 0 THEN NULL ELSE currency_id::VARCHAR END END
+       AS document_code,
+  CASE currency_id WHEN 1 THEN 'CAD' WHEN 3 THEN 'USD' WHEN 4 THEN 'EUR' WHEN 6 THEN 'CNY'
+       ELSE currency_id::VARCHAR END AS payment_code,
+  CASE currency_id WHEN 1 THEN 'CAD' WHEN 3 THEN 'USD' WHEN 4 THEN 'EUR' WHEN 6 THEN 'CNY'
+       ELSE 'UNKNOWN' END AS supplier_code,
+  CASE currency_id WHEN 1 THEN 'CAD' WHEN 3 THEN 'USD' WHEN 4 THEN 'EUR' END AS rate_code
+FROM ids
+"""
+
+PO_LINE_FLAGS_SQL = f"""
+SELECT po_no, company_no, line_no, {sql_is_yes('delete_flag')} AS is_deleted,
+       {sql_is_yes('complete')} AS is_complete,
+       {sql_is_yes('vouch_completed')} AS is_vouch_completed,
+       {sql_is_yes('cancel_flag')} AS is_canceled, {sql_is_yes('closed_flag')} AS is_closed,
+       NOT {sql_is_yes('delete_flag')} AND NOT {sql_is_yes('cancel_flag')} AS is_active
+FROM po_line
+"""
+
+PO_PAGE_SUMMARY_SQL = """
+SELECT 1 AS page, 500 AS size, count(*)::BIGINT AS total,
+       ceil(count(*) / 500.0)::BIGINT AS pages,
+       CASE WHEN count(*) = 0 THEN true ELSE 1 >= ceil(count(*) / 500.0) END AS last_page
+FROM po_hdr WHERE order_date >= TIMESTAMP '2020-01-01'
+"""
