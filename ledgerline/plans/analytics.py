@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import is_yes
-from ledgerline.plans.purchasing import HISTORY_FLOOR, po_totals
+from ledgerline.plans.purchasing import HISTORY_FLOOR, PO_TOTALS_SQL, po_totals
 from ledgerline.sources.tables import Tables
 
 # Rank accuracy of the quantile sketch: errors stay within 1 / QUANTILE_ACCURACY of the
@@ -115,3 +115,48 @@ def run_po_invoice_variance(spark: SparkSession, root: str) -> DataFrame:
 
 def run_quarantine_orphans(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_orphans(Tables(spark, root))
+
+
+# Reference SQL (DuckDB) for the reporting jobs, used to check them.
+VENDOR_PO_SPEND_SQL = f"""
+WITH t AS ({PO_TOTALS_SQL})
+SELECT h.vendor_id, h.company_no, h.currency_id,
+       date_trunc('month', h.order_date)::DATE AS month,
+       count(*)::BIGINT AS po_count, sum(t.amount) AS amount
+FROM po_hdr h JOIN t ON t.po_no = h.po_no AND t.company_no = h.company_no
+WHERE h.order_date >= TIMESTAMP '2020-01-01' AND NOT coalesce(h.delete_flag = 'Y', false)
+GROUP BY ALL
+"""
+
+PO_INVOICE_VARIANCE_SQL = f"""
+WITH t AS ({PO_TOTALS_SQL}),
+v AS (
+  SELECT po_no,
+         count(*) FILTER (WHERE NOT coalesce(reverse_flag = 'Y', false))::BIGINT
+           AS voucher_count,
+         coalesce(sum(CAST(invoice_amount AS DOUBLE))
+                  FILTER (WHERE NOT coalesce(reverse_flag = 'Y', false)), 0.0) AS invoiced
+  FROM apinv_hdr WHERE po_no IS NOT NULL GROUP BY po_no
+)
+SELECT t.po_no, t.amount AS po_amount, v.voucher_count, v.invoiced,
+       v.invoiced - t.amount AS variance
+FROM t JOIN v ON v.po_no = t.po_no
+"""
+
+QUARANTINE_ORPHANS_SQL = """
+SELECT 'po_line' AS rule, l.po_no::VARCHAR || ';' || l.company_no AS parent_key
+FROM po_line l ANTI JOIN po_hdr h ON h.po_no = l.po_no AND h.company_no = l.company_no
+UNION ALL
+SELECT 'po_hdr_notepad', n.po_no::VARCHAR
+FROM po_hdr_notepad n ANTI JOIN po_hdr h ON h.po_no = n.po_no
+UNION ALL
+SELECT 'apinv_hdr', a.po_no::VARCHAR
+FROM apinv_hdr a ANTI JOIN po_hdr h ON h.po_no = a.po_no WHERE a.po_no IS NOT NULL
+UNION ALL
+SELECT 'payment_detail_voucher', d.voucher_no::VARCHAR
+FROM payment_detail d ANTI JOIN apinv_hdr a ON a.voucher_no = d.voucher_no
+UNION ALL
+SELECT 'payment_detail_payment', d.check_no || ';' || d.bank_no::VARCHAR || ';' || d.company_no
+FROM payment_detail d ANTI JOIN payments p
+  ON p.check_no = d.check_no AND p.bank_no = d.bank_no AND p.company_no = d.company_no
+"""

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import trim_ws
+from ledgerline.functions.columns import sql_trim, trim_ws
 from ledgerline.sources.tables import Tables
 
 PCT = "decimal(22,4)"
@@ -114,3 +114,43 @@ def run_payment_terms(spark: SparkSession, root: str) -> DataFrame:
 
 def run_terms_schedule(spark: SparkSession, root: str) -> DataFrame:
     return terms_schedule(Tables(spark, root).terms)
+
+
+# Reference SQL (DuckDB) for the terms jobs, used to check them.
+TERMS_SUMMARY_SQL = """
+SELECT terms_id, max(terms_desc) AS terms_desc, max(net_days) AS net_days,
+       max(terms_day_of_month) AS terms_day_of_month, max(terms_months) AS terms_months,
+       max(date_last_modified) AS date_last_modified, count(*)::BIGINT AS tier_count
+FROM terms GROUP BY terms_id
+"""
+
+TERMS_SCHEDULE_SQL = f"""
+WITH r AS (
+  SELECT *, {sql_trim('terms_id')} AS tid FROM terms
+), g AS (
+  SELECT tid,
+         list({{'p': (discount_pct * 100)::DECIMAL(22,4),
+                'e': coalesce(day_of_month <> 0, false),
+                'd': coalesce(discount_days, 0), 'm': coalesce(months, 0)}}
+              ORDER BY discount_days NULLS LAST, discount_pct)
+           FILTER (WHERE discount_pct > 0) AS tiers,
+         coalesce(max(net_days), 0) AS nd, max(terms_day_of_month) AS tdom,
+         coalesce(max(terms_months), 0) AS tm
+  FROM r WHERE tid IS NOT NULL AND tid <> '' GROUP BY tid
+), l AS (
+  SELECT tid,
+         CASE WHEN nd <> 0 OR tm <> 0
+              THEN list_append(coalesce(tiers, []),
+                   {{'p': 0::DECIMAL(22,4), 'e': coalesce(tdom <> 0, false), 'd': nd,
+                     'm': tm}})
+              ELSE coalesce(tiers, []) END AS lines
+  FROM g
+), f AS (
+  SELECT tid, CASE WHEN len(lines) > 0 THEN lines
+                   ELSE [{{'p': 0::DECIMAL(22,4), 'e': false, 'd': 0, 'm': 0}}] END AS lines
+  FROM l
+)
+SELECT tid AS terms_id, position::INTEGER AS position, x.p AS cash_discount_percentage,
+       x.e AS end_of_month, x.d::INTEGER AS number_of_days, x.m::INTEGER AS number_of_months
+FROM (SELECT tid, unnest(lines) AS x, generate_subscripts(lines, 1) AS position FROM f)
+"""
