@@ -6,7 +6,18 @@ with a drifted type fails loudly instead of silently changing a result.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 FLAG = "string"
 DEC = "decimal(19,4)"
@@ -155,6 +166,21 @@ TABLE_DDL: dict[str, str] = {
 }
 
 
+_SIMPLE = {"string": StringType(), "bigint": LongType(), "int": IntegerType(),
+           "timestamp_ntz": TimestampNTZType()}
+
+
+def _type(text: str) -> DataType:
+    m = re.fullmatch(r"decimal\((\d+),(\d+)\)", text)
+    return DecimalType(int(m.group(1)), int(m.group(2))) if m else _SIMPLE[text]
+
+
+def columns_of(name: str) -> list[tuple[str, str]]:
+    """(column, type) pairs of a table, in stored order."""
+    fields = re.split(r",\s*(?![^()]*\))", TABLE_DDL[name])
+    return [tuple(f.strip().split(" ", 1)) for f in fields]
+
+
 def schema_of(name: str) -> StructType:
     """The declared StructType of a table."""
-    return StructType.fromDDL(TABLE_DDL[name])
+    return StructType([StructField(c, _type(t.strip()), True) for c, t in columns_of(name)])
