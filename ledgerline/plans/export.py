@@ -29,6 +29,7 @@ from ledgerline.functions.export_format import (
 from ledgerline.operators.shaping import number_rows
 from ledgerline.schemas import schema_of
 from ledgerline.session import checkpoint_dir
+from ledgerline.sources.paths import filesystem_for
 from ledgerline.sources.tables import Tables
 
 # Column kinds of the import layouts; every other column is text written as stored.
@@ -254,10 +255,7 @@ def _file_writer(out_dir: str):
     and a retried task simply replaces them with the same bytes.
     """
     def write(batches):
-        from pyarrow import fs as pafs
-
-        filesystem, base = pafs.FileSystem.from_uri(out_dir) if "://" in out_dir \
-            else (pafs.LocalFileSystem(), out_dir)
+        filesystem, base = filesystem_for(out_dir)
         filesystem.create_dir(base, recursive=True)
 
         def put(name: str, text: str) -> None:
