@@ -117,3 +117,17 @@ def page_footer(total: Column, page_no: int, size: int) -> list[Column]:
 
 def pages_for(total: int, size: int) -> int:
     return math.ceil(total / size) if size else 0
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a small input over at least ``min_partitions`` tasks before CPU-heavy work.
+
+    Large inputs already arrive in many splits and are returned unchanged, so no shuffle
+    is added at scale; a small table stored as one file is redistributed round-robin so
+    that parsing and validation use every core instead of one.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
