@@ -14,7 +14,6 @@ import re
 import uuid
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +28,7 @@ from ledgerline.functions.export_format import (
 from ledgerline.operators.shaping import number_rows
 from ledgerline.schemas import schema_of
 from ledgerline.session import checkpoint_dir
-from ledgerline.sources.paths import filesystem_for
+from ledgerline.sources.files import write_text_files
 from ledgerline.sources.tables import Tables
 
 # Column kinds of the import layouts; every other column is text written as stored.
@@ -243,58 +242,27 @@ def last_import_set(staged_header: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- file writing
 
-WRITE_RESULT = ("import_set_no string, header_file string, lines_file string, "
-                "header_text string, lines_text string, line_count int, written boolean, "
-                "error string")
-
-
-def _file_writer(out_dir: str):
-    """A per-partition writer that puts each set's two files under ``out_dir``.
-
-    Files go through a temporary name and a rename, so a reader never sees half a file
-    and a retried task simply replaces them with the same bytes.
-    """
-    def write(batches):
-        filesystem, base = filesystem_for(out_dir)
-        filesystem.create_dir(base, recursive=True)
-
-        def put(name: str, text: str) -> None:
-            tmp = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
-            with filesystem.open_output_stream(tmp) as stream:
-                stream.write(text.encode("utf-8"))
-            filesystem.move(tmp, f"{base}/{name}")
-
-        for pdf in batches:
-            rows = []
-            for r in pdf.itertuples(index=False):
-                header_file, lines_file = f"SOH{r.import_set_no}.txt", f"SOL{r.import_set_no}.txt"
-                written, error = False, None
-                if not SAFE_SET.match(r.import_set_no or ""):
-                    error = "set number is not safe in a file name"
-                else:
-                    try:
-                        put(header_file, r.header_text)
-                        put(lines_file, r.lines_text)
-                        written = True
-                    except Exception as exc:
-                        error = f"{type(exc).__name__}: {exc}"
-                rows.append((r.import_set_no, header_file, lines_file, r.header_text,
-                             r.lines_text, int(r.line_count), written, error))
-            yield pd.DataFrame(rows, columns=["import_set_no", "header_file", "lines_file",
-                                              "header_text", "lines_text", "line_count",
-                                              "written", "error"])
-    return write
-
-
 def write_import_files(rendered: DataFrame, out_dir: str) -> DataFrame:
-    """Write both files of every rendered set; one result row per set.
+    """Write SOH<set>.txt and SOL<set>.txt for every rendered set; one result row per set.
 
-    The result is checkpointed to the shared checkpoint folder, which runs the writes
-    once and pins their outcome, so later steps never write again by recomputation.
+    Set numbers are used as stored, unpadded; a set whose number is not safe in a file
+    name is not written and reported with an error.
     """
-    checkpoint_dir(rendered.sparkSession)
-    sets = rendered.repartition("import_set_no")
-    return sets.mapInPandas(_file_writer(out_dir), WRITE_RESULT).checkpoint(eager=True)
+    named = rendered.select(
+        "import_set_no", "header_text", "lines_text", "line_count",
+        F.concat(F.lit("SOH"), F.col("import_set_no"), F.lit(".txt")).alias("header_file"),
+        F.concat(F.lit("SOL"), F.col("import_set_no"), F.lit(".txt")).alias("lines_file"))
+    results = write_text_files(
+        named.select(F.col("import_set_no").alias("key"),
+                     F.array("header_file", "lines_file").alias("names"),
+                     F.array("header_text", "lines_text").alias("texts")), out_dir)
+    unsafe = ~F.col("import_set_no").rlike(SAFE_SET.pattern)
+    return (named.join(results.withColumnRenamed("key", "import_set_no"), "import_set_no")
+            .select("import_set_no", "header_file", "lines_file", "header_text",
+                    "lines_text", F.col("line_count").cast("int").alias("line_count"),
+                    (F.col("written") & ~unsafe).alias("written"),
+                    F.when(unsafe, F.lit("set number is not safe in a file name"))
+                    .otherwise(F.col("error")).alias("error")))
 
 
 def mark_exported(results: DataFrame, ledger_path: str, batch_id: int) -> DataFrame:
