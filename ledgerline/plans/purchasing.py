@@ -211,16 +211,18 @@ def purchase_orders(t: Tables, po_no=None, company=None, vendor=None, updated_si
         hdr = page(hdr, po_order(), page_no, clamp_page_size(size))
     contacts = t.contacts.select(F.col("id").alias("_cid"),
                                  requester_name("first_name", "last_name").alias("requester"))
+    # Lines need only the header keys and location; the requester and description that
+    # every line repeats are added after nesting, so long texts never ride the shuffle.
+    keys = hdr.select("po_no", "company_no", F.col("location_id").alias("_hdr_loc"))
     hdr = hdr.join(contacts, F.col("requested_by") == F.col("_cid"), "left").drop("_cid")
-    keys = hdr.select("po_no", "company_no", "location_id", "requester", "po_desc")
 
     loc = t.inv_loc.select(F.col("inv_mast_uid").alias("_item"),
                            F.col("location_id").alias("_loc"),
                            clean_text("gl_account_no").alias("gl_account"))
     lines = (t.po_line.join(keys, ["po_no", "company_no"], "inner")
              .join(loc, (F.col("inv_mast_uid") == F.col("_item"))
-                   & (F.col("location_id") == F.col("_loc")), "left")
-             .drop("_item", "_loc"))
+                   & (F.col("_hdr_loc") == F.col("_loc")), "left")
+             .drop("_item", "_loc", "_hdr_loc"))
     raw = line_raw_amount("qty_ordered", "unit_size", "unit_quantity",
                           "pricing_unit_size", "unit_price")
     line_fields = [
@@ -248,14 +250,12 @@ def purchase_orders(t: Tables, po_no=None, company=None, vendor=None, updated_si
         is_yes("closed_flag").alias("is_closed"),
         is_yes("vouch_completed").alias("is_vouch_completed"),
         is_yes("delete_flag").alias("is_deleted"),
-        F.col("requester").alias("reference"),
-        F.when(F.col("po_desc") != "", F.col("po_desc")).alias("reference2"),
         F.lit(False).alias("is_two_way_match"),
     ]
     nested_lines = nest_children(lines, ["po_no", "company_no"], [F.col("line_no")],
                                  line_fields, "lines")
 
-    notes = t.po_hdr_notepad.join(keys.select("po_no").distinct(), "po_no", "left_semi")
+    notes = t.po_hdr_notepad.join(keys.select("po_no"), "po_no", "left_semi")
     comment_fields = [
         F.lit(source_id).cast("string").alias("erp_source_id"),
         F.concat_ws(";", F.col("po_no").cast("string"),
@@ -287,7 +287,10 @@ def purchase_orders(t: Tables, po_no=None, company=None, vendor=None, updated_si
         "requester",
         F.coalesce(clean_text("po_desc"), F.lit("")).alias("po_desc"),
         clean_text("terms").alias("payment_term"),
-        F.transform("lines", lambda x: x.dropFields("raw_amount")).alias("lines"),
+        F.transform("lines", lambda x: x.dropFields("raw_amount", "is_two_way_match")
+                    .withField("reference", F.col("requester"))
+                    .withField("reference2", F.when(F.col("po_desc") != "", F.col("po_desc")))
+                    .withField("is_two_way_match", x["is_two_way_match"])).alias("lines"),
         "comments")
     return out.orderBy(*po_order()) if sort else out
 
