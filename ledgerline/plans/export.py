@@ -253,16 +253,15 @@ def write_import_files(rendered: DataFrame, out_dir: str) -> DataFrame:
         F.concat(F.lit("SOH"), F.col("import_set_no"), F.lit(".txt")).alias("header_file"),
         F.concat(F.lit("SOL"), F.col("import_set_no"), F.lit(".txt")).alias("lines_file"))
     results = write_text_files(
-        named.select(F.col("import_set_no").alias("key"),
-                     F.array("header_file", "lines_file").alias("names"),
-                     F.array("header_text", "lines_text").alias("texts")), out_dir)
+        named.withColumn("names", F.array("header_file", "lines_file"))
+        .withColumn("texts", F.array("header_text", "lines_text")), out_dir, "import_set_no")
     unsafe = ~F.col("import_set_no").rlike(SAFE_SET.pattern)
-    return (named.join(results.withColumnRenamed("key", "import_set_no"), "import_set_no")
-            .select("import_set_no", "header_file", "lines_file", "header_text",
-                    "lines_text", F.col("line_count").cast("int").alias("line_count"),
-                    (F.col("written") & ~unsafe).alias("written"),
-                    F.when(unsafe, F.lit("set number is not safe in a file name"))
-                    .otherwise(F.col("error")).alias("error")))
+    return results.select(
+        "import_set_no", "header_file", "lines_file", "header_text", "lines_text",
+        F.col("line_count").cast("int").alias("line_count"),
+        (F.col("written") & ~unsafe).alias("written"),
+        F.when(unsafe, F.lit("set number is not safe in a file name"))
+        .otherwise(F.col("error")).alias("error"))
 
 
 def mark_exported(results: DataFrame, ledger_path: str, batch_id: int) -> DataFrame:
@@ -308,9 +307,9 @@ def export_orders(staged_header: DataFrame, staged_line: DataFrame, out_dir: str
 
 def read_import_files(spark: SparkSession, out_dir: str) -> DataFrame:
     """The files in an output folder read back whole: file name and content."""
-    return (spark.read.text(f"{out_dir.rstrip('/')}/*.txt", wholetext=True)
-            .select(F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
-                    F.col("value").alias("content")))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(out_dir)
+    return files.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
+                        F.decode("content", "UTF-8").alias("content"))
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:

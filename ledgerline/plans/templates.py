@@ -111,6 +111,7 @@ def template_records(staged_header: DataFrame, staged_line: DataFrame) -> DataFr
 def write_template_files(records: DataFrame, out_dir: str) -> DataFrame:
     """Write both template files of every order; one result row per order."""
     return write_text_files(
-        records.select(F.col("import_set_no").alias("key"),
+        records.select("import_set_no", "set_id", "header_file", "lines_file",
                        F.array("header_file", "lines_file").alias("names"),
-                       F.array("header_text", "lines_text").alias("texts")), out_dir)
+                       F.array("header_text", "lines_text").alias("texts")),
+        out_dir, "import_set_no")
