@@ -115,6 +115,20 @@ def page_footer(total: Column, page_no: int, size: int) -> list[Column]:
             total.cast("long").alias("total"), pages.alias("pages"), last.alias("last_page")]
 
 
+def listing_summary(df: DataFrame, page_no: int = 1, size: int | None = None,
+                    distinct_on: str | None = None, default: int = DEFAULT_PAGE_SIZE,
+                    maximum: int | None = MAX_PAGE_SIZE) -> DataFrame:
+    """Paging footer of any listing: one row with page, size, total, pages, last_page.
+
+    The total counts rows, or distinct values of ``distinct_on`` (payment terms count
+    ids, not tiers). The count aggregates partially on every task, so no rows move.
+    """
+    size = clamp_page_size(size, default, maximum)
+    total = (F.count_distinct(F.col(distinct_on)) if distinct_on
+             else F.count(F.lit(1))).alias("_total")
+    return df.agg(total).select(*page_footer(F.col("_total"), int(page_no), size))
+
+
 def pages_for(total: int, size: int) -> int:
     return math.ceil(total / size) if size else 0
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import decode_currency
-from ledgerline.operators.shaping import first_per_key
+from ledgerline.operators.shaping import clamp_page_size, first_per_key, listing_summary, page
 
 # Columns of a full item record, in the order the item lookup returns them.
 ITEM_RECORD = ("item_id", "inv_mast_uid", "item_desc", "delete_flag", "weight", "net_weight",
@@ -21,15 +21,26 @@ def _item_order(descending: bool) -> list[Column]:
     return [first, F.col("inv_mast_uid").asc()]
 
 
+ITEM_PAGE_SIZE = 100
+
+
 def items(inv_mast: DataFrame, inactive: bool | None = None, descending: bool = False,
-          wide: bool = False, sort: bool = True) -> DataFrame:
-    """The item catalogue by item id; ``inactive`` selects only inactive or active items."""
+          wide: bool = False, sort: bool = True, page_no: int | None = None,
+          size: int | None = None) -> DataFrame:
+    """The item catalogue by item id; ``inactive`` selects only inactive or active items.
+
+    With ``page_no`` one page is returned (100 items by default, no upper limit).
+    """
     df = inv_mast
     if inactive is not None:
         df = df.where(F.col("inactive") == F.lit("Y" if inactive else "N"))
     cols = list(ITEM_RECORD) if wide else ["item_id", "item_desc"]
     out = df.select(*cols, *([] if wide else ["inv_mast_uid"]))
-    out = out.orderBy(*_item_order(descending)) if sort else out
+    if page_no is not None:
+        out = page(out, _item_order(descending), page_no,
+                   clamp_page_size(size, ITEM_PAGE_SIZE, None))
+    elif sort:
+        out = out.orderBy(*_item_order(descending))
     return out if wide else out.drop("inv_mast_uid")
 
 
@@ -75,3 +86,12 @@ def fiscal_periods(periods: DataFrame, year: int) -> DataFrame:
     return periods.where(F.col("year_for_period") == F.lit(int(year))).select(
         "company_no", "period", "year_for_period", "period_closed", "date_last_modified",
         "beginning_date", "ending_date").orderBy("company_no", "period")
+
+
+def item_page_summary(inv_mast: DataFrame, page_no: int = 1, size: int | None = None,
+                      inactive: bool | None = None) -> DataFrame:
+    """Paging footer of the item listing: always the filtered count."""
+    df = inv_mast
+    if inactive is not None:
+        df = df.where(F.col("inactive") == F.lit("Y" if inactive else "N"))
+    return listing_summary(df, page_no, size, default=ITEM_PAGE_SIZE, maximum=None)

@@ -25,7 +25,7 @@ from ledgerline.functions.export_format import (
     one_line,
     pad_set_number,
 )
-from ledgerline.operators.shaping import number_rows
+from ledgerline.operators.shaping import number_rows, spread
 from ledgerline.schemas import schema_of
 from ledgerline.session import checkpoint_dir
 from ledgerline.sources.files import write_text_files
@@ -84,12 +84,13 @@ def line_record() -> F.Column:
 
 def render_header_records(staged_header: DataFrame) -> DataFrame:
     """Every staged header row as one 50-field tab-delimited record."""
-    return staged_header.select("import_set_no", header_record().alias("record"))
+    return spread(staged_header).select("import_set_no", header_record().alias("record"))
 
 
 def render_line_records(staged_line: DataFrame) -> DataFrame:
     """Every staged line row as one 32-field tab-delimited record."""
-    return staged_line.select("import_set_number", "line_no", line_record().alias("record"))
+    return spread(staged_line).select("import_set_number", "line_no",
+                                      line_record().alias("record"))
 
 
 def _date_rows(df: DataFrame, source: str, key: str, line_no, cols) -> DataFrame:
@@ -103,9 +104,10 @@ def _date_rows(df: DataFrame, source: str, key: str, line_no, cols) -> DataFrame
 
 def normalise_export_dates(staged_header: DataFrame, staged_line: DataFrame) -> DataFrame:
     """One row per staged row and date column with the raw and the formatted text."""
-    return _date_rows(staged_header, "header", "import_set_no", F.lit(None), HEADER_DATES) \
-        .unionByName(_date_rows(staged_line, "line", "import_set_number", F.col("line_no"),
-                                LINE_DATES))
+    return _date_rows(spread(staged_header), "header", "import_set_no", F.lit(None),
+                      HEADER_DATES) \
+        .unionByName(_date_rows(spread(staged_line), "line", "import_set_number",
+                                F.col("line_no"), LINE_DATES))
 
 
 def _number_rows(df: DataFrame, source: str, key: str, line_no, prices, numbers) -> DataFrame:
@@ -121,10 +123,10 @@ def _number_rows(df: DataFrame, source: str, key: str, line_no, prices, numbers)
 
 def normalise_export_numbers(staged_header: DataFrame, staged_line: DataFrame) -> DataFrame:
     """One row per staged row and numeric column with the raw and the formatted text."""
-    return _number_rows(staged_header, "header", "import_set_no", F.lit(None), (),
+    return _number_rows(spread(staged_header), "header", "import_set_no", F.lit(None), (),
                         HEADER_NUMBERS) \
-        .unionByName(_number_rows(staged_line, "line", "import_set_number", F.col("line_no"),
-                                  LINE_PRICES, LINE_NUMBERS))
+        .unionByName(_number_rows(spread(staged_line), "line", "import_set_number",
+                                  F.col("line_no"), LINE_PRICES, LINE_NUMBERS))
 
 
 def empty_ledger(spark: SparkSession) -> DataFrame:

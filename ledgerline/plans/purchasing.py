@@ -30,9 +30,11 @@ from ledgerline.functions.columns import (
 from ledgerline.operators.shaping import (
     attach_children,
     clamp_page_size,
+    first_per_key,
     nest_children,
     page,
     page_footer,
+    spread,
 )
 from ledgerline.sources.tables import Tables
 
@@ -197,7 +199,7 @@ def po_order() -> tuple[F.Column, F.Column]:
 def purchase_orders(t: Tables, po_no=None, company=None, vendor=None, updated_since=None,
                     date_from=None, date_to=None, page_no: int | None = None,
                     size: int | None = None, source_id: str | None = None,
-                    sort: bool = True) -> DataFrame:
+                    sort: bool = True, keys: DataFrame | None = None) -> DataFrame:
     """One document per purchase order with requester, priced lines, total and comments.
 
     Headers are filtered (and paged, when a page is asked for) before any child is
@@ -207,6 +209,8 @@ def purchase_orders(t: Tables, po_no=None, company=None, vendor=None, updated_si
     """
     hdr = select_po_headers(t.po_hdr, po_no, company, vendor, updated_since, date_from,
                             date_to)
+    if keys is not None:
+        hdr = hdr.join(keys.select("po_no"), "po_no", "left_semi")
     if page_no is not None:
         hdr = page(hdr, po_order(), page_no, clamp_page_size(size))
     contacts = t.contacts.select(F.col("id").alias("_cid"),
@@ -219,7 +223,7 @@ def purchase_orders(t: Tables, po_no=None, company=None, vendor=None, updated_si
     loc = t.inv_loc.select(F.col("inv_mast_uid").alias("_item"),
                            F.col("location_id").alias("_loc"),
                            clean_text("gl_account_no").alias("gl_account"))
-    lines = (t.po_line.join(keys, ["po_no", "company_no"], "inner")
+    lines = (spread(t.po_line).join(keys, ["po_no", "company_no"], "inner")
              .join(loc, (F.col("inv_mast_uid") == F.col("_item"))
                    & (F.col("_hdr_loc") == F.col("_loc")), "left")
              .drop("_item", "_loc", "_hdr_loc"))
@@ -295,6 +299,18 @@ def purchase_orders(t: Tables, po_no=None, company=None, vendor=None, updated_si
     return out.orderBy(*po_order()) if sort else out
 
 
+def purchase_order_lookup(t: Tables, keys: DataFrame, company=None, updated_since=None
+                          ) -> DataFrame:
+    """The first purchase-order document for each PO number in ``keys`` (column po_no).
+
+    The history floor and the optional filters still apply; keys without a document
+    are absent from the result.
+    """
+    docs = purchase_orders(t, company=company, updated_since=updated_since, sort=False,
+                           keys=keys)
+    return first_per_key(docs, ["po_no"], [F.col("company_no")]).orderBy("po_no")
+
+
 def po_page_summary(t: Tables, page_no: int = 1, size: int | None = None, **filters
                     ) -> DataFrame:
     """Paging footer of the purchase-order listing, counted before any enrichment."""
@@ -372,6 +388,13 @@ def run_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
     return purchase_orders(Tables(spark, root))
 
 
+def run_purchase_order_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Look up the documents of every PO that a voucher names."""
+    t = Tables(spark, root)
+    keys = t.apinv_hdr.where(F.col("po_no").isNotNull()).select("po_no").distinct()
+    return purchase_order_lookup(t, keys)
+
+
 def run_page_summary(spark: SparkSession, root: str) -> DataFrame:
     return po_page_summary(Tables(spark, root))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import clean_text, decode_currency
-from ledgerline.operators.shaping import nest_children
+from ledgerline.operators.shaping import clamp_page_size, nest_children, page
 from ledgerline.sources.tables import Tables
 
 # Receipts created before this day are outside the extract's history.
@@ -75,9 +75,15 @@ def select_receipts(hdr: DataFrame, receipt_no=None, po_no=None, updated_since=N
 
 
 def receipts(t: Tables, receipt_no=None, po_no=None, updated_since=None,
-             sort: bool = True) -> DataFrame:
-    """Receipt documents with their lines, each marked fully vouched or not."""
+             sort: bool = True, page_no: int | None = None, size: int | None = None
+             ) -> DataFrame:
+    """Receipt documents with their lines, each marked fully vouched or not.
+
+    With ``page_no`` the receipts are paged by receipt number before lines are matched.
+    """
     hdr = select_receipts(t.inventory_receipts_hdr, receipt_no, po_no, updated_since)
+    if page_no is not None:
+        hdr = page(hdr, [F.col("receipt_number")], page_no, clamp_page_size(size))
     lines = receipt_lines(hdr, t.inventory_receipts_line, t.inv_mast, t.po_hdr)
     status = receipt_vouch_status(lines, invoiced_by_receipt_line(t.vendor_invoice_line))
     fields = [F.col("po_line_number"), F.col("item_id"), F.col("item_desc"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import clean_text, decode_currency, is_yes, join_nonblank
+from ledgerline.operators.shaping import clamp_page_size, page
 from ledgerline.sources.tables import Tables
 
 
@@ -24,7 +25,8 @@ def supplier_profiles(vendor: DataFrame, address: DataFrame, terms: DataFrame) -
             .join(t, vendor["default_terms_id"] == t["terms_id"]).drop("id"))
 
 
-def suppliers(t: Tables, company=None, updated_since=None, sort: bool = True) -> DataFrame:
+def suppliers(t: Tables, company=None, updated_since=None, sort: bool = True,
+              page_no: int | None = None, size: int | None = None) -> DataFrame:
     """One supplier record per vendor and terms tier, sorted by vendor id.
 
     ``updated_since`` keeps vendors changed or whose terms changed since then; address
@@ -72,4 +74,7 @@ def suppliers(t: Tables, company=None, updated_since=None, sort: bool = True) ->
                  F.col("discount_days").alias("discount_days"),
                  F.col("net_days").alias("net_days")).alias("terms"),
         F.col("vendor_id"))
-    return out.orderBy("vendor_id", "terms.discount_days") if sort else out
+    order = [F.col("vendor_id"), F.col("terms.discount_days"), F.col("terms.discount_percent")]
+    if page_no is not None:
+        return page(out, order, page_no, clamp_page_size(size))
+    return out.orderBy(*order) if sort else out

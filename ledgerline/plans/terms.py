@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import sql_trim, trim_ws
+from ledgerline.operators.shaping import clamp_page_size, listing_summary, page
 from ledgerline.sources.tables import Tables
 
 PCT = "decimal(22,4)"
@@ -45,7 +46,8 @@ def _line(pct, eom, days, months) -> F.Column:
 
 
 def payment_terms(terms: DataFrame, updated_since=None, company_id: str | None = None,
-                  sort: bool = True) -> DataFrame:
+                  sort: bool = True, page_no: int | None = None, size: int | None = None
+                  ) -> DataFrame:
     """One schedule per trimmed terms id; blank and NULL ids are dropped.
 
     Lines: one per tier with a positive discount, ordered by discount days (NULL last)
@@ -54,6 +56,10 @@ def payment_terms(terms: DataFrame, updated_since=None, company_id: str | None =
     """
     rows = _since(terms, updated_since).withColumn("_id", trim_ws(F.col("terms_id")))
     rows = rows.where(F.col("_id").isNotNull() & (F.col("_id") != ""))
+    if page_no is not None:
+        ids = page(rows.select("_id").distinct(), [F.col("_id")], page_no,
+                   clamp_page_size(size))
+        rows = rows.join(ids, "_id", "left_semi")
     pct = F.col("discount_pct") * F.lit(100)
     tier = F.struct(
         F.col("discount_days").isNull().alias("_nulldays"),
@@ -93,6 +99,14 @@ def payment_terms(terms: DataFrame, updated_since=None, company_id: str | None =
     return out.orderBy("terms_id") if sort else out
 
 
+def terms_page_summary(terms: DataFrame, page_no: int = 1, size: int | None = None,
+                       updated_since=None) -> DataFrame:
+    """Paging footer of the payment-terms listing, counting distinct non-blank ids."""
+    rows = _since(terms, updated_since).withColumn("_id", trim_ws(F.col("terms_id")))
+    rows = rows.where(F.col("_id").isNotNull() & (F.col("_id") != ""))
+    return listing_summary(rows, page_no, size, distinct_on="_id")
+
+
 def terms_schedule(terms: DataFrame) -> DataFrame:
     """Every schedule line of every terms id, with its 1-based position."""
     schedules = payment_terms(terms, sort=False)

@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import clean_text, decode_currency, is_yes
-from ledgerline.operators.shaping import attach_children, nest_children
+from ledgerline.operators.shaping import (
+    attach_children,
+    clamp_page_size,
+    listing_summary,
+    nest_children,
+    page,
+)
 from ledgerline.sources.tables import Tables
 
 VOUCHER_FLOOR = dt.datetime(2020, 1, 1)
@@ -108,9 +114,15 @@ def select_vouchers(apinv_hdr: DataFrame, voucher_no=None, vendor=None, updated_
 
 
 def vouchers(t: Tables, voucher_no=None, vendor=None, updated_since=None,
-             sort: bool = True) -> DataFrame:
-    """Voucher documents: header figures plus ordered detail lines (CHARGE, LINE, VAT)."""
+             sort: bool = True, page_no: int | None = None, size: int | None = None
+             ) -> DataFrame:
+    """Voucher documents: header figures plus ordered detail lines (CHARGE, LINE, VAT).
+
+    With ``page_no`` the headers are paged by voucher number before any detail is read.
+    """
     hdr = select_vouchers(t.apinv_hdr, voucher_no, vendor, updated_since)
+    if page_no is not None:
+        hdr = page(hdr, [F.col("voucher_no")], page_no, clamp_page_size(size))
     loc = voucher_locations(hdr, t.location).select("voucher_no", "location_id")
     details = voucher_details(hdr, t.apinv_line, t.voucher_purchase_acct, t.apinv_hdr_vat,
                               t.vat_code, t.chart_of_accts)
@@ -147,3 +159,10 @@ def vouchers(t: Tables, voucher_no=None, vendor=None, updated_since=None,
                            ["voucher_no", "vendor_id"], "lines")
     out = docs.select("voucher_no", header.alias("header"), "lines")
     return out.orderBy("voucher_no") if sort else out
+
+
+def voucher_page_summary(t: Tables, page_no: int = 1, size: int | None = None,
+                         voucher_no=None, vendor=None, updated_since=None) -> DataFrame:
+    """Paging footer of the voucher listing, counting headers."""
+    return listing_summary(select_vouchers(t.apinv_hdr, voucher_no, vendor, updated_since),
+                           page_no, size)
