@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,12 +50,16 @@ def extract_documents(t: Tables, out_root: str, updated_since=None) -> DataFrame
     out_root = local_path(out_root)
     os.makedirs(out_root, exist_ok=True)
     run = os.path.join(out_root, "runs", uuid.uuid4().hex)
-    report = []
-    for name in DATASETS:
+
+    def extract(name: str) -> tuple[str, int, str]:
         path = os.path.join(run, name)
         write_documents(_documents(t, name, updated_since), path, mode="errorifexists")
-        rows = spark.read.text(path).count()
-        report.append((name, rows, path))
+        return name, spark.read.text(path).count(), path
+
+    # The datasets are independent jobs; submitting them together lets the scheduler
+    # overlap them. Any failure propagates before the run is published.
+    with ThreadPoolExecutor(max_workers=len(DATASETS)) as pool:
+        report = list(pool.map(extract, DATASETS))
     pointer = os.path.join(out_root, f".latest-{uuid.uuid4().hex}.tmp")
     with open(pointer, "w", encoding="utf-8") as fh:
         json.dump({"run": run}, fh)
