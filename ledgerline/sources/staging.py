@@ -56,9 +56,9 @@ class StagingStore:
         finally:
             os.remove(lock)
 
-    def _markers(self) -> dict[int, tuple[int, str]]:
-        """Latest marker per batch id: batch -> (sequence, attempt folder)."""
-        latest: dict[int, tuple[int, str]] = {}
+    def _marker_docs(self) -> dict[int, tuple[int, dict]]:
+        """Latest marker per batch id: batch -> (sequence, marker contents)."""
+        latest: dict[int, tuple[int, dict]] = {}
         if not os.path.isdir(self.commits):
             return latest
         for name in os.listdir(self.commits):
@@ -68,15 +68,22 @@ class StagingStore:
             batch, seq = int(m.group(1)), int(m.group(2))
             if batch not in latest or seq > latest[batch][0]:
                 with open(f"{self.commits}/{name}", encoding="utf-8") as fh:
-                    latest[batch] = (seq, json.load(fh)["attempt"])
+                    latest[batch] = (seq, json.load(fh))
         return latest
 
+    def _markers(self) -> dict[int, tuple[int, str]]:
+        """Latest marker per batch id: batch -> (sequence, attempt folder)."""
+        return {b: (seq, doc["attempt"]) for b, (seq, doc) in self._marker_docs().items()}
+
     def commit(self, orders: DataFrame, outcomes: DataFrame | None, batch_id: int) -> None:
         """Write one batch and publish it in a single step (all or nothing)."""
         with self.writer():
             attempt = f"{self.path}/batches/batch={batch_id}/attempt={uuid.uuid4().hex}"
             orders.withColumn("batch_id", F.lit(int(batch_id)).cast("long")) \
                 .write.mode("errorifexists").parquet(f"{attempt}/orders")
+            # The batch's highest set number goes into its marker, so later batches find
+            # the last number from the markers without scanning staged orders.
+            top = self.spark.read.parquet(f"{attempt}/orders").agg(F.max("set_no")).first()[0]
             if outcomes is not None:
                 outcomes.withColumn("batch_id", F.lit(int(batch_id)).cast("long")) \
                     .write.mode("errorifexists").parquet(f"{attempt}/outcomes")
@@ -84,7 +91,8 @@ class StagingStore:
             seq = self._markers().get(batch_id, (0, ""))[0] + 1
             tmp = f"{self.commits}/.tmp-{uuid.uuid4().hex}"
             with open(tmp, "w", encoding="utf-8") as fh:
-                json.dump({"batch_id": batch_id, "attempt": attempt}, fh)
+                json.dump({"batch_id": batch_id, "attempt": attempt,
+                           "last_set_no": int(top or 0)}, fh)
                 fh.flush()
                 os.fsync(fh.fileno())
             os.replace(tmp, f"{self.commits}/batch-{batch_id}.{seq}.json")
@@ -109,12 +117,13 @@ class StagingStore:
         return self._read("outcomes")
 
     def last_set_no(self, before: int | None = None) -> int:
-        """Highest set number committed by batches before ``before`` (0 if none)."""
-        df = self.orders(before)
-        if df is None:
-            return 0
-        value = df.agg(F.max("set_no")).first()[0]
-        return int(value or 0)
+        """Highest set number committed by batches before ``before`` (0 if none).
+
+        Read from the commit markers: one small file per batch, no data scan.
+        """
+        return max([doc.get("last_set_no", 0)
+                    for b, (_, doc) in self._marker_docs().items()
+                    if before is None or b < before], default=0)
 
 
 def append_staging(store: StagingStore, staged: DataFrame, outcomes: DataFrame | None,
