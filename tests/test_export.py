@@ -30,8 +30,6 @@ def test_matches_duckdb(spark, root, con, job, sql):
 
 
 def test_formatting_worked_cases(spark):
-    from pyspark.sql import functions as F
-
     from ledgerline.functions.export_format import export_date, export_number, export_price
     dates = ["20240315", "03152024", "2024-03-15", "00000000", "0000-00-00", None,
              "20241399", "3/5/24", " 20240315 "]
@@ -47,7 +45,6 @@ def test_formatting_worked_cases(spark):
     got = [r[0] for r in spark.createDataFrame([(n,) for n in nums], "v decimal(18,2)")
            .select(export_number("v")).collect()]
     assert got == ["10", "2.5", ""]
-    assert F is not None
 
 
 def test_records_hold_fixed_tab_counts(spark, root):

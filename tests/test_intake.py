@@ -8,7 +8,6 @@ from __future__ import annotations
 import json
 import os
 import tempfile
-import threading
 
 import pytest
 
@@ -152,4 +151,3 @@ def test_intake_stream_numbers_across_batches_and_restarts(spark):
     numbers = sorted(n for r in out if r.accepted
                      for n in range(r.first_set_no, r.last_set_no + 1))
     assert numbers == list(range(42, 42 + len(numbers))) and len(numbers) == 4
-    assert threading.active_count() >= 1
