@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import is_yes
+from ledgerline.functions.columns import is_yes, sql_trim, trim_ws
 from ledgerline.plans.purchasing import HISTORY_FLOOR, PO_TOTALS_SQL, po_totals
 from ledgerline.sources.tables import Tables
 
@@ -64,6 +64,56 @@ def po_invoice_variance(po_hdr: DataFrame, po_line: DataFrame,
                     (F.col("invoiced") - F.col("amount")).alias("variance")))
 
 
+# Age buckets of open payables, in days since the invoice date: (label, first, last).
+AGING_BUCKETS = (("0_30", 0, 30), ("31_60", 31, 60), ("61_90", 61, 90))
+
+
+def payables_aging(apinv_hdr: DataFrame, payment_detail: DataFrame, payments: DataFrame,
+                   as_of) -> DataFrame:
+    """Open voucher balances per vendor and company, bucketed by invoice age.
+
+    Balances come from the open-balance job (invoice amount less dated, non-void
+    payments applied). Ages count days from the invoice date to ``as_of``; vouchers
+    without an invoice date are reported apart. Only vouchers with a positive balance
+    count; partial sums per task are combined after the shuffle on vendor and company.
+    """
+    from ledgerline.plans.payables import unpaid_vouchers
+    open_ = (unpaid_vouchers(apinv_hdr, payment_detail, payments).where("is_open")
+             .join(apinv_hdr.select("voucher_no", "company_no", "invoice_date"), "voucher_no"))
+    age = F.datediff(F.lit(as_of).cast("date"), F.to_date("invoice_date"))
+    amount = F.col("balance")
+    sums = [F.sum(F.when(age.between(lo, hi), amount)).alias(f"balance_{label}")
+            for label, lo, hi in AGING_BUCKETS]
+    sums.append(F.sum(F.when(age > AGING_BUCKETS[-1][2], amount)).alias("balance_over_90"))
+    sums.append(F.sum(F.when(age < 0, amount)).alias("balance_future"))
+    sums.append(F.sum(F.when(F.col("invoice_date").isNull(), amount)).alias("balance_undated"))
+    out = open_.groupBy("vendor_id", "company_no").agg(
+        F.count(F.lit(1)).alias("open_vouchers"), *sums, F.sum(amount).alias("total_open"))
+    money = [c for c in out.columns if c.startswith("balance_") or c == "total_open"]
+    return out.select("vendor_id", "company_no", "open_vouchers",
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("decimal(38,4)").alias(c)
+                        for c in money])
+
+
+def duplicate_invoices(apinv_hdr: DataFrame) -> DataFrame:
+    """Vouchers that share a vendor and invoice number with another live voucher.
+
+    Invoice numbers are compared trimmed and upper-cased; reversed vouchers and blank
+    invoice numbers are left out. Groups are counted with a partial aggregation and the
+    vouchers of groups larger than one are joined back, one row per voucher, so a large
+    group never becomes one row.
+    """
+    key = F.upper(trim_ws(F.col("invoice_no")))
+    live = (apinv_hdr.where(~is_yes("reverse_flag"))
+            .withColumn("invoice_key", key)
+            .where(F.col("invoice_key").isNotNull() & (F.col("invoice_key") != "")))
+    groups = (live.groupBy("vendor_id", "invoice_key").agg(F.count(F.lit(1)).alias("group_size"))
+              .where(F.col("group_size") > 1))
+    return live.join(groups, ["vendor_id", "invoice_key"]).select(
+        "vendor_id", "invoice_key", "voucher_no", "invoice_no", "invoice_date",
+        "invoice_amount", "group_size")
+
+
 def quarantine_orphans(t: Tables) -> DataFrame:
     """Child rows whose parent is missing, one row per child row and broken rule."""
     def key(*cols):
@@ -113,6 +163,21 @@ def run_po_invoice_variance(spark: SparkSession, root: str) -> DataFrame:
     return po_invoice_variance(t.po_hdr, t.po_line, t.apinv_hdr)
 
 
+def latest_invoice_date(apinv_hdr: DataFrame):
+    """The latest invoice date on any voucher, as the default aging date."""
+    return apinv_hdr.agg(F.max("invoice_date")).first()[0]
+
+
+def run_payables_aging(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return payables_aging(t.apinv_hdr, t.payment_detail, t.payments,
+                          latest_invoice_date(t.apinv_hdr))
+
+
+def run_duplicate_invoices(spark: SparkSession, root: str) -> DataFrame:
+    return duplicate_invoices(Tables(spark, root).apinv_hdr)
+
+
 def run_quarantine_orphans(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_orphans(Tables(spark, root))
 
@@ -160,3 +225,46 @@ SELECT 'payment_detail_payment', d.check_no || ';' || d.bank_no::VARCHAR || ';'
 FROM payment_detail d ANTI JOIN payments p
   ON p.check_no = d.check_no AND p.bank_no = d.bank_no AND p.company_no = d.company_no
 """
+
+DUPLICATE_INVOICES_SQL = f"""
+WITH live AS (
+  SELECT *, upper({sql_trim('invoice_no')}) AS invoice_key FROM apinv_hdr
+  WHERE NOT coalesce(reverse_flag = 'Y', false)
+), g AS (
+  SELECT vendor_id, invoice_key, count(*) AS group_size FROM live
+  WHERE invoice_key IS NOT NULL AND invoice_key <> ''
+  GROUP BY ALL HAVING count(*) > 1
+)
+SELECT l.vendor_id, l.invoice_key, l.voucher_no, l.invoice_no, l.invoice_date,
+       l.invoice_amount, g.group_size
+FROM live l JOIN g ON g.vendor_id = l.vendor_id AND g.invoice_key = l.invoice_key
+"""
+
+PAYABLES_AGING_SQL = """
+WITH a AS (
+  SELECT d.voucher_no,
+         sum(coalesce(d.amount_paid, 0) + coalesce(d.terms_amount_taken, 0)) AS applied
+  FROM payment_detail d
+  JOIN payments p ON p.check_no = d.check_no AND p.bank_no = d.bank_no
+                  AND p.company_no = d.company_no
+  WHERE p.check_date IS NOT NULL AND NOT coalesce(p.void = 'Y', false)
+  GROUP BY d.voucher_no
+), o AS (
+  SELECT h.vendor_id, h.company_no, h.invoice_date,
+         h.invoice_amount - coalesce(a.applied, 0) AS balance,
+         date_diff('day', h.invoice_date::DATE,
+                   (SELECT max(invoice_date) FROM apinv_hdr)::DATE) AS age
+  FROM apinv_hdr h LEFT JOIN a ON a.voucher_no = h.voucher_no
+  WHERE h.invoice_amount - coalesce(a.applied, 0) > 0
+)
+SELECT vendor_id, company_no, count(*)::BIGINT AS open_vouchers,
+  coalesce(sum(balance) FILTER (WHERE age BETWEEN 0 AND 30), 0)::DECIMAL(38,4) AS balance_0_30,
+  coalesce(sum(balance) FILTER (WHERE age BETWEEN 31 AND 60), 0)::DECIMAL(38,4) AS balance_31_60,
+  coalesce(sum(balance) FILTER (WHERE age BETWEEN 61 AND 90), 0)::DECIMAL(38,4) AS balance_61_90,
+  coalesce(sum(balance) FILTER (WHERE age > 90), 0)::DECIMAL(38,4) AS balance_over_90,
+  coalesce(sum(balance) FILTER (WHERE age < 0), 0)::DECIMAL(38,4) AS balance_future,
+  coalesce(sum(balance) FILTER (WHERE invoice_date IS NULL), 0)::DECIMAL(38,4)
+    AS balance_undated,
+  coalesce(sum(balance), 0)::DECIMAL(38,4) AS total_open
+FROM o GROUP BY vendor_id, company_no
+"""

@@ -25,6 +25,8 @@ CASES = [
     (A.run_vendor_po_spend, A.VENDOR_PO_SPEND_SQL, False),
     (A.run_po_invoice_variance, A.PO_INVOICE_VARIANCE_SQL, False),
     (A.run_quarantine_orphans, A.QUARANTINE_ORPHANS_SQL, False),
+    (A.run_payables_aging, A.PAYABLES_AGING_SQL, False),
+    (A.run_duplicate_invoices, A.DUPLICATE_INVOICES_SQL, False),
 ]
 
 
