@@ -115,3 +115,17 @@ def test_unpaid_balance_rules(spark):
     assert got[1] == (Decimal("60.0000"), Decimal("40.0000"), True)
     assert got[2] == (Decimal("1.0000"), None, None)
     assert got[3] == (Decimal("0.0000"), Decimal("10.0000"), True)
+
+
+def test_duplicate_invoices_rules(spark):
+    rows = [(1, 7, "INV-1", None), (2, 7, " inv-1 ", None), (3, 7, "INV-1", "Y"),
+            (4, 8, "INV-1", None), (5, 7, "", None), (6, 7, " ", "N"), (7, 7, None, None),
+            (8, 9, "A", "N"), (9, 9, "a", "y")]
+    df = spark.createDataFrame(
+        [(v, vendor, inv, rev, None, None) for v, vendor, inv, rev in rows],
+        "voucher_no bigint, vendor_id bigint, invoice_no string, reverse_flag string, "
+        "invoice_date timestamp_ntz, invoice_amount decimal(19,4)")
+    got = sorted((r.voucher_no, r.group_size) for r in A.duplicate_invoices(df).collect())
+    # 1 and 2 match once trimmed and upper-cased; 3 is reversed; 8 and 9 match ('y' is
+    # not a reversal); blanks never match.
+    assert got == [(1, 2), (2, 2), (8, 2), (9, 2)]
