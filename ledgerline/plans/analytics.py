@@ -114,6 +114,27 @@ def duplicate_invoices(apinv_hdr: DataFrame) -> DataFrame:
         "invoice_amount", "group_size")
 
 
+def vendor_days_to_pay(apinv_hdr: DataFrame, payment_detail: DataFrame,
+                       payments: DataFrame) -> DataFrame:
+    """How long each vendor waits for its money: days from invoice date to cheque date.
+
+    One observation per payment application with a dated payment that is not void and a
+    dated invoice. Count, mean and maximum are exact; the median is sketched with the
+    same rank accuracy as the PO quantiles. All four aggregate partially per task.
+    """
+    from ledgerline.plans.payables import applied_payments
+    apps = applied_payments(apinv_hdr, payment_detail, payments).where(
+        F.col("check_date").isNotNull() & ~F.col("is_void"))
+    dated = apps.join(apinv_hdr.select("voucher_no", "invoice_date")
+                      .where(F.col("invoice_date").isNotNull()), "voucher_no")
+    days = F.datediff(F.to_date("check_date"), F.to_date("invoice_date"))
+    return (dated.select("vendor_id", "company_no", days.alias("days"))
+            .groupBy("vendor_id", "company_no")
+            .agg(F.count(F.lit(1)).alias("payments"), F.avg("days").alias("mean_days"),
+                 F.percentile_approx("days", 0.5, QUANTILE_ACCURACY).alias("median_days"),
+                 F.max("days").alias("max_days")))
+
+
 def quarantine_orphans(t: Tables) -> DataFrame:
     """Child rows whose parent is missing, one row per child row and broken rule."""
     def key(*cols):
@@ -178,6 +199,11 @@ def run_duplicate_invoices(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_invoices(Tables(spark, root).apinv_hdr)
 
 
+def run_vendor_days_to_pay(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return vendor_days_to_pay(t.apinv_hdr, t.payment_detail, t.payments)
+
+
 def run_quarantine_orphans(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_orphans(Tables(spark, root))
 

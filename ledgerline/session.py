@@ -22,6 +22,8 @@ DEFAULT_CONF = {
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Let Spark remove the checkpoint files of numbered results once they are unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -129,3 +129,26 @@ def test_duplicate_invoices_rules(spark):
     # 1 and 2 match once trimmed and upper-cased; 3 is reversed; 8 and 9 match ('y' is
     # not a reversal); blanks never match.
     assert got == [(1, 2), (2, 2), (8, 2), (9, 2)]
+
+
+def test_days_to_pay_against_python(spark, root):
+    t = Tables(spark, root)
+    got = {(r.vendor_id, r.company_no): r for r in
+           A.vendor_days_to_pay(t.apinv_hdr, t.payment_detail, t.payments).collect()}
+    apps = Y.applied_payments(t.apinv_hdr, t.payment_detail, t.payments).where(
+        "check_date IS NOT NULL AND NOT is_void").join(
+        t.apinv_hdr.select("voucher_no", "invoice_date"), "voucher_no").collect()
+    groups = {}
+    for r in apps:
+        if r.invoice_date is None:
+            continue
+        d = (r.check_date.date() - r.invoice_date.date()).days
+        groups.setdefault((r.vendor_id, r.company_no), []).append(d)
+    assert set(got) == set(groups)
+    for k, values in groups.items():
+        values.sort()
+        g, n = got[k], len(values)
+        assert g.payments == n and g.max_days == values[-1]
+        assert abs(g.mean_days - sum(values) / n) < 1e-9
+        lo, hi = max(0, int(0.5 * n - 0.01 * n) - 1), min(n - 1, int(0.5 * n + 0.01 * n) + 1)
+        assert values[lo] <= g.median_days <= values[hi]
