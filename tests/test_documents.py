@@ -162,3 +162,66 @@ def test_template_files(spark):
     assert [b.split("\t")[1] for b in body[1:3]] == ["1.00", "2.00"]
     assert all(b.split("\t")[0] == set_id for b in body[1:3])
     assert len(body[1].split("\t")) == 47
+
+
+def test_voucher_locations_and_details(spark):
+    from ledgerline.plans import vouchers
+    hdr = spark.createDataFrame(
+        [(1, 5, "10", "B1", "INV-" + "X" * 40), (2, 6, "20", "B9", "SHORT")],
+        "voucher_no bigint, vendor_id bigint, company_no string, branch_id string, "
+        "invoice_no string")
+    location = spark.createDataFrame([(30, "10", "B1"), (12, "10", "B1"), (7, "20", "B1")],
+                                     schema_of("location"))
+    got = {r.voucher_no: r.location_id for r in
+           vouchers.voucher_locations(hdr, location).collect()}
+    assert got == {1: 12, 2: None}
+    lines = spark.createDataFrame(
+        [(1, "IT", "line", "10", "4000", D(2), D(3), D(6), D(0), D(0), D(0), "N"),
+         (1, "IT2", "line", "10", "9999", D(1), D(1), D(1), D(0), D(0), D(0), "N")],
+        schema_of("apinv_line"))
+    charges = spark.createDataFrame([(1, "FREIGHT", "10", "4000", D(9), "Y")],
+                                    schema_of("voucher_purchase_acct"))
+    vat = spark.createDataFrame([(1, 1, D(2), None), (1, 2, D(3), "Y")],
+                                schema_of("apinv_hdr_vat"))
+    codes = spark.createDataFrame([(1, 100, "V1", "vat one"), (2, 200, "V2", "vat two")],
+                                  schema_of("vat_code"))
+    # The chart repeats account 4000 and does not know account uid 200.
+    chart = spark.createDataFrame([(100, "4000", "10"), (101, "4000", "10")],
+                                  schema_of("chart_of_accts"))
+    d = vouchers.voucher_details(hdr, lines, charges, vat, codes, chart).collect()
+    kinds = sorted((r.detail_type, r.item_id) for r in d)
+    assert kinds == [("CHARGE", "FREIGHT"), ("LINE", "IT"), ("VAT", "V1")]
+    charge = [r for r in d if r.detail_type == "CHARGE"][0]
+    assert len(charge.description) == 30 and charge.disputed_amount == D(9)
+    vat_row = [r for r in d if r.detail_type == "VAT"][0]
+    assert vat_row.disputed_flag == "N" and vat_row.disputed_amount == D(0)
+
+
+def test_supplier_rules(spark):
+    from ledgerline.plans import suppliers
+    old, new = dt.datetime(2020, 1, 1), dt.datetime(2025, 1, 1)
+    vendor = spark.createDataFrame(
+        [(1, "10", "Acme", "2100", "5000", "T1", 3, old),
+         (2, None, "Beta", "2100", "5000", "T1", 9, old),
+         (3, "10", "Gone", "2100", "5000", "T9", 1, new)], schema_of("vendor"))
+    address = spark.createDataFrame(
+        [(1, "1 Road", "Unit 2", "C", "S", "Z", "US", "555", None, "a@b.c", "N"),
+         (2, " ", None, "C", "S", "Z", "US", "555", None, None, "Y"),
+         (3, "3 Road", None, "C", "S", "Z", "US", "555", None, None, "N")],
+        schema_of("address"))
+    terms = spark.createDataFrame(
+        [("T1", "Net 30", D("0.02"), 10, 30, None, None, None, None, new),
+         ("T1", "Net 30", D("0.01"), 20, 30, None, None, None, None, old)],
+        schema_of("terms"))
+    t = Tables(spark, "/nonexistent", vendor=vendor, address=address, terms=terms)
+    rows = suppliers.suppliers(t).collect()
+    assert [(r.vendor_id, r.terms.discount_days) for r in rows] == [(1, 10), (1, 20), (2, 10),
+                                                                     (2, 20)]
+    acme, beta = rows[0], rows[2]
+    assert acme.street_address == "1 Road Unit 2" and acme.is_active
+    assert acme.ledger_dimension1 == "2100" and acme.tax_dimension1 == "5000"
+    assert beta.ledger_dimension1 is None and not beta.is_active
+    assert beta.currency_code == "UNKNOWN" and beta.street_address is None
+    assert acme.updated_at == new
+    since = suppliers.suppliers(t, updated_since=dt.datetime(2024, 1, 1)).collect()
+    assert [(r.vendor_id, r.terms.discount_days) for r in since] == [(1, 10), (2, 10)]
