@@ -256,7 +256,8 @@ def write_import_files(rendered: DataFrame, out_dir: str) -> DataFrame:
         F.concat(F.lit("SOL"), F.col("import_set_no"), F.lit(".txt")).alias("lines_file"))
     results = write_text_files(
         named.withColumn("names", F.array("header_file", "lines_file"))
-        .withColumn("texts", F.array("header_text", "lines_text")), out_dir, "import_set_no")
+        .withColumn("texts", F.array("header_text", "lines_text")), out_dir,
+        "import_set_no")
     unsafe = ~F.col("import_set_no").rlike(SAFE_SET.pattern)
     return results.select(
         "import_set_no", "header_file", "lines_file", "header_text", "lines_text",
