@@ -141,7 +141,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     that parsing and validation use every core instead of one.
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to partition counts (remote clients) leave it to AQE.
         return df
-    return df.repartition(target)
+    return df if current >= target else df.repartition(target)

@@ -21,6 +21,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(root, name))
 
 
+def read_catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """Read a table registered in the session catalog, conformed to the declared schema.
+
+    Only the declared columns are selected (so the scan reads nothing else) and each is
+    cast to its declared type.
+    """
+    df = spark.table(f"{database}.{name}")
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name)
+                       for f in schema_of(name).fields])
+
+
 def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict,
                     partition_column: str | None = None, lower: int | None = None,
                     upper: int | None = None, partitions: int = 1) -> DataFrame:
@@ -43,20 +54,26 @@ def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict,
 
 
 class Tables:
-    """Lazy access to the ERP tables under one root folder, by attribute or by name.
+    """Lazy access to the ERP tables, by attribute or by name.
 
-    Tables that the root does not hold can be supplied as DataFrames, e.g.
-    ``Tables(spark, root, inv_mast=df)``; supplied frames win over files.
+    Tables are Parquet datasets under ``root`` or, with ``database``, tables of the
+    session catalog. Tables the source does not hold can be supplied as DataFrames, e.g.
+    ``Tables(spark, root, inv_mast=df)``; supplied frames win.
     """
 
-    def __init__(self, spark: SparkSession, root: str, **frames: DataFrame):
+    def __init__(self, spark: SparkSession, root: str | None = None,
+                 database: str | None = None, **frames: DataFrame):
         self.spark = spark
         self.root = root
+        self.database = database
         self._frames: dict[str, DataFrame] = dict(frames)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.root, name)
+            if self.database is not None:
+                self._frames[name] = read_catalog_table(self.spark, self.database, name)
+            else:
+                self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -67,4 +84,4 @@ class Tables:
     def with_frames(self, **frames: DataFrame) -> "Tables":
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.root, **merged)
+        return Tables(self.spark, self.root, self.database, **merged)

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 
 from ledgerline.session import build_session
@@ -10,7 +12,9 @@ from tests.oracle import data_root, duck
 def spark():
     session = build_session("ledgerline-tests", master="local[*]",
                             conf={"spark.sql.shuffle.partitions": "8",
-                                  "spark.driver.memory": "4g"})
+                                  "spark.driver.memory": "4g",
+                                  "spark.sql.warehouse.dir":
+                                      tempfile.mkdtemp(prefix="ledgerline-warehouse-")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

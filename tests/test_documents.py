@@ -225,3 +225,14 @@ def test_supplier_rules(spark):
     assert acme.updated_at == new
     since = suppliers.suppliers(t, updated_since=dt.datetime(2024, 1, 1)).collect()
     assert [(r.vendor_id, r.terms.discount_days) for r in since] == [(1, 10), (2, 10)]
+
+
+def test_catalog_tables(spark, root):
+    import uuid
+    db = f"erp_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db}")
+    Tables(spark, root).terms.withColumn("extra", F.lit(1)).createOrReplaceTempView("t_src")
+    spark.table("t_src").write.saveAsTable(f"{db}.terms")
+    t = Tables(spark, database=db)
+    assert t.terms.columns == [f.name for f in schema_of("terms").fields]
+    assert t.terms.count() == Tables(spark, root).terms.count()
