@@ -29,6 +29,7 @@ from ledgerline.operators.shaping import number_rows, spread
 from ledgerline.schemas import schema_of
 from ledgerline.session import checkpoint_dir
 from ledgerline.sources.files import write_text_files
+from ledgerline.sources.paths import filesystem_for
 from ledgerline.sources.tables import Tables
 
 # Column kinds of the import layouts; every other column is text written as stored.
@@ -137,13 +138,10 @@ def read_ledger(spark: SparkSession, path: str | None) -> DataFrame:
     """The export ledger at ``path``, one row per set (earliest batch), or empty."""
     if path is None:
         return empty_ledger(spark)
-    try:
-        df = spark.read.schema(LEDGER_SCHEMA).parquet(path)
-        df.limit(1).collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return empty_ledger(spark)
-        raise
+    filesystem, inner = filesystem_for(path)
+    if filesystem.get_file_info(inner).type.name == "NotFound":
+        return empty_ledger(spark)
+    df = spark.read.schema(LEDGER_SCHEMA).parquet(path)
     return df.groupBy("import_set_no").agg(F.min("batch_id").alias("batch_id"))
 
 
