@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import is_yes, sql_trim, trim_ws
+from ledgerline.functions.columns import (
+    is_yes,
+    line_raw_amount,
+    round_cents,
+    sql_is_yes,
+    sql_trim,
+    trim_ws,
+)
 from ledgerline.plans.purchasing import HISTORY_FLOOR, PO_TOTALS_SQL, po_totals
 from ledgerline.sources.tables import Tables
 
@@ -135,6 +142,28 @@ def vendor_days_to_pay(apinv_hdr: DataFrame, payment_detail: DataFrame,
                  F.max("days").alias("max_days")))
 
 
+def open_po_lines(po_hdr: DataFrame, po_line: DataFrame) -> DataFrame:
+    """Receiving backlog: lines of live POs still waiting for goods.
+
+    A PO is live when neither deleted nor closed; a line is open when it is not deleted,
+    cancelled or complete and less has been received than ordered (missing quantities
+    count as 0). The open amount prices the open quantity with the line's own rule and
+    rounds it to cents. Lines join their header on (po_no, company_no).
+    """
+    hdr = po_hdr.where(~is_yes("delete_flag") & ~is_yes("closed_flag")).select(
+        "po_no", "company_no", "vendor_id")
+    ordered = F.coalesce(F.col("qty_ordered"), F.lit(0))
+    received = F.coalesce(F.col("qty_received"), F.lit(0))
+    lines = po_line.where(~is_yes("delete_flag") & ~is_yes("cancel_flag") & ~is_yes("complete")
+                          & (ordered > received))
+    open_qty = (ordered - received).cast("double")
+    raw = line_raw_amount(open_qty, "unit_size", "unit_quantity", "pricing_unit_size",
+                          "unit_price")
+    return lines.join(hdr, ["po_no", "company_no"]).select(
+        "po_no", "company_no", "line_no", "vendor_id", "item_id",
+        open_qty.alias("open_qty"), round_cents(raw).alias("open_amount"))
+
+
 def quarantine_orphans(t: Tables) -> DataFrame:
     """Child rows whose parent is missing, one row per child row and broken rule."""
     def key(*cols):
@@ -204,6 +233,11 @@ def run_vendor_days_to_pay(spark: SparkSession, root: str) -> DataFrame:
     return vendor_days_to_pay(t.apinv_hdr, t.payment_detail, t.payments)
 
 
+def run_open_po_lines(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return open_po_lines(t.po_hdr, t.po_line)
+
+
 def run_quarantine_orphans(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_orphans(Tables(spark, root))
 
@@ -294,3 +328,20 @@ SELECT vendor_id, company_no, count(*)::BIGINT AS open_vouchers,
   coalesce(sum(balance), 0)::DECIMAL(38,4) AS total_open
 FROM o GROUP BY vendor_id, company_no
 """
+
+_OPEN = "(coalesce(l.qty_ordered, 0) - coalesce(l.qty_received, 0))::DOUBLE"
+_OPEN_SIZE = "coalesce(l.unit_size::DOUBLE, l.unit_quantity::DOUBLE, 1.0)"
+_OPEN_PSIZE = ("(CASE WHEN l.pricing_unit_size IS NULL OR l.pricing_unit_size = 0 THEN 1.0 "
+               "ELSE l.pricing_unit_size::DOUBLE END)")
+_OPEN_RAW = (f"(CASE WHEN {_OPEN} = 0 OR l.unit_price IS NULL OR l.unit_price = 0 THEN 0.0 "
+             f"ELSE (({_OPEN} * {_OPEN_SIZE}) / {_OPEN_PSIZE}) * l.unit_price::DOUBLE END)")
+
+OPEN_PO_LINES_SQL = f"""
+SELECT l.po_no, l.company_no, l.line_no, h.vendor_id, l.item_id, {_OPEN} AS open_qty,
+       floor({_OPEN_RAW} * 100.0 + 0.5) / 100.0 AS open_amount
+FROM po_line l JOIN po_hdr h ON h.po_no = l.po_no AND h.company_no = l.company_no
+WHERE NOT {sql_is_yes('h.delete_flag')} AND NOT {sql_is_yes('h.closed_flag')}
+  AND NOT {sql_is_yes('l.delete_flag')} AND NOT {sql_is_yes('l.cancel_flag')}
+  AND NOT {sql_is_yes('l.complete')}
+  AND coalesce(l.qty_ordered, 0) > coalesce(l.qty_received, 0)
+"""

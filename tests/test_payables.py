@@ -27,6 +27,7 @@ CASES = [
     (A.run_quarantine_orphans, A.QUARANTINE_ORPHANS_SQL, False),
     (A.run_payables_aging, A.PAYABLES_AGING_SQL, False),
     (A.run_duplicate_invoices, A.DUPLICATE_INVOICES_SQL, False),
+    (A.run_open_po_lines, A.OPEN_PO_LINES_SQL, False),
 ]
 
 
