@@ -94,6 +94,22 @@ def payment_method(col) -> Column:
 ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
+def ts_literal(value) -> Column:
+    """A zone-less timestamp literal from a datetime, a date (midnight) or ISO text.
+
+    Built from text, so neither the Python process's nor the session's time zone can
+    shift it.
+    """
+    import datetime as dt
+    if isinstance(value, dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = f"{value.isoformat()} 00:00:00"
+    else:
+        text = str(value)
+    return F.to_timestamp_ntz(F.lit(text))
+
+
 def iso_utc(col) -> Column:
     """A zone-less timestamp, taken as UTC, as ISO-8601 text with milliseconds.
 

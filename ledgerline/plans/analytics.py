@@ -18,6 +18,7 @@ from ledgerline.functions.columns import (
     sql_is_yes,
     sql_trim,
     trim_ws,
+    ts_literal,
 )
 from ledgerline.plans.purchasing import HISTORY_FLOOR, PO_TOTALS_SQL, po_totals
 from ledgerline.sources.tables import Tables
@@ -28,7 +29,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def _in_history(po_hdr: DataFrame) -> DataFrame:
-    return po_hdr.where(F.col("order_date") >= F.lit(HISTORY_FLOOR).cast("timestamp_ntz"))
+    return po_hdr.where(F.col("order_date") >= ts_literal(HISTORY_FLOOR))
 
 
 def vendor_po_spend(po_hdr: DataFrame, po_line: DataFrame) -> DataFrame:

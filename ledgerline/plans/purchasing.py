@@ -26,6 +26,7 @@ from ledgerline.functions.columns import (
     sql_round_cents,
     sql_trim,
     trim_ws,
+    ts_literal,
 )
 from ledgerline.operators.shaping import (
     attach_children,
@@ -43,11 +44,7 @@ HISTORY_FLOOR = dt.datetime(2020, 1, 1)
 
 
 def _ts(value) -> F.Column:
-    if isinstance(value, dt.datetime):
-        return F.lit(value).cast("timestamp_ntz")
-    if isinstance(value, dt.date):
-        return F.lit(dt.datetime(value.year, value.month, value.day)).cast("timestamp_ntz")
-    return F.to_timestamp_ntz(F.lit(str(value)))
+    return ts_literal(value)
 
 
 def dbl(name: str) -> F.Column:
@@ -269,7 +266,7 @@ def purchase_orders(t: Tables, po_no=None, company=None, vendor=None, updated_si
     ]
     nested_notes = nest_children(
         notes, ["po_no"],
-        [F.coalesce("date_created", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")),
+        [F.coalesce("date_created", ts_literal(dt.datetime(1970, 1, 1))),
          F.col("note_id")],
         comment_fields, "comments")
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import clean_text, decode_currency
+from ledgerline.functions.columns import clean_text, decode_currency, ts_literal
 from ledgerline.operators.shaping import clamp_page_size, nest_children, page
 from ledgerline.sources.tables import Tables
 
@@ -64,13 +64,13 @@ def receipt_vouch_status(lines: DataFrame, invoiced: DataFrame) -> DataFrame:
 def select_receipts(hdr: DataFrame, receipt_no=None, po_no=None, updated_since=None,
                     floor=RECEIPT_FLOOR) -> DataFrame:
     cond = (F.col("delete_flag") == "N") & (
-        F.col("date_created") >= F.lit(floor).cast("timestamp_ntz"))
+        F.col("date_created") >= ts_literal(floor))
     if receipt_no is not None:
         cond &= F.col("receipt_number") == F.lit(int(receipt_no))
     if po_no is not None:
         cond &= F.col("po_number") == F.lit(int(po_no))
     if updated_since is not None:
-        cond &= F.col("date_last_modified") >= F.lit(updated_since).cast("timestamp_ntz")
+        cond &= F.col("date_last_modified") >= ts_literal(updated_since)
     return hdr.where(cond)
 
 

@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import clean_text, decode_currency, is_yes, join_nonblank
+from ledgerline.functions.columns import (
+    clean_text,
+    decode_currency,
+    is_yes,
+    join_nonblank,
+    ts_literal,
+)
 from ledgerline.operators.shaping import clamp_page_size, page
 from ledgerline.sources.tables import Tables
 
@@ -36,7 +42,7 @@ def suppliers(t: Tables, company=None, updated_since=None, sort: bool = True,
     if company is not None:
         rows = rows.where(F.col("company_id") == F.lit(str(company)))
     if updated_since is not None:
-        since = F.lit(updated_since).cast("timestamp_ntz")
+        since = ts_literal(updated_since)
         rows = rows.where((F.col("date_last_modified") >= since)
                           | (F.col("terms_date_last_modified") >= since))
     company_col = clean_text("company_id")

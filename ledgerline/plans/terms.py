@@ -7,12 +7,10 @@ line, all with array expressions on the grouped row.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import sql_trim, trim_ws
+from ledgerline.functions.columns import sql_trim, trim_ws, ts_literal
 from ledgerline.operators.shaping import clamp_page_size, listing_summary, page
 from ledgerline.sources.tables import Tables
 
@@ -22,8 +20,7 @@ PCT = "decimal(22,4)"
 def _since(df: DataFrame, updated_since) -> DataFrame:
     if updated_since is None:
         return df
-    ts = F.lit(updated_since).cast("timestamp_ntz") if isinstance(
-        updated_since, (dt.date, dt.datetime)) else F.to_timestamp_ntz(F.lit(str(updated_since)))
+    ts = ts_literal(updated_since)
     return df.where(F.col("date_last_modified") >= ts)
 
 

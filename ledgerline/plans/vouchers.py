@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import clean_text, decode_currency, is_yes
+from ledgerline.functions.columns import clean_text, decode_currency, is_yes, ts_literal
 from ledgerline.operators.shaping import (
     attach_children,
     clamp_page_size,
@@ -103,13 +103,13 @@ def voucher_details(headers: DataFrame, apinv_line: DataFrame,
 
 def select_vouchers(apinv_hdr: DataFrame, voucher_no=None, vendor=None, updated_since=None,
                     floor=VOUCHER_FLOOR) -> DataFrame:
-    cond = F.col("date_created") >= F.lit(floor).cast("timestamp_ntz")
+    cond = F.col("date_created") >= ts_literal(floor)
     if voucher_no is not None:
         cond &= F.col("voucher_no") == F.lit(int(voucher_no))
     if vendor is not None:
         cond &= F.col("vendor_id") == F.lit(int(vendor))
     if updated_since is not None:
-        cond &= F.col("date_last_modified") >= F.lit(updated_since).cast("timestamp_ntz")
+        cond &= F.col("date_last_modified") >= ts_literal(updated_since)
     return apinv_hdr.where(cond)
 
 

@@ -91,7 +91,8 @@ def test_sales_line_status_cases(spark):
 def test_order_status_and_refs(spark):
     hdr = spark.createDataFrame(
         [(15, "JOB-A", "Y", "N", "N", "Y"), (16, "JOB-A", "N", "Y", "N", "Y"),
-         (17, "15", "N", "N", "Y", "Y"), (18, None, "N", "N", "Y", "N"), (19, "X", "N", "N", "N", None)],
+         (17, "15", "N", "N", "Y", "Y"), (18, None, "N", "N", "Y", "N"),
+         (19, "X", "N", "N", "N", None)],
         "order_no bigint, job_name string, cancel_flag string, delete_flag string, "
         "completed string, approved string")
     status = {r.order_no: r.status for r in sales.order_status(hdr).collect()}
