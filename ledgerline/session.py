@@ -40,6 +40,23 @@ def build_session(app: str = "ledgerline", master: str | None = None,
     return spark
 
 
+def scale_conf(input_bytes: int, cores: int,
+               target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings sized to the input: shuffle partitions that keep each task's share of the
+    largest shuffle near ``target_partition_bytes`` (AQE coalesces the rest), never fewer
+    than three waves of tasks over ``cores``.
+    """
+    partitions = max(3 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(min(target_partition_bytes,
+                                                     512 * 1024 * 1024)),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes":
+            str(4 * target_partition_bytes),
+    }
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting a scratch one only in local mode.
 

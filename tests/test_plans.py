@@ -58,3 +58,28 @@ def test_windows_are_partitioned(spark, root):
             m = re.match(r"^[\s:+\-]*Window \[(.*)\], \[(.*?)\], \[(.*?)\]", line)
             if m:
                 assert m.group(2) or "_pid" in m.group(3), line
+
+
+def test_bucketed_tables_join_without_shuffle(spark, root):
+    import uuid
+
+    from ledgerline.sources.bucketing import load_co_located
+    db = f"erp_{uuid.uuid4().hex[:8]}"
+    t = load_co_located(Tables(spark, root), db, 4)
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Small test tables would be broadcast; turn that off to see the bucketed plan.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = t.po_line.join(t.po_hdr.select("po_no", "company_no", "location_id"),
+                                ["po_no", "company_no"])
+        p = physical(joined)
+        assert "SortMergeJoin" in p and "Exchange" not in p, p
+        plain = Tables(spark, root)
+        p2 = physical(plain.po_line.join(plain.po_hdr.select("po_no", "company_no"),
+                                         ["po_no", "company_no"]))
+        assert "Exchange hashpartitioning" in p2
+        assert joined.count() == plain.po_line.join(
+            plain.po_hdr.select("po_no", "company_no", "location_id"),
+            ["po_no", "company_no"]).count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
