@@ -71,7 +71,11 @@ def exported_sets(spark: SparkSession, exports_path: str) -> DataFrame:
     cols = ["import_set_no", "header_file", "lines_file", "header_text", "lines_text"]
     if not os.path.isdir(local_path(exports_path)):
         return spark.createDataFrame([], EXPORTED_SCHEMA).select(*cols)
-    return spark.read.schema(EXPORTED_SCHEMA).parquet(exports_path).select(*cols)
+    # A trigger replayed after a stop may record a set again; its first record counts.
+    rows = spark.read.schema(EXPORTED_SCHEMA).parquet(exports_path)
+    first = rows.groupBy("import_set_no").agg(F.min("batch_id").alias("batch_id"))
+    return rows.join(first, ["import_set_no", "batch_id"]).dropDuplicates(
+        ["import_set_no"]).select(*cols)
 
 
 def run_export_stream(spark: SparkSession, root: str) -> DataFrame:
