@@ -111,3 +111,39 @@ def receipt_line_status(t: Tables) -> DataFrame:
         "receipt_number", "po_line_number", "qty_received", "quantity_invoiced",
         "unreconciled_count", F.col("vouch_complete").alias("stored_flag"),
         F.col("vouch_complete_derived").alias("vouch_complete"))
+
+
+def three_way_match(po_hdr: DataFrame, po_line: DataFrame, receipt_hdr: DataFrame,
+                    receipt_line: DataFrame, vendor_invoice_line: DataFrame) -> DataFrame:
+    """Ordered, received and invoiced quantities side by side for every PO line.
+
+    Receipts count when not deleted and name a known PO (matched on PO number, as
+    receipts carry no company); invoice lines count when not cancelled. Receipt and
+    invoice quantities are summed per (PO, line) before meeting the PO lines, so each
+    join carries one row per line. Repeated PO line rows are copies and count once.
+    """
+    lines = (po_line.join(po_hdr.select("po_no", "company_no"), ["po_no", "company_no"])
+             .dropDuplicates(["po_no", "company_no", "line_no"])
+             .select("po_no", "company_no", "line_no", "qty_ordered"))
+    live = receipt_hdr.where(F.col("delete_flag") == "N").select("receipt_number", "po_number")
+    po_key = [F.col("po_number").alias("po_no"), F.col("po_line_number").alias("line_no")]
+    received = (receipt_line.join(live, "receipt_number").groupBy(*po_key)
+                .agg(F.sum("qty_received").alias("qty_received")))
+    invoiced = (vendor_invoice_line.where(F.col("row_status_flag") != CANCELLED_INVOICE_LINE)
+                .join(live, "receipt_number").groupBy(*po_key)
+                .agg(F.sum("quantity_invoiced").alias("qty_invoiced")))
+    zero = F.lit(0).cast("decimal(38,4)")
+    out = (lines.join(received, ["po_no", "line_no"], "left")
+           .join(invoiced, ["po_no", "line_no"], "left")
+           .select("po_no", "company_no", "line_no",
+                   F.coalesce("qty_ordered", zero).cast("decimal(38,4)").alias("qty_ordered"),
+                   F.coalesce("qty_received", zero).cast("decimal(38,4)").alias("qty_received"),
+                   F.coalesce("qty_invoiced", zero).cast("decimal(38,4)").alias("qty_invoiced")))
+    o, r, i = F.col("qty_ordered"), F.col("qty_received"), F.col("qty_invoiced")
+    return out.withColumn(
+        "match_status",
+        F.when((o == r) & (r == i), F.lit("matched"))
+        .when(r > o, F.lit("over_received"))
+        .when(i > r, F.lit("over_invoiced"))
+        .when(r < o, F.lit("awaiting_receipt"))
+        .otherwise(F.lit("awaiting_invoice")))
