@@ -68,7 +68,11 @@ def po_totals(po_hdr: DataFrame, po_line: DataFrame) -> DataFrame:
     an ordered window does row by row; the window streams, so even a purchase order with
     a very large number of lines never has to be held in memory as one array.
     """
-    counted = po_line_amounts(po_line.where(~is_yes("cancel_flag")))
+    # Only lines of the given headers are priced; the semi join and the window share
+    # the same partitioning on (po_no, company_no), so the lines are shuffled once.
+    keys = po_hdr.select("po_no", "company_no")
+    counted = po_line_amounts(po_line.where(~is_yes("cancel_flag"))
+                              .join(keys, ["po_no", "company_no"], "left_semi"))
     w = (Window.partitionBy("po_no", "company_no").orderBy("line_no")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = counted.select(
@@ -77,8 +81,7 @@ def po_totals(po_hdr: DataFrame, po_line: DataFrame) -> DataFrame:
         F.count(F.lit(1)).over(w).alias("_n"))
     per_po = running.groupBy("po_no", "company_no").agg(
         F.max_by("_run", "_n").alias("_raw"), F.max("_n").alias("line_count"))
-    return (po_hdr.select("po_no", "company_no")
-            .join(per_po, ["po_no", "company_no"], "left")
+    return (keys.join(per_po, ["po_no", "company_no"], "left")
             .select("po_no", "company_no",
                     F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count"),
                     round_cents(F.coalesce("_raw", F.lit(0.0))).alias("amount")))
