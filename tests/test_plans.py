@@ -83,3 +83,12 @@ def test_bucketed_tables_join_without_shuffle(spark, root):
             ["po_no", "company_no"]).count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+
+
+def test_command_line_lists_and_runs_jobs(spark, root, tmp_path, capsys):
+    from ledgerline.__main__ import jobs, main
+    names = jobs()
+    assert {"po_totals", "payment_details", "export_orders", "intake_stream"} <= set(names)
+    main(["po_totals", root, "--out", str(tmp_path / "po_totals")])
+    assert spark.read.parquet(str(tmp_path / "po_totals")).count() == \
+        Tables(spark, root).po_hdr.count()
