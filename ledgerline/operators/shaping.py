@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from ledgerline.session import checkpoint_dir
 
@@ -57,18 +58,38 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     """Add a gap-free 1-based global position in ``order``.
 
     An unpartitioned window would sort every row in one task. Instead rows are range
-    partitioned and sorted, the sorted partitions are checkpointed to the shared
-    checkpoint folder so every later pass sees identical partitions, the rows of each
-    partition are counted (one small row per partition), and each row's position is its
-    partition's offset plus its index inside the partition. ``order`` must end in a
-    unique tiebreak for positions to be repeatable.
+    partitioned and sorted, then numbered by :func:`number_ordered_partitions`.
+    ``order`` must end in a unique tiebreak for positions to be repeatable.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    fixed = ordered.withColumn("_pid", F.spark_partition_id()) \
-                   .withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    return number_ordered_partitions(ordered, name)
+
+
+def pinned(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint in the shared checkpoint folder.
+
+    The rows are persisted first, so the job that counts them and the job that writes
+    the checkpoint compute them once; the persisted copy is released afterwards. Later
+    passes read the checkpoint and never recompute the lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    fixed = kept.checkpoint(eager=True)
+    kept.unpersist(blocking=False)
+    return fixed
+
+
+def number_ordered_partitions(ordered: DataFrame, name: str = "position") -> DataFrame:
+    """Number rows whose partitions are already in global order, gap-free from 1.
+
+    The partitions are checkpointed to the shared checkpoint folder so every later pass
+    sees identical partitions; the rows of each partition are counted (one small row
+    per partition), and each row's position is its partition's offset plus its index
+    inside the partition.
+    """
+    fixed = pinned(ordered.withColumn("_pid", F.spark_partition_id())
+                   .withColumn("_mid", F.monotonically_increasing_id()))
     counts = fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: a bounded side, safe to broadcast.
