@@ -237,3 +237,22 @@ def test_catalog_tables(spark, root):
     t = Tables(spark, database=db)
     assert t.terms.columns == [f.name for f in schema_of("terms").fields]
     assert t.terms.count() == Tables(spark, root).terms.count()
+
+
+def test_extract_documents_publishes_all_or_nothing(spark, root, tmp_path):
+    import pytest
+
+    from ledgerline.plans import documents
+    t = Tables(spark, root)
+    out = str(tmp_path / "docs")
+    report = {r.dataset: r for r in documents.extract_documents(t, out).collect()}
+    first = documents.latest_run(out)
+    assert set(report) == set(documents.DATASETS)
+    for name, r in report.items():
+        assert r.path.startswith(first) and spark.read.text(r.path).count() == r.rows
+    # A dataset that fails while writing: the run is not published.
+    broken = t.terms.withColumn(
+        "terms_id", F.concat(F.col("terms_id"), F.raise_error(F.lit("made-up failure")).cast("string")))
+    with pytest.raises(Exception):
+        documents.extract_documents(t.with_frames(terms=broken), out)
+    assert documents.latest_run(out) == first
