@@ -251,8 +251,8 @@ def test_extract_documents_publishes_all_or_nothing(spark, root, tmp_path):
     for name, r in report.items():
         assert r.path.startswith(first) and spark.read.text(r.path).count() == r.rows
     # A dataset that fails while writing: the run is not published.
-    broken = t.terms.withColumn(
-        "terms_id", F.concat(F.col("terms_id"), F.raise_error(F.lit("made-up failure")).cast("string")))
+    failure = F.raise_error(F.lit("made-up failure")).cast("string")
+    broken = t.terms.withColumn("terms_id", F.concat(F.col("terms_id"), failure))
     with pytest.raises(Exception):
         documents.extract_documents(t.with_frames(terms=broken), out)
     assert documents.latest_run(out) == first
