@@ -34,23 +34,18 @@ def _in_history(po_hdr: DataFrame) -> DataFrame:
 
 def vendor_po_spend(po_hdr: DataFrame, po_line: DataFrame) -> DataFrame:
     """PO count and summed rounded totals per vendor, company, currency and month."""
-    hdr = _in_history(po_hdr).where(~is_yes("delete_flag"))
-    totals = po_totals(hdr, po_line)
-    return (hdr.select("po_no", "company_no", "vendor_id", "currency_id",
-                       F.trunc(F.to_date("order_date"), "month").alias("month"))
-            .join(totals, ["po_no", "company_no"])
-            .groupBy("vendor_id", "company_no", "currency_id", "month")
+    hdr = (_in_history(po_hdr).where(~is_yes("delete_flag"))
+           .withColumn("month", F.trunc(F.to_date("order_date"), "month")))
+    totals = po_totals(hdr, po_line, keep=("vendor_id", "currency_id", "month"))
+    return (totals.groupBy("vendor_id", "company_no", "currency_id", "month")
             .agg(F.count(F.lit(1)).alias("po_count"), F.sum("amount").alias("amount")))
 
 
 def po_amount_quantiles(po_hdr: DataFrame, po_line: DataFrame) -> DataFrame:
     """Exact PO count and sketched median and 90th percentile per company and currency."""
-    hdr = _in_history(po_hdr)
-    totals = po_totals(hdr, po_line)
+    totals = po_totals(_in_history(po_hdr), po_line, keep=("currency_id",))
     q = F.percentile_approx("amount", [0.5, 0.9], QUANTILE_ACCURACY)
-    return (hdr.select("po_no", "company_no", "currency_id")
-            .join(totals, ["po_no", "company_no"])
-            .groupBy("company_no", "currency_id")
+    return (totals.groupBy("company_no", "currency_id")
             .agg(F.count(F.lit(1)).alias("po_count"), q.alias("_q"))
             .select("company_no", "currency_id", "po_count",
                     F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))

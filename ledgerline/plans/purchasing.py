@@ -60,19 +60,21 @@ def po_line_amounts(po_line: DataFrame) -> DataFrame:
         "amount", round_cents("raw_amount"))
 
 
-def po_totals(po_hdr: DataFrame, po_line: DataFrame) -> DataFrame:
+def po_totals(po_hdr: DataFrame, po_line: DataFrame, keep: tuple = ()) -> DataFrame:
     """Total each header from its lines that are not cancelled, rounding once at the end.
 
     Lines count toward the header with equal (po_no, company_no). Amounts are added in
     double arithmetic in ascending line order starting from 0, which a running sum over
     an ordered window does row by row; the window streams, so even a purchase order with
-    a very large number of lines never has to be held in memory as one array.
+    a very large number of lines never has to be held in memory as one array. Header
+    columns named in ``keep`` are carried through, so reports need no second join.
     """
     # Only lines of the given headers are priced; the semi join and the window share
     # the same partitioning on (po_no, company_no), so the lines are shuffled once.
     keys = po_hdr.select("po_no", "company_no")
     counted = po_line_amounts(po_line.where(~is_yes("cancel_flag"))
                               .join(keys, ["po_no", "company_no"], "left_semi"))
+    heads = po_hdr.select("po_no", "company_no", *keep)
     w = (Window.partitionBy("po_no", "company_no").orderBy("line_no")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = counted.select(
@@ -81,8 +83,8 @@ def po_totals(po_hdr: DataFrame, po_line: DataFrame) -> DataFrame:
         F.count(F.lit(1)).over(w).alias("_n"))
     per_po = running.groupBy("po_no", "company_no").agg(
         F.max_by("_run", "_n").alias("_raw"), F.max("_n").alias("line_count"))
-    return (keys.join(per_po, ["po_no", "company_no"], "left")
-            .select("po_no", "company_no",
+    return (heads.join(per_po, ["po_no", "company_no"], "left")
+            .select("po_no", "company_no", *keep,
                     F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count"),
                     round_cents(F.coalesce("_raw", F.lit(0.0))).alias("amount")))
 
