@@ -81,8 +81,8 @@ def payables_aging(apinv_hdr: DataFrame, payment_detail: DataFrame, payments: Da
     count; partial sums per task are combined after the shuffle on vendor and company.
     """
     from ledgerline.plans.payables import unpaid_vouchers
-    open_ = (unpaid_vouchers(apinv_hdr, payment_detail, payments).where("is_open")
-             .join(apinv_hdr.select("voucher_no", "company_no", "invoice_date"), "voucher_no"))
+    open_ = unpaid_vouchers(apinv_hdr, payment_detail, payments,
+                            keep=("company_no", "invoice_date")).where("is_open")
     age = F.datediff(F.lit(as_of).cast("date"), F.to_date("invoice_date"))
     amount = F.col("balance")
     sums = [F.sum(F.when(age.between(lo, hi), amount)).alias(f"balance_{label}")
