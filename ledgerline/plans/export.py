@@ -306,6 +306,29 @@ def export_orders(staged_header: DataFrame, staged_line: DataFrame, out_dir: str
     return ExportRun(exported, skipped, failed, after)
 
 
+def write_consolidated_import(staged_header: DataFrame, staged_line: DataFrame,
+                              out_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    """Write every exportable set's records into two record streams instead of two files
+    per set: ``headers/`` and ``lines/`` text datasets, ordered by set and line.
+
+    At scale a pair of files per order means millions of small files; here Spark's own
+    text writer produces a few large files, ordered by (set, line) across the part files.
+    Returns the sets written. The records are the same as in the per-set files.
+    """
+    sets = exportable_sets(staged_header, staged_line, ledger).where("exportable") \
+        .select("import_set_no")
+    headers = (render_header_records(staged_header.join(sets, "import_set_no", "left_semi"))
+               .groupBy("import_set_no").agg(F.min("record").alias("record")))
+    lines = render_line_records(staged_line.join(
+        sets.withColumnRenamed("import_set_no", "import_set_number"), "import_set_number",
+        "left_semi"))
+    headers.orderBy("import_set_no").select("record").write.mode("errorifexists") \
+        .text(f"{out_dir.rstrip('/')}/headers")
+    lines.orderBy("import_set_number", "line_no", "record").select("record") \
+        .write.mode("errorifexists").text(f"{out_dir.rstrip('/')}/lines")
+    return sets
+
+
 def read_import_files(spark: SparkSession, out_dir: str) -> DataFrame:
     """The files in an output folder read back whole: file name and content."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(out_dir)

@@ -80,3 +80,18 @@ def test_export_round_trip_and_rerun(spark, root):
     skipped = {r.import_set_no for r in first.skipped.collect()}
     pending = {r.import_set_no for r in X.pending_sets(t.staged_header).collect()}
     assert skipped == pending - expected
+
+
+def test_consolidated_output_holds_the_same_records(spark, root, tmp_path):
+    t = Tables(spark, root)
+    out = str(tmp_path / "consolidated")
+    sets = {r.import_set_no for r in X.write_consolidated_import(
+        t.staged_header, t.staged_line, out).collect()}
+    recs = X.exportable_sets(t.staged_header, t.staged_line, with_records=True) \
+        .where("exportable").collect()
+    assert sets == {r.import_set_no for r in recs}
+    headers = [r.value for r in spark.read.text(f"{out}/headers").collect()]
+    lines = [r.value for r in spark.read.text(f"{out}/lines").collect()]
+    assert sorted(headers) == sorted(r.header_text[:-1] for r in recs)
+    want_lines = [ln for r in recs for ln in r.lines_text[:-1].split("\n")]
+    assert sorted(lines) == sorted(want_lines)
