@@ -92,3 +92,19 @@ def test_command_line_lists_and_runs_jobs(spark, root, tmp_path, capsys):
     main(["po_totals", root, "--out", str(tmp_path / "po_totals")])
     assert spark.read.parquet(str(tmp_path / "po_totals")).count() == \
         Tables(spark, root).po_hdr.count()
+
+
+def test_scale_conf_sizes_partitions():
+    from ledgerline.session import scale_conf
+    big = scale_conf(100 * 10 ** 12, cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == -(-100 * 10 ** 12 // (256 * 2 ** 20))
+    small = scale_conf(10 ** 6, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert int(small["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"]) == \
+        4 * 256 * 2 ** 20
+
+
+def test_checkpoint_folder_comes_from_the_session(spark):
+    from ledgerline.session import checkpoint_dir
+    folder = checkpoint_dir(spark)
+    assert folder and folder == spark.sparkContext.getCheckpointDir()
