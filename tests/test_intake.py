@@ -151,3 +151,15 @@ def test_intake_stream_numbers_across_batches_and_restarts(spark):
     numbers = sorted(n for r in out if r.accepted
                      for n in range(r.first_set_no, r.last_set_no + 1))
     assert numbers == list(range(42, 42 + len(numbers))) and len(numbers) == 4
+
+
+def test_rejects_are_quarantined_with_reasons(spark, tmp_path):
+    bad = {k: v for k, v in HEADER.items() if k != "companyId"}
+    df = subs(spark, [{"header": bad, "lines": [LINE]}, {"header": HEADER, "lines": [LINE]},
+                      "{not json"])
+    run = I.ingest_orders(df, 0)
+    I.write_rejects(run.rejects, str(tmp_path / "rejects"), 3)
+    got = {r.submission_id: r for r in spark.read.parquet(str(tmp_path / "rejects")).collect()}
+    assert set(got) == {1, 3}
+    assert got[1].failed_rule == "header_field" and "companyId" in got[1].reason
+    assert got[3].failed_rule == "no_orders" and got[3].batch_id == 3
