@@ -112,6 +112,21 @@ class StagingStore:
         """Committed orders (nested), optionally only of batches before ``before``."""
         return self._read("orders", before)
 
+    def headers(self) -> DataFrame | None:
+        """Committed orders as flat staging header rows (the export's header input)."""
+        orders = self.orders()
+        if orders is None:
+            return None
+        drop = {"lines", "submission_id", "position", "set_no", "batch_id"}
+        return orders.select(*[c for c in orders.columns if c not in drop])
+
+    def lines(self) -> DataFrame | None:
+        """Committed order lines as flat staging line rows (the export's line input)."""
+        orders = self.orders()
+        if orders is None:
+            return None
+        return orders.select(F.explode("lines").alias("_l")).select("_l.*")
+
     def outcomes(self) -> DataFrame | None:
         """Committed submission outcomes of every batch."""
         return self._read("outcomes")

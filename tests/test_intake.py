@@ -163,3 +163,18 @@ def test_rejects_are_quarantined_with_reasons(spark, tmp_path):
     assert set(got) == {1, 3}
     assert got[1].failed_rule == "header_field" and "companyId" in got[1].reason
     assert got[3].failed_rule == "no_orders" and got[3].batch_id == 3
+
+
+def test_staged_orders_feed_the_export(spark, tmp_path):
+    from ledgerline.plans import export
+    store = StagingStore(spark, str(tmp_path / "staging"))
+    df = subs(spark, [{"header": HEADER, "lines": [LINE, LINE]},
+                      {"orders": [{"header": HEADER, "lines": [LINE]}] * 2}])
+    run = I.ingest_orders(df, 41)
+    store.commit(run.staged, run.outcomes, 1)
+    assert store.headers().columns == [c for c, *_ in I.HEADER_FIELDS] + ["exported"]
+    assert store.lines().columns == [c for c, *_ in I.LINE_FIELDS]
+    result = export.export_orders(store.headers(), store.lines(), str(tmp_path / "files"),
+                                  str(tmp_path / "ledger"), 1)
+    got = {r.import_set_no: r.line_count for r in result.exported.collect()}
+    assert got == {"42": 2, "43": 1, "44": 1}
