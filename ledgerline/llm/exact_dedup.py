@@ -48,19 +48,11 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     content = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), digest(content).alias("digest"),
                        content.alias("content"))
-    groups = _combined(rows, F.col("id"))
-    # Only digests that different texts share need the content again to tell them apart.
-    # No two texts with the same SHA-256 digest are known, so that set is safe to broadcast.
-    by_digest = groups.groupBy("digest").agg(
-        F.max("winner").alias("winner"), F.sum("copies").alias("copies"),
-        F.count(F.lit(1)).alias("texts"))
-    joined = rows.select("id", "digest").join(by_digest, "digest")
-    plain = joined.where("texts = 1").select("id", "digest", "winner", "copies")
-    shared = by_digest.where("texts > 1").select("digest")
-    told_apart = (rows.join(F.broadcast(shared), "digest", "left_semi")
-                  .join(groups, ["digest", "content"])
-                  .select("id", "digest", "winner", "copies"))
-    return plain.unionByName(told_apart).select(
+    # A second checksum of the content leads each row to its group, even if texts share a
+    # digest, so that the join back moves no text.
+    check = F.xxhash64("content", F.length("content")).alias("check")
+    groups = _combined(rows, F.col("id")).select("digest", check, "winner", "copies")
+    return rows.select("id", "digest", check).join(groups, ["digest", "check"]).select(
         F.col("id").alias(id_col), "digest", F.col("winner").alias("keep_id"),
         F.col("copies").alias("group_size"), (F.col("id") == F.col("winner")).alias("kept"))
 
