@@ -25,7 +25,7 @@ from ledgerline.llm.tables import read, staged
 from ledgerline.llm.tokens import encoder, tokenizer_file
 
 SEQUENCE = 1024
-STEPS = 20_000
+STEPS = 4_000
 #: Fillings looked at around one piece, and pieces tried at each place in them.
 FILLINGS, TRIES = 40, 6
 
@@ -147,13 +147,11 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, size: int =
                 for key, task, ids in zip(part["id"], part["task"],
                                           encode(part["text"].tolist())):
                     n, start = len(ids) // 4, 0
-                    end = (n - 1) % size + 1
-                    while start < n:
-                        length = end - start
-                        rows.append((key, (end - 1) // size + (end % size != n % size), start,
-                                     length, ids[4 * start:4 * end], task, seen[length]))
-                        seen[length] += 1
-                        start, end = end, end + size
+                    for piece, end in enumerate(range((n - 1) % size + 1, n + 1, size)):
+                        rows.append((key, piece, start, end - start, ids[4 * start:4 * end],
+                                     task, seen[end - start]))
+                        seen[end - start] += 1
+                        start = end
                 yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "tokens",
                                                   "task", "nth"])
 
