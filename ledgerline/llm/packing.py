@@ -200,6 +200,11 @@ def place_pieces(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
             .select(*pieces.columns, "at.sequence_id", "at.offset").drop("task", "nth"))
 
 
+def packed_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """All pieces with their tokens, the sequence each belongs to and its offset there."""
+    return place_pieces(cut_documents(docs, tokenizer))
+
+
 def run_packing(spark: SparkSession, root: str) -> DataFrame:
     """Every document's pieces with their place in sequences of 1,024 tokens."""
     pieces = cut_documents(read(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"))
