@@ -45,7 +45,7 @@ def fit_trees(x: np.ndarray, y: np.ndarray, trees: int = 60, depth: int = 4,
 
     Without rows every prediction is 0.5; with one kind of label it is near that label.
     """
-    x, y = np.asarray(x, float).reshape(len(y), -1), np.asarray(y, float)
+    x, y = np.asarray(x, float), np.asarray(y, float)
     n, width = x.shape
     inner, leaves = 2**depth - 1, 2**depth
     model = Trees(np.zeros((trees, inner), np.int64), np.full((trees, inner), np.inf),

@@ -14,6 +14,7 @@ the kept elements is dropped. A page that is NULL, empty or without text gives '
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -45,16 +46,14 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 
 
 class _Element:
-    __slots__ = ("name", "parent", "dropped", "points")
+    """An open or closed block element; blocks ``first`` to ``last`` stand inside it."""
 
-    def __init__(self, name: str, parent: _Element | None, dropped: bool):
-        self.name, self.parent, self.dropped, self.points = name, parent, dropped, 0.0
+    __slots__ = ("name", "parent", "dropped", "in_article", "points", "first", "last")
 
-    def within(self, other: _Element) -> bool:
-        node = self
-        while node is not None and node is not other:
-            node = node.parent
-        return node is other
+    def __init__(self, name: str, parent: _Element | None, dropped: bool, first: int):
+        self.name, self.parent, self.dropped = name, parent, dropped
+        self.in_article = name in ARTICLE or (parent is not None and parent.in_article)
+        self.points, self.first, self.last = 0.0, first, first
 
 
 class _Page(HTMLParser):
@@ -62,8 +61,8 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = _Element("", None, False)
-        self.open = [self.root]
+        self.open = [_Element("", None, False, 0)]
+        self.names = Counter()
         self.blocks: list[tuple[_Element, str, float]] = []
         self.text: list[str] = []
         self.links = self.linked = 0
@@ -74,12 +73,20 @@ class _Page(HTMLParser):
             self.blocks.append((self.open[-1], text, min(1.0, self.linked / len(text))))
         self.text, self.linked = [], 0
 
+    def close_from(self, i: int) -> None:
+        self.end_block()
+        for element in self.open[i:]:
+            element.last = len(self.blocks)
+            self.names[element.name] -= 1
+        del self.open[i:]
+
     def _close(self, names: set[str], stop: frozenset = frozenset()) -> None:
         """Close the innermost open element among ``names``, and all inside it."""
+        if not any(self.names[name] for name in names):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].name in names:
-                self.end_block()
-                del self.open[i:]
+                self.close_from(i)
                 return
             if self.open[i].name in stop:
                 return
@@ -100,10 +107,10 @@ class _Page(HTMLParser):
         if tag in VOID:
             return
         parent = self.open[-1]
-        in_article = any(e.name in ARTICLE for e in self.open)
-        dropped = (parent.dropped or tag in DROPPED or (tag == "header" and not in_article)
+        dropped = (parent.dropped or tag in DROPPED or (tag == "header" and not parent.in_article)
                    or (tag not in ("html", "body") and self._marked(attrs)))
-        self.open.append(_Element(tag, parent, dropped))
+        self.open.append(_Element(tag, parent, dropped, len(self.blocks)))
+        self.names[tag] += 1
 
     @staticmethod
     def _marked(attrs: list) -> bool:
@@ -129,10 +136,13 @@ def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, separated by an empty line."""
     if not html:
         return ""
+    comment = html.rfind("<!--")
+    if comment >= 0 and html.find("-->", comment) < 0:  # an open comment hides the rest
+        html = html[:comment]
     page = _Page()
     page.feed(html.replace("<![", "<!"))  # the parser stops at unknown marked sections
     page.close()
-    page.end_block()
+    page.close_from(0)
     scored: dict[_Element, None] = {}
     for element, text, linked in page.blocks:
         if element.dropped:
@@ -154,8 +164,8 @@ def main_text(html: str | None) -> str:
     least = max(SIBLING_POINTS, SIBLING_SHARE * best.points)
     kept = [best, *[e for e in scored if e.parent is best.parent and e is not best
                     and best.parent is not None and e.points >= least]]
-    return "\n\n".join(text for element, text, _ in page.blocks
-                       if not element.dropped and any(element.within(e) for e in kept))
+    inside = {i for e in kept for i in range(e.first, e.last)}
+    return "\n\n".join(page.blocks[i][1] for i in sorted(inside) if not page.blocks[i][0].dropped)
 
 
 def extracted_text(html: str) -> Column:

@@ -45,12 +45,13 @@ COMMON_WORDS = {
 
 
 def words_of(texts) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased words of all texts, and each text's offsets in them."""
-    return word_hashes([(t or "").lower().encode("utf-8", "replace") for t in texts],
-                       NOT_LETTERS)
+    """32-bit hashes of the lower-cased words of all texts, and each text's offsets in them."""
+    hashes, offsets = word_hashes([(t or "").lower().encode("utf-8", "replace") for t in texts],
+                                  NOT_LETTERS)
+    return hashes.astype(np.uint32), offsets
 
 
-_COMMON = [np.sort(word_hashes([w.encode()], NOT_LETTERS)[0]) for w in COMMON_WORDS.values()]
+_COMMON = [words_of([w])[0] for w in COMMON_WORDS.values()]
 
 
 def languages_of(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -71,7 +72,7 @@ class ToxicityModel:
     thresholds: np.ndarray = field(default_factory=lambda: np.zeros(len(_COMMON) + 1))
 
     def known(self, hashes: np.ndarray) -> np.ndarray:
-        return self.rows[(hashes % np.uint64(BUCKETS)).astype(np.int64)]
+        return self.rows[(hashes % BUCKETS).astype(np.int64)]
 
     def responses(self, words: np.ndarray, offsets: np.ndarray,
                   where: bool = False) -> tuple[np.ndarray, tuple | None]:
@@ -117,7 +118,7 @@ def _starting_model(hashes: np.ndarray, offsets: np.ndarray, y: np.ndarray,
                     rng: np.random.Generator) -> ToxicityModel:
     """Small random values; a word's first coordinate says how far its texts are toxic."""
     owner = np.repeat(np.arange(len(y)), np.diff(offsets))
-    seen = np.unique((hashes % np.uint64(BUCKETS)).astype(np.int64) * len(y) + owner)
+    seen = np.unique((hashes % BUCKETS).astype(np.int64) * len(y) + owner)
     texts = np.bincount(seen // len(y), minlength=BUCKETS)
     toxic = np.bincount(seen // len(y), y[seen % len(y)], BUCKETS)
     known = np.flatnonzero(texts >= LEAST_TEXTS)
@@ -226,9 +227,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
     found = (docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)
              .select(F.col(id_col).alias("id"), "label", _hashed(text_col).alias("words"))
              .toPandas().sort_values(["id", "label"], kind="stable"))
-    words = [np.frombuffer(w, np.uint64) for w in found["words"]]
+    words = [np.frombuffer(w, np.uint32) for w in found["words"]]
     offsets = np.concatenate(([0], np.cumsum([len(w) for w in words]))).astype(np.int64)
-    return fit_model(np.concatenate(words or [np.zeros(0, np.uint64)]), offsets,
+    return fit_model(np.concatenate(words or [np.zeros(0, np.uint32)]), offsets,
                      found["label"].to_numpy())
 
 
