@@ -18,9 +18,6 @@ from ledgerline.session import checkpoint_dir
 
 DEFAULT_PAGE_SIZE = 500
 MAX_PAGE_SIZE = 2000
-# Pages up to this many leading rows are cut with a bounded top-k; deeper pages use
-# global numbering so no single task sorts the whole prefix.
-TOP_K_PAGE_LIMIT = 100_000
 
 
 def nest_children(children: DataFrame, keys: Sequence[str], order: Sequence[Column],
@@ -110,21 +107,13 @@ def page(df: DataFrame, order: Sequence[Column], page_no: int, size: int,
          position: str | None = None) -> DataFrame:
     """The sorted slice at offset ``(page - 1) * size``, optionally with its position.
 
-    Near pages run as a bounded top-k (each task keeps at most ``page * size`` rows);
-    deep pages use :func:`number_rows` and a range filter.
+    Positions come from :func:`number_rows`, so no task sorts all rows before the page,
+    however deep it is. ``order`` must end in a unique column for pages not to overlap.
     """
-    page_no = max(1, int(page_no))
-    start = (page_no - 1) * size
-    if start + size <= TOP_K_PAGE_LIMIT:
-        sliced = df.orderBy(*order).offset(start).limit(size)
-        if position is None:
-            return sliced
-        # At most one page of rows: a single-partition window over them is cheap.
-        w = Window.orderBy(*order)
-        return sliced.withColumn(position, (F.row_number().over(w) + start).cast("long"))
+    start = (max(1, int(page_no)) - 1) * size
     numbered = number_rows(df, order, name=position or "_pos")
     out = numbered.where((F.col(position or "_pos") > start)
-                         & (F.col(position or "_pos") <= start + size))
+                         & (F.col(position or "_pos") <= start + size)).orderBy(*order)
     return out if position else out.drop("_pos")
 
 
@@ -152,20 +141,3 @@ def listing_summary(df: DataFrame, page_no: int = 1, size: int | None = None,
 
 def pages_for(total: int, size: int) -> int:
     return math.ceil(total / size) if size else 0
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a small input over at least ``min_partitions`` tasks before CPU-heavy work.
-
-    Large inputs already arrive in many splits and are returned unchanged, so no shuffle
-    is added at scale; a small table stored as one file is redistributed round-robin so
-    that parsing and validation use every core instead of one.
-    """
-    spark = df.sparkSession
-    try:
-        target = min_partitions or spark.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to partition counts (remote clients) leave it to AQE.
-        return df
-    return df if current >= target else df.repartition(target)

@@ -12,8 +12,6 @@ from ledgerline.operators.shaping import clamp_page_size, first_per_key, listing
 ITEM_RECORD = ("item_id", "inv_mast_uid", "item_desc", "delete_flag", "weight", "net_weight",
                "inactive", "default_sales_discount_group", "extended_desc", "keywords",
                "base_unit", "commodity_code", "length", "width", "height")
-# Longest item id a lookup key is cut to.
-ITEM_KEY_LENGTH = 50
 
 
 def _item_order(descending: bool) -> list[Column]:
@@ -55,11 +53,9 @@ def top_items(inv_mast: DataFrame, n: int = 100, descending: bool = False,
 def item_lookup(inv_mast: DataFrame, keys: DataFrame, per_key: int = 1) -> DataFrame:
     """Full item records for a table of item ids (column ``key``), ``per_key`` each.
 
-    Keys are trimmed and cut to 50 characters before matching; the first records by
-    item uid are returned.
+    Keys are trimmed before matching; the first records by item uid are returned.
     """
-    k = keys.select(F.col("key"),
-                    F.substring(F.trim(F.col("key")), 1, ITEM_KEY_LENGTH).alias("_item"))
+    k = keys.select("key", F.trim("key").alias("_item"))
     matched = k.join(inv_mast.select(*ITEM_RECORD),
                      F.col("_item") == F.col("item_id"), "inner").drop("_item")
     return first_per_key(matched, ["key"], [F.col("inv_mast_uid")], per_key)

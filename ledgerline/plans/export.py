@@ -25,7 +25,7 @@ from ledgerline.functions.export_format import (
     one_line,
     pad_set_number,
 )
-from ledgerline.operators.shaping import number_rows, spread
+from ledgerline.operators.shaping import number_rows
 from ledgerline.schemas import schema_of
 from ledgerline.session import checkpoint_dir
 from ledgerline.sources.files import write_text_files
@@ -85,12 +85,12 @@ def line_record() -> F.Column:
 
 def render_header_records(staged_header: DataFrame) -> DataFrame:
     """Every staged header row as one 50-field tab-delimited record."""
-    return spread(staged_header).select("import_set_no", header_record().alias("record"))
+    return staged_header.select("import_set_no", header_record().alias("record"))
 
 
 def render_line_records(staged_line: DataFrame) -> DataFrame:
     """Every staged line row as one 32-field tab-delimited record."""
-    return spread(staged_line).select("import_set_number", "line_no",
+    return staged_line.select("import_set_number", "line_no",
                                       line_record().alias("record"))
 
 
@@ -105,9 +105,9 @@ def _date_rows(df: DataFrame, source: str, key: str, line_no, cols) -> DataFrame
 
 def normalise_export_dates(staged_header: DataFrame, staged_line: DataFrame) -> DataFrame:
     """One row per staged row and date column with the raw and the formatted text."""
-    return _date_rows(spread(staged_header), "header", "import_set_no", F.lit(None),
+    return _date_rows(staged_header, "header", "import_set_no", F.lit(None),
                       HEADER_DATES) \
-        .unionByName(_date_rows(spread(staged_line), "line", "import_set_number",
+        .unionByName(_date_rows(staged_line, "line", "import_set_number",
                                 F.col("line_no"), LINE_DATES))
 
 
@@ -124,9 +124,9 @@ def _number_rows(df: DataFrame, source: str, key: str, line_no, prices, numbers)
 
 def normalise_export_numbers(staged_header: DataFrame, staged_line: DataFrame) -> DataFrame:
     """One row per staged row and numeric column with the raw and the formatted text."""
-    return _number_rows(spread(staged_header), "header", "import_set_no", F.lit(None), (),
+    return _number_rows(staged_header, "header", "import_set_no", F.lit(None), (),
                         HEADER_NUMBERS) \
-        .unionByName(_number_rows(spread(staged_line), "line", "import_set_number",
+        .unionByName(_number_rows(staged_line, "line", "import_set_number",
                                   F.col("line_no"), LINE_PRICES, LINE_NUMBERS))
 
 
@@ -419,10 +419,12 @@ def _sql_date(col: str) -> str:
 
 def _sql_price(col: str) -> str:
     v = sql_trim(f"CAST({col} AS VARCHAR)")
+    # Half-up rounding to 4 places depends on no digit after the fifth.
+    five = rf"regexp_extract({v}, '^[^.]*(\.[0-9]{{0,5}})?')"
+    rounded = _sql_strip(f"CAST(round(CAST({five} AS DECIMAL(38,5)), 4) AS VARCHAR)")
     return (f"(CASE WHEN {v} IS NULL OR {v} = '' THEN '' "
             rf"WHEN regexp_matches({v}, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') "
-            f"THEN {_sql_strip(f'CAST(round(CAST({v} AS DECIMAL(38,10)), 4) AS VARCHAR)')} "
-            f"ELSE {v} END)")
+            f"THEN {rounded} ELSE {v} END)")
 
 
 def _sql_number(col: str) -> str:

@@ -32,7 +32,8 @@ def supplier_profiles(vendor: DataFrame, address: DataFrame, terms: DataFrame) -
 
 
 def suppliers(t: Tables, company=None, updated_since=None, sort: bool = True,
-              page_no: int | None = None, size: int | None = None) -> DataFrame:
+              page_no: int | None = None, size: int | None = None,
+              source_id: str | None = None) -> DataFrame:
     """One supplier record per vendor and terms tier, sorted by vendor id.
 
     ``updated_since`` keeps vendors changed or whose terms changed since then; address
@@ -53,6 +54,7 @@ def suppliers(t: Tables, company=None, updated_since=None, sort: bool = True,
                  F.col("default_purch_acct_no"))
     out = rows.select(
         F.col("vendor_id").cast("string").alias("external_id"),
+        F.lit(source_id).cast("string").alias("erp_source_id"),
         F.col("vendor_id").cast("string").alias("supplier_id"),
         active.alias("is_active"), active.alias("is_procurable"),
         company_col.alias("company_id"),
@@ -80,7 +82,9 @@ def suppliers(t: Tables, company=None, updated_since=None, sort: bool = True,
                  F.col("discount_days").alias("discount_days"),
                  F.col("net_days").alias("net_days")).alias("terms"),
         F.col("vendor_id"))
-    order = [F.col("vendor_id"), F.col("terms.discount_days"), F.col("terms.discount_percent")]
+    # Tiers can agree in days and discount; with the whole record no two rows tie but copies.
+    order = [F.col("vendor_id"), F.col("terms.discount_days"), F.col("terms.discount_percent"),
+             F.col("terms"), F.col("updated_at"), F.struct(*out.drop("terms").columns)]
     if page_no is not None:
         return page(out, order, page_no, clamp_page_size(size))
     return out.orderBy(*order) if sort else out

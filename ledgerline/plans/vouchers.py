@@ -74,7 +74,7 @@ def voucher_details(headers: DataFrame, apinv_line: DataFrame,
                      & (F.col("company_id") == chart["company_no"]), "left_semi")
                .select("voucher_no", "vendor_id", F.lit("CHARGE").alias("detail_type"),
                        F.col("purchase_desc").alias("item_id"),
-                       F.substring("invoice_no", 1, 30).alias("description"),
+                       F.col("invoice_no").alias("description"),
                        F.lit(1).cast(DETAIL_AMOUNT).alias("quantity"),
                        F.col("purchase_amt").cast(DETAIL_AMOUNT).alias("unit_price"),
                        F.col("purchase_amt").cast(DETAIL_AMOUNT).alias("purchase_amount"),

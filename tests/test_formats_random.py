@@ -87,3 +87,13 @@ def test_clean_text_matches_python(spark):
     for v, r in zip(values, got):
         want = None if v is None else (v.strip() or None)
         assert r.c == want, (v, r.c)
+
+
+def test_prices_of_any_length_are_rounded_once(spark):
+    nines = "9" * 50
+    want = {"1.00004999999": "1", "1.00005": "1.0001", "-0.99995": "-1", "-0.00001": "0",
+            f"{nines}.99995": "1" + "0" * 50, f"{nines}.12344": f"{nines}.1234", "+07.5": "7.5",
+            ".5": "0.5", "5.": "5", "1e3": "1e3", "099.99999": "100", "TBD": "TBD"}
+    df = spark.createDataFrame([(v,) for v in want], "v string")
+    got = {r[0]: r[1] for r in df.select("v", export_price("v")).collect()}
+    assert got == want

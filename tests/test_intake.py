@@ -178,3 +178,33 @@ def test_staged_orders_feed_the_export(spark, tmp_path):
                                   str(tmp_path / "ledger"), 1)
     got = {r.import_set_no: r.line_count for r in result.exported.collect()}
     assert got == {"42": 2, "43": 1, "44": 1}
+
+
+def test_payloads_are_read_strictly_and_kept_as_sent(spark):
+    order = json.dumps({"header": HEADER, "lines": [LINE]})
+    payloads = [
+        '{"orders": [ {"n": 1.50, "big": 12345678901234567890.123, "t": "123"}, null, "\\u00e9"]}',
+        '{"orders": [%s]}' % json.dumps(order),            # an order's JSON sent as text
+        order + " stray",
+        order.replace('"', "'"),
+        '{"header": {"a": 1}, "lines": "[x"}',
+        '{"orders": [%s]}' % order.replace('"5"', "5.00"),
+        '{"header": "x", "lines": [1, null]}',
+    ]
+    df = subs(spark, payloads)
+    rows = {(r.submission_id, r.position): r.order_json for r in I.read_submissions(df).collect()}
+    assert rows[(1, 1)] == '{"n":1.50,"big":12345678901234567890.123,"t":"123"}'
+    assert (rows[(1, 2)], rows[(1, 3)]) == ("null", '"é"')
+    assert rows[(3, 0)] is rows[(4, 0)] is rows[(5, 0)] is None
+    found = {r.submission_id: r.failed_rule for r in I.validate_orders(df).collect()}
+    assert found == {1: "header", 2: "object", 3: "no_orders", 4: "no_orders", 5: "no_orders",
+                     6: None, 7: "header"}
+
+
+def test_dates_may_be_sent_with_dashes(spark):
+    payloads = [{"header": dict(HEADER, orderDate=d), "lines": [dict(LINE, requiredDate=d)]}
+                for d in ("2024-01-31", "20240131", "31 January")] + [
+        {"header": dict(HEADER, promiseDate="2024-01-31T00"), "lines": [LINE]}]
+    got = [r.valid for r in I.validate_orders(subs(spark, payloads)).orderBy("submission_id")
+           .collect()]
+    assert got == [True, True, True, False]

@@ -66,14 +66,11 @@ def test_purchase_order_lookup(spark, root):
     assert sorted(r.po_no for r in got) == sorted(r.po_no for r in docs.collect())
 
 
-def test_deep_page_path_and_empty_input(spark, monkeypatch):
-    from ledgerline.operators import shaping
+def test_deep_pages_and_empty_input(spark):
     df = spark.range(0, 1000).select((F.col("id") * 37 % 1000).alias("k"))
     order = [F.col("k").asc()]
-    near = [(r.pos, r.k) for r in page(df, order, 3, 100, position="pos").collect()]
-    monkeypatch.setattr(shaping, "TOP_K_PAGE_LIMIT", 50)
-    deep = sorted((r.pos, r.k) for r in shaping.page(df, order, 3, 100, position="pos")
-                  .collect())
-    assert near == deep == [(p, p - 1) for p in range(201, 301)]
+    for n in (1, 3, 10):
+        got = [(r.pos, r.k) for r in page(df, order, n, 100, position="pos").collect()]
+        assert got == [(p, p - 1) for p in range(100 * n - 99, 100 * n + 1)]
     empty = spark.range(0).select(F.col("id").alias("k"))
     assert number_rows(empty, order).count() == 0
