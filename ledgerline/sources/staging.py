@@ -1,124 +1,142 @@
 """An append-only staging store for accepted orders, committed a batch at a time.
 
-Plain Parquet has no multi-table transaction, so a batch is stored as one nested row per
-order (the header columns plus its ``lines`` array) together with the batch's
-submission outcomes, all under one attempt folder. The batch becomes visible only when
-a small commit marker naming that attempt is published; readers see committed attempts
-only, so an interrupted batch leaves nothing visible. Writing the same batch id again
-publishes a marker with a higher sequence number, which replaces the earlier attempt
-without duplicating it. One writer at a time is enforced with an exclusive lock file.
-
-Paths are local or on a shared file system mounted at the same place on every node.
+Orders are Parquet folders; a log says which of them count. A log entry is a small file
+whose number follows the last one, and each number can be created only once, so writers
+never need a lock: whoever is late reads the log again and takes the next number. A killed
+writer leaves at most an unused folder.
+
+A batch is stored in two entries. The first reserves its set numbers, the second names the
+folder that holds the orders numbered with them. A batch that runs again, after a crash or
+on purpose, finds its reservation by writer and batch id, so its orders get the same numbers
+and replace those of the first run.
+
+Every entry repeats the log's state: the folders that count, the highest number, and the
+reservations of each writer's latest batches. Reading the store thus takes one small file.
+``compact`` merges the folders.
 """
 
 from __future__ import annotations
 
 import json
-import os
-import re
 import uuid
-from contextlib import contextmanager
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.sources.paths import local_path
+from ledgerline.sources.paths import create_once, list_names, read_text
 
-_MARKER = re.compile(r"^batch-(\d+)\.(\d+)\.json$")
+#: Batches of one writer that can still be replayed with their numbers.
+REMEMBERED = 100
+#: What is stored of each batch.
+PARTS = ("orders", "outcomes", "rejects")
 
 
-class WriterBusy(RuntimeError):
-    """Another writer holds the staging store."""
+@dataclass
+class State:
+    """What the log says after an entry."""
+
+    last_set_no: int = 0
+    #: (writer, batch id, folder) of all stored batches; merged ones have batch id -1.
+    batches: list[list] = field(default_factory=list)
+    #: (writer, batch id, first number, number of orders) of batches that began.
+    reserved: list[list] = field(default_factory=list)
 
 
 class StagingStore:
-    """Committed batches of staged orders under ``path``."""
+    """Committed batches of staged orders under ``path``, a folder or file-system URI."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = local_path(path).rstrip("/")
-        self.commits = f"{self.path}/_commits"
+        self.path = path.rstrip("/")
+        self.log = f"{self.path}/_log"
+
+    # ------------------------------------------------------------------ the log
+    def state(self) -> tuple[int, State]:
+        """The number of the last log entry and the state after it."""
+        names = [n for n in list_names(self.spark, self.log) if n.endswith(".json")]
+        if not names:
+            return 0, State()
+        name = max(names)
+        return int(name.split(".")[0]), State(**json.loads(read_text(self.spark,
+                                                                     f"{self.log}/{name}")))
+
+    def _change(self, change: Callable[[State], object]) -> object:
+        """Apply ``change`` to the latest state and store the result as the next entry."""
+        while True:
+            number, state = self.state()
+            result = change(state)
+            entry = f"{self.log}/{number + 1:020d}.json"
+            if create_once(self.spark, entry, json.dumps(asdict(state))):
+                return result
 
     # ------------------------------------------------------------------ writing
-    @contextmanager
-    def writer(self):
-        """Hold the single-writer lock for the duration of a block."""
-        os.makedirs(self.path, exist_ok=True)
-        lock = f"{self.path}/_writer.lock"
-        try:
-            fd = os.open(lock, os.O_CREAT | os.O_EXCL | os.O_WRONLY)
-        except FileExistsError as exc:
-            raise WriterBusy(f"staging store {self.path} already has a writer") from exc
-        try:
-            os.write(fd, str(os.getpid()).encode())
-            os.close(fd)
-            yield self
-        finally:
-            os.remove(lock)
-
-    def _marker_docs(self) -> dict[int, tuple[int, dict]]:
-        """Latest marker per batch id: batch -> (sequence, marker contents)."""
-        latest: dict[int, tuple[int, dict]] = {}
-        if not os.path.isdir(self.commits):
-            return latest
-        for name in os.listdir(self.commits):
-            m = _MARKER.match(name)
-            if not m:
-                continue
-            batch, seq = int(m.group(1)), int(m.group(2))
-            if batch not in latest or seq > latest[batch][0]:
-                with open(f"{self.commits}/{name}", encoding="utf-8") as fh:
-                    latest[batch] = (seq, json.load(fh))
-        return latest
-
-    def _markers(self) -> dict[int, tuple[int, str]]:
-        """Latest marker per batch id: batch -> (sequence, attempt folder)."""
-        return {b: (seq, doc["attempt"]) for b, (seq, doc) in self._marker_docs().items()}
-
-    def commit(self, orders: DataFrame, outcomes: DataFrame | None, batch_id: int) -> None:
-        """Write one batch and publish it in a single step (all or nothing)."""
-        with self.writer():
-            attempt = f"{self.path}/batches/batch={batch_id}/attempt={uuid.uuid4().hex}"
-            orders.withColumn("batch_id", F.lit(int(batch_id)).cast("long")) \
-                .write.mode("errorifexists").parquet(f"{attempt}/orders")
-            # The batch's highest set number goes into its marker, so later batches find
-            # the last number from the markers without scanning staged orders.
-            top = self.spark.read.parquet(f"{attempt}/orders").agg(F.max("set_no")).first()[0]
-            if outcomes is not None:
-                outcomes.withColumn("batch_id", F.lit(int(batch_id)).cast("long")) \
-                    .write.mode("errorifexists").parquet(f"{attempt}/outcomes")
-            os.makedirs(self.commits, exist_ok=True)
-            seq = self._markers().get(batch_id, (0, ""))[0] + 1
-            tmp = f"{self.commits}/.tmp-{uuid.uuid4().hex}"
-            with open(tmp, "w", encoding="utf-8") as fh:
-                json.dump({"batch_id": batch_id, "attempt": attempt,
-                           "last_set_no": int(top or 0)}, fh)
-                fh.flush()
-                os.fsync(fh.fileno())
-            os.replace(tmp, f"{self.commits}/batch-{batch_id}.{seq}.json")
+    def reserve(self, writer: str, batch_id: int, orders: int, after: int = 0) -> int:
+        """The first set number of a batch of ``orders`` orders.
 
-    # ------------------------------------------------------------------ reading
-    def batch_ids(self) -> list[int]:
-        return sorted(self._markers())
+        Numbers follow all reserved ones and ``after``. A batch that was reserved before
+        keeps its first number unless it has grown.
+        """
+        def change(state: State) -> int:
+            for name, batch, first, count in state.reserved:
+                if (name, batch) == (writer, batch_id) and orders <= count:
+                    return first
+            first = max(state.last_set_no, after) + 1
+            own = [r for r in state.reserved if r[0] == writer and r[1] != batch_id]
+            state.reserved = [r for r in state.reserved if r[0] != writer]
+            state.reserved += [*own[-REMEMBERED + 1:], [writer, batch_id, first, orders]]
+            state.last_set_no = first + orders - 1
+            return first
+        return self._change(change)
+
+    def commit(self, parts: dict[str, DataFrame], batch_id: int, writer: str = "batch") -> None:
+        """Store a batch's ``orders``, ``outcomes`` and ``rejects``, all or nothing.
+
+        The batch replaces an earlier one with the same writer and id.
+        """
+        folder = f"{self.path}/batches/{uuid.uuid4().hex}"
+        for part in PARTS:
+            parts[part].withColumn("batch_id", F.lit(int(batch_id)).cast("long")) \
+                .write.parquet(f"{folder}/{part}")
 
-    def _read(self, part: str, before: int | None = None) -> DataFrame | None:
-        paths = [f"{attempt}/{part}" for b, (_, attempt) in sorted(self._markers().items())
-                 if (before is None or b < before) and os.path.isdir(f"{attempt}/{part}")]
-        if not paths:
-            return None
-        return self.spark.read.parquet(*paths)
+        def change(state: State) -> None:
+            state.batches = [b for b in state.batches if b[:2] != [writer, batch_id]]
+            state.batches.append([writer, batch_id, folder])
+        self._change(change)
+
+    def compact(self) -> None:
+        """Merge the stored batches into one folder.
 
-    def orders(self, before: int | None = None) -> DataFrame | None:
-        """Committed orders (nested), optionally only of batches before ``before``."""
-        return self._read("orders", before)
+        Merged batches can no longer be replaced, so compact only what will not be replayed.
+        The folders merged stay on disk for readers that still use them.
+        """
+        merged = self.state()[1].batches
+        if len(merged) < 2:
+            return
+        folder = f"{self.path}/batches/{uuid.uuid4().hex}"
+        for part in PARTS:
+            self._read(part, merged).write.parquet(f"{folder}/{part}")
+
+        def change(state: State) -> None:
+            if all(b in state.batches for b in merged):  # else one was replaced meanwhile
+                state.batches = [["", -1, folder], *[b for b in state.batches if b not in merged]]
+        self._change(change)
+
+    # ------------------------------------------------------------------ reading
+    def _read(self, part: str, batches: list[list] | None = None) -> DataFrame | None:
+        batches = self.state()[1].batches if batches is None else batches
+        return self.spark.read.parquet(*[f"{b[2]}/{part}" for b in batches]) if batches else None
+
+    def orders(self) -> DataFrame | None:
+        """Committed orders, each with its lines nested; None in an empty store."""
+        return self._read("orders")
 
     def headers(self) -> DataFrame | None:
         """Committed orders as flat staging header rows (the export's header input)."""
         orders = self.orders()
-        if orders is None:
-            return None
-        drop = {"lines", "submission_id", "position", "set_no", "batch_id"}
-        return orders.select(*[c for c in orders.columns if c not in drop])
+        return None if orders is None else orders.drop(
+            "lines", "submission_id", "position", "set_no", "batch_id")
 
     def lines(self) -> DataFrame | None:
         """Committed order lines as flat staging line rows (the export's line input)."""
@@ -131,19 +149,10 @@ class StagingStore:
         """Committed submission outcomes of every batch."""
         return self._read("outcomes")
 
-    def last_set_no(self, before: int | None = None) -> int:
-        """Highest set number committed by batches before ``before`` (0 if none).
-
-        Read from the commit markers: one small file per batch, no data scan.
-        """
-        return max([doc.get("last_set_no", 0)
-                    for b, (_, doc) in self._marker_docs().items()
-                    if before is None or b < before], default=0)
-
+    def rejects(self) -> DataFrame | None:
+        """Rejected submissions of every batch with their reasons."""
+        return self._read("rejects")
 
-def append_staging(store: StagingStore, staged: DataFrame, outcomes: DataFrame | None,
-                   batch_id: int) -> DataFrame:
-    """Commit one batch of numbered orders; return the store's orders afterwards."""
-    store.commit(staged, outcomes, batch_id)
-    return store.orders().select("import_set_no",
-                                 F.size("lines").cast("int").alias("line_count"), "batch_id")
+    def last_set_no(self) -> int:
+        """The highest set number reserved so far (0 if none)."""
+        return self.state()[1].last_set_no

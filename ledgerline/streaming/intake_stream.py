@@ -1,10 +1,8 @@
 """Continuous order intake over submissions as they arrive.
 
-Each micro-batch runs the batch intake job on its own submissions. Numbering continues
-from the highest set number staged before that micro-batch: the base staging table plus
-every batch committed with a lower batch id. A replayed micro-batch (after a restart
-from the checkpoint) therefore gets exactly the same numbers, and its commit replaces
-the earlier attempt instead of adding to it.
+Each micro-batch is staged like a batch of its own, under the stream's name as writer. The
+staging store reserves its set numbers, so other writers can use the store at the same time,
+and a micro-batch replayed after a restart gets its numbers again and replaces its orders.
 """
 
 from __future__ import annotations
@@ -12,36 +10,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.plans.intake import ingest_orders, last_set_number
+from ledgerline.plans.intake import last_set_number, stage_orders
 from ledgerline.schemas import schema_of
 from ledgerline.sources.staging import StagingStore
 
 
-def intake_batch(store: StagingStore, base_last: int):
-    """The foreachBatch function: ingest one micro-batch and commit it."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        last = max(base_last, store.last_set_no(before=batch_id))
-        result = ingest_orders(batch, last)
-        store.commit(result.staged, result.outcomes, batch_id)
-    return run
-
-
 def start_intake_stream(spark: SparkSession, submissions_path: str, store_path: str,
                         checkpoint: str, staged_header: DataFrame | None = None,
                         available_now: bool = False, interval: str = "10 seconds",
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start intake over the Parquet submissions arriving under ``submissions_path``."""
+                        max_files_per_trigger: int | None = None,
+                        writer: str = "intake-stream") -> StreamingQuery:
+    """Start intake over the Parquet submissions arriving under ``submissions_path``.
+
+    Two streams into one store need different ``writer`` names.
+    """
     reader = spark.readStream.schema(schema_of("submissions"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(submissions_path)
-    base_last = last_set_number(staged_header) if staged_header is not None else 0
-    writer = (stream.writeStream.foreachBatch(intake_batch(StagingStore(spark, store_path),
-                                                            base_last))
+    store = StagingStore(spark, store_path)
+
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        after = last_set_number(staged_header) if staged_header is not None else 0
+        stage_orders(batch, store, batch_id, after, writer)
+
+    stream = (reader.parquet(submissions_path).writeStream.foreachBatch(stage)
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now \
-        else writer.trigger(processingTime=interval)
-    return writer.start()
+    stream = stream.trigger(availableNow=True) if available_now \
+        else stream.trigger(processingTime=interval)
+    return stream.start()
 
 
 def intake_outcomes(spark: SparkSession, store_path: str) -> DataFrame:

@@ -8,13 +8,12 @@ from __future__ import annotations
 import json
 import os
 import tempfile
-
-import pytest
+from concurrent.futures import ThreadPoolExecutor
 
 from ledgerline.plans import intake as I
 from ledgerline.plans.export import last_import_set
 from ledgerline.schemas import schema_of
-from ledgerline.sources.staging import StagingStore, WriterBusy, append_staging
+from ledgerline.sources.staging import StagingStore
 from ledgerline.streaming.intake_stream import intake_outcomes, start_intake_stream
 
 HEADER = {"customerId": 100, "companyId": "10", "salesLocationId": "5", "shipToId": 7,
@@ -115,19 +114,42 @@ def test_line_and_width_rules(spark):
     assert line.unit_quantity is None and line.contract_bin_id is None and line.line_no == 1
 
 
-def test_staging_commit_is_atomic_and_replaceable(spark):
-    store = StagingStore(spark, tempfile.mkdtemp(prefix="staging-test-"))
-    df = subs(spark, [{"header": HEADER, "lines": [LINE, LINE]}])
-    run = I.ingest_orders(df, 0)
-    got = append_staging(store, run.staged, run.outcomes, 1).collect()
-    assert [(r.import_set_no, r.line_count, r.batch_id) for r in got] == [("1", 2, 1)]
-    again = append_staging(store, run.staged, run.outcomes, 1).collect()
-    assert len(again) == 1
-    assert store.last_set_no() == 1 and store.last_set_no(before=1) == 0
-    with store.writer():
-        with pytest.raises(WriterBusy):
-            store.commit(run.staged, None, 2)
-    assert store.batch_ids() == [1]
+def numbers(store) -> dict:
+    return {(r.submission_id, r.position): r.set_no for r in store.orders().collect()}
+
+
+def test_replayed_batches_keep_their_numbers(spark, tmp_path):
+    store = StagingStore(spark, f"file:{tmp_path}/store")
+    assert store.orders() is None and store.last_set_no() == 0
+    one, two = {"header": HEADER, "lines": [LINE, LINE]}, {"orders": [{"header": HEADER, "lines": [LINE]}] * 2}
+    I.stage_orders(subs(spark, [one, two]), store, 7, after=41)
+    first = numbers(store)
+    assert first == {(1, 1): 42, (2, 1): 43, (2, 2): 44}
+    # A stream shares the store and reaches the same batch id.
+    I.stage_orders(subs(spark, [one]), store, 7, after=41, writer="stream")
+    assert sorted(r.set_no for r in store.orders().collect()) == [42, 43, 44, 45]
+    # The replay keeps its numbers, although the staging table has grown meanwhile.
+    I.stage_orders(subs(spark, [one, two]), store, 7, after=90)
+    assert sorted(r.set_no for r in store.orders().collect()) == [42, 43, 44, 45]
+    store.compact()
+    assert store.orders().count() == 4 and len(store.state()[1].batches) == 1
+    I.stage_orders(subs(spark, [one, "{not json"]), store, 8)
+    assert store.last_set_no() == 46 and store.rejects().first().failed_rule == "no_orders"
+
+
+def test_writers_at_the_same_time_never_share_a_number(spark, tmp_path):
+    stores = [StagingStore(spark, str(tmp_path)) for _ in range(8)]
+    with ThreadPoolExecutor(8) as pool:
+        firsts = list(pool.map(lambda i: stores[i].reserve(f"w{i}", 1, 5), range(8)))
+    assert sorted(firsts) == list(range(1, 41, 5))
+
+
+def test_a_writer_that_died_blocks_nobody(spark, tmp_path):
+    store = StagingStore(spark, str(tmp_path))
+    assert store.reserve("dead", 1, 3) == 1  # and never commits
+    I.stage_orders(subs(spark, [{"header": HEADER, "lines": [LINE]}]), store, 1)
+    assert numbers(store) == {(1, 1): 4}
+    assert store.reserve("dead", 1, 3) == 1
 
 
 def test_intake_stream_numbers_across_batches_and_restarts(spark):
@@ -155,14 +177,14 @@ def test_intake_stream_numbers_across_batches_and_restarts(spark):
 
 def test_rejects_are_quarantined_with_reasons(spark, tmp_path):
     bad = {k: v for k, v in HEADER.items() if k != "companyId"}
-    df = subs(spark, [{"header": bad, "lines": [LINE]}, {"header": HEADER, "lines": [LINE]},
-                      "{not json"])
-    run = I.ingest_orders(df, 0)
-    I.write_rejects(run.rejects, str(tmp_path / "rejects"), 3)
-    got = {r.submission_id: r for r in spark.read.parquet(str(tmp_path / "rejects")).collect()}
-    assert set(got) == {1, 3}
+    store = StagingStore(spark, str(tmp_path))
+    for _ in range(2):  # a replay adds nothing
+        I.stage_orders(subs(spark, [{"header": bad, "lines": [LINE]}, "{not json",
+                                    {"header": HEADER, "lines": [LINE]}]), store, 3)
+    got = {r.submission_id: r for r in store.rejects().collect()}
+    assert len(got) == store.rejects().count() == 2
     assert got[1].failed_rule == "header_field" and "companyId" in got[1].reason
-    assert got[3].failed_rule == "no_orders" and got[3].batch_id == 3
+    assert got[2].failed_rule == "no_orders" and got[2].batch_id == 3
 
 
 def test_staged_orders_feed_the_export(spark, tmp_path):
@@ -170,8 +192,7 @@ def test_staged_orders_feed_the_export(spark, tmp_path):
     store = StagingStore(spark, str(tmp_path / "staging"))
     df = subs(spark, [{"header": HEADER, "lines": [LINE, LINE]},
                       {"orders": [{"header": HEADER, "lines": [LINE]}] * 2}])
-    run = I.ingest_orders(df, 41)
-    store.commit(run.staged, run.outcomes, 1)
+    I.stage_orders(df, store, 1, after=41)
     assert store.headers().columns == [c for c, *_ in I.HEADER_FIELDS] + ["exported"]
     assert store.lines().columns == [c for c, *_ in I.LINE_FIELDS]
     result = export.export_orders(store.headers(), store.lines(), str(tmp_path / "files"),
