@@ -21,6 +21,7 @@ from ledgerline.functions.columns import (
     ts_literal,
 )
 from ledgerline.plans.purchasing import HISTORY_FLOOR, PO_TOTALS_SQL, po_totals
+from ledgerline.session import scratch_folder
 from ledgerline.sources.tables import Tables
 
 # Rank accuracy of the quantile sketch: errors stay within 1 / QUANTILE_ACCURACY of the
@@ -190,8 +191,8 @@ def quarantine_orphans(t: Tables) -> DataFrame:
 
 
 def write_quarantine(orphans: DataFrame, path: str) -> None:
-    """Write quarantined rows to a side table partitioned by rule."""
-    orphans.write.mode("overwrite").partitionBy("rule").parquet(path)
+    """Write quarantined rows to a new side table partitioned by rule."""
+    orphans.write.partitionBy("rule").parquet(path)
 
 
 def run_vendor_po_spend(spark: SparkSession, root: str) -> DataFrame:
@@ -235,7 +236,11 @@ def run_open_po_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_quarantine_orphans(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine_orphans(Tables(spark, root))
+    """Write all orphans to a side table and return what it holds."""
+    folder = scratch_folder(spark, "orphans")
+    write_quarantine(quarantine_orphans(Tables(spark, root)), folder)
+    return spark.read.schema("parent_key string, rule string").parquet(folder).select(
+        "rule", "parent_key")
 
 
 # Reference SQL (DuckDB) for the reporting jobs, used to check them.

@@ -1,24 +1,26 @@
 """Document extracts written as JSON lines, published together or not at all.
 
-``extract_documents`` runs the purchase-order, payment and payment-terms extracts over
-the given tables and writes each to its own folder under one run folder. Only after
-every dataset is written does a single pointer file name the run as the latest one, so
-a failed run leaves the previous output as it was and readers never see half a run.
+``extract_documents`` runs the purchase-order, payment and payment-terms extracts over the
+given tables and writes each to its own folder under one run folder. Only after every dataset
+is written does a new entry in the folder's list of runs name it, so a failed run leaves the
+previous output as it was and readers never see half a run. Earlier runs stay on disk for
+readers that still use them; a retention job of the storage can drop what is not listed last.
 """
 
 from __future__ import annotations
 
 import json
-import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.plans.payables import payment_details
 from ledgerline.plans.purchasing import purchase_orders, write_documents
 from ledgerline.plans.terms import payment_terms
-from ledgerline.sources.paths import local_path
+from ledgerline.session import scratch_folder
+from ledgerline.sources.paths import create_once, list_names, read_text
 from ledgerline.sources.tables import Tables
 
 DATASETS = ("purchase_orders", "payment_details", "payment_terms")
@@ -32,13 +34,14 @@ def _documents(t: Tables, name: str, updated_since) -> DataFrame:
     return payment_terms(t.terms, updated_since=updated_since, sort=False)
 
 
-def latest_run(out_root: str) -> str | None:
+def _published(spark: SparkSession, out_root: str) -> list[str]:
+    return sorted(n for n in list_names(spark, f"{out_root}/_runs") if n.endswith(".json"))
+
+
+def latest_run(spark: SparkSession, out_root: str) -> str | None:
     """Folder of the latest published run under ``out_root``, if any."""
-    pointer = os.path.join(local_path(out_root), "_LATEST.json")
-    if not os.path.exists(pointer):
-        return None
-    with open(pointer, encoding="utf-8") as fh:
-        return json.load(fh)["run"]
+    names = _published(spark, out_root)
+    return json.loads(read_text(spark, f"{out_root}/_runs/{names[-1]}"))["run"] if names else None
 
 
 def extract_documents(t: Tables, out_root: str, updated_since=None) -> DataFrame:
@@ -46,27 +49,26 @@ def extract_documents(t: Tables, out_root: str, updated_since=None) -> DataFrame
 
     Returns one row per dataset with the number of documents written and its folder.
     """
-    spark = t.spark
-    out_root = local_path(out_root)
-    os.makedirs(out_root, exist_ok=True)
-    run = os.path.join(out_root, "runs", uuid.uuid4().hex)
+    spark, out_root = t.spark, out_root.rstrip("/")
+    run = f"{out_root}/runs/{uuid.uuid4().hex}"
 
     def extract(name: str) -> tuple[str, int, str]:
-        path = os.path.join(run, name)
-        write_documents(_documents(t, name, updated_since), path, mode="errorifexists")
-        return name, spark.read.text(path).count(), path
+        counted = Observation()
+        docs = _documents(t, name, updated_since).observe(counted,
+                                                          F.count(F.lit(1)).alias("rows"))
+        write_documents(docs, f"{run}/{name}")
+        return name, counted.get["rows"], f"{run}/{name}"
 
     # The datasets are independent jobs; submitting them together lets the scheduler
     # overlap them. Any failure propagates before the run is published.
     with ThreadPoolExecutor(max_workers=len(DATASETS)) as pool:
         report = list(pool.map(extract, DATASETS))
-    pointer = os.path.join(out_root, f".latest-{uuid.uuid4().hex}.tmp")
-    with open(pointer, "w", encoding="utf-8") as fh:
-        json.dump({"run": run}, fh)
-    os.replace(pointer, os.path.join(out_root, "_LATEST.json"))
+    names = _published(spark, out_root)
+    number = int(names[-1].split(".")[0]) + 1 if names else 1
+    while not create_once(spark, f"{out_root}/_runs/{number:010d}.json", json.dumps({"run": run})):
+        number += 1
     return spark.createDataFrame(report, "dataset string, rows bigint, path string")
 
 
 def run_extract_documents(spark: SparkSession, root: str) -> DataFrame:
-    from ledgerline.plans.export import scratch_folder
     return extract_documents(Tables(spark, root), scratch_folder(spark, "documents"))

@@ -11,7 +11,6 @@ so a failed set stays pending and a rerun rewrites identical bytes.
 from __future__ import annotations
 
 import re
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,7 @@ from ledgerline.functions.export_format import (
 )
 from ledgerline.operators.shaping import number_rows
 from ledgerline.schemas import schema_of
-from ledgerline.session import checkpoint_dir
+from ledgerline.session import scratch_folder
 from ledgerline.sources.files import write_text_files
 from ledgerline.sources.paths import filesystem_for
 from ledgerline.sources.tables import Tables
@@ -336,11 +335,6 @@ def read_import_files(spark: SparkSession, out_dir: str) -> DataFrame:
                         F.decode("content", "UTF-8").alias("content"))
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new folder under the shared checkpoint folder for a run's outputs."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
 def run_pending_sets(spark: SparkSession, root: str) -> DataFrame:
     return pending_sets(Tables(spark, root).staged_header)
 

@@ -36,6 +36,7 @@ from ledgerline.operators.shaping import (
     page,
     page_footer,
 )
+from ledgerline.session import scratch_folder
 from ledgerline.sources.tables import Tables
 
 # Documents before this order date are outside the extract's history.
@@ -331,15 +332,15 @@ def documents_as_json(docs: DataFrame, key: str) -> DataFrame:
     return docs.select(key, F.to_json(F.struct(*docs.columns), JSON_OPTIONS).alias("json"))
 
 
-def write_documents(docs: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write documents as JSON lines with explicit nulls."""
-    (docs.write.mode(mode).option("ignoreNullFields", "false")
+def write_documents(docs: DataFrame, path: str) -> None:
+    """Write documents as JSON lines with explicit nulls to a new folder."""
+    (docs.write.option("ignoreNullFields", "false")
      .option("timestampNTZFormat", JSON_OPTIONS["timestampNTZFormat"]).json(path))
 
 
-def write_json_lines(json_docs: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write an already-serialised ``json`` column, one document per line."""
-    json_docs.select("json").write.mode(mode).text(path)
+def write_json_lines(json_docs: DataFrame, path: str) -> None:
+    """Write an already-serialised ``json`` column to a new folder, one document per line."""
+    json_docs.select("json").write.text(path)
 
 
 # Entry points taking (spark, root): each reads the tables it needs under ``root``.
@@ -401,7 +402,13 @@ def run_page_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_po_document_json(spark: SparkSession, root: str) -> DataFrame:
-    return documents_as_json(purchase_orders(Tables(spark, root), sort=False), "po_no")
+    """Write every purchase order as a line of JSON and return what the folder holds."""
+    docs = documents_as_json(purchase_orders(Tables(spark, root), sort=False), "po_no")
+    folder = scratch_folder(spark, "purchase-orders")
+    write_json_lines(docs, folder)
+    lines = spark.read.text(folder)
+    return lines.select(F.get_json_object("value", "$.po_no").cast("long").alias("po_no"),
+                        F.col("value").alias("json"))
 
 
 # Reference SQL (DuckDB) for the flat purchase-order jobs, used to check them.

@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import clean_text, decode_currency, ts_literal
-from ledgerline.operators.shaping import clamp_page_size, nest_children, page
+from ledgerline.operators.shaping import (
+    clamp_page_size,
+    listing_summary,
+    nest_children,
+    number_rows,
+    page,
+)
 from ledgerline.sources.tables import Tables
 
 # Receipts created before this day are outside the extract's history.
@@ -103,6 +109,25 @@ def receipts(t: Tables, receipt_no=None, po_no=None, updated_since=None,
     return docs.orderBy("receipt_number") if sort else docs
 
 
+def page_receipt_lines(t: Tables, size: int | None = None, **filters) -> DataFrame:
+    """Every line that ``receipts`` keeps with its position and page in receipt order."""
+    lines = receipt_lines(select_receipts(t.inventory_receipts_hdr, **filters),
+                          t.inventory_receipts_line, t.inv_mast, t.po_hdr)
+    numbered = number_rows(lines.select("receipt_number", "po_line_number", "item_id",
+                                        "qty_received"),
+                           [F.col("receipt_number"), F.col("po_line_number")])
+    return numbered.select(
+        "position", F.ceil(F.col("position") / clamp_page_size(size)).cast("long").alias("page"),
+        "receipt_number", "po_line_number", "item_id", "qty_received")
+
+
+def receipts_summary(t: Tables, page_no: int = 1, size: int | None = None, **filters) -> DataFrame:
+    """Paging footer of the receipt listing, which counts receipt lines."""
+    lines = receipt_lines(select_receipts(t.inventory_receipts_hdr, **filters),
+                          t.inventory_receipts_line, t.inv_mast, t.po_hdr)
+    return listing_summary(lines, page_no, size)
+
+
 def receipt_line_status(t: Tables) -> DataFrame:
     """Flat receipt lines with matched invoice totals and the derived vouched flag."""
     hdr = select_receipts(t.inventory_receipts_hdr)

@@ -18,7 +18,7 @@ from ledgerline.functions.columns import (
     join_nonblank,
     ts_literal,
 )
-from ledgerline.operators.shaping import clamp_page_size, page
+from ledgerline.operators.shaping import clamp_page_size, listing_summary, page
 from ledgerline.sources.tables import Tables
 
 
@@ -88,3 +88,8 @@ def suppliers(t: Tables, company=None, updated_since=None, sort: bool = True,
     if page_no is not None:
         return page(out, order, page_no, clamp_page_size(size))
     return out.orderBy(*order) if sort else out
+
+
+def suppliers_summary(t: Tables, page_no: int = 1, size: int | None = None, **filters) -> DataFrame:
+    """Paging footer of the supplier listing, which counts a vendor once per terms tier."""
+    return listing_summary(suppliers(t, sort=False, **filters), page_no, size)

@@ -9,31 +9,19 @@ keeps triggers coming during quiet periods so failed sets are still retried.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.plans.export import export_orders
+from ledgerline.plans.export import export_orders, read_import_files, read_ledger
 from ledgerline.schemas import schema_of
+from ledgerline.session import scratch_folder
 
 DEFAULT_INTERVAL_MINUTES = 30
 
 
-def export_batch(staging: Callable[[], tuple[DataFrame, DataFrame]], out_dir: str,
-                 ledger_path: str, exports_path: str):
-    """The foreachBatch function: export everything pending, record what was written."""
-    def run(_tick: DataFrame, batch_id: int) -> None:
-        header, line = staging()
-        result = export_orders(header, line, out_dir, ledger_path, batch_id)
-        (result.exported.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-         .write.mode("append").parquet(exports_path))
-    return run
-
-
 def start_export_stream(spark: SparkSession, staged_header_path: str, staged_line_path: str,
-                        out_dir: str, ledger_path: str, exports_path: str, checkpoint: str,
+                        out_dir: str, ledger_path: str, checkpoint: str,
                         interval_minutes: int = DEFAULT_INTERVAL_MINUTES,
                         available_now: bool = False, retry_when_quiet: bool = True
                         ) -> StreamingQuery:
@@ -45,6 +33,9 @@ def start_export_stream(spark: SparkSession, staged_header_path: str, staged_lin
         return (spark.read.schema(schema_of("staged_header")).parquet(staged_header_path),
                 spark.read.schema(schema_of("staged_line")).parquet(staged_line_path))
 
+    def export(_tick: DataFrame, batch_id: int) -> None:
+        export_orders(*staging(), out_dir, ledger_path, batch_id)
+
     ticks = spark.readStream.schema(schema_of("staged_header")).parquet(staged_header_path) \
         .select(F.lit(1).alias("tick"))
     if retry_when_quiet and not available_now:
@@ -52,40 +43,39 @@ def start_export_stream(spark: SparkSession, staged_header_path: str, staged_lin
             .select(F.lit(1).alias("tick"))
         ticks = ticks.unionByName(rate)
     writer = (ticks.writeStream
-              .foreachBatch(export_batch(staging, out_dir, ledger_path, exports_path))
+              .foreachBatch(export)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now \
         else writer.trigger(processingTime=f"{int(interval_minutes)} minutes")
     return writer.start()
 
 
-EXPORTED_SCHEMA = ("import_set_no string, header_file string, lines_file string, "
-                   "header_text string, lines_text string, line_count int, batch_id bigint")
-
-
-def exported_sets(spark: SparkSession, exports_path: str) -> DataFrame:
-    """Every set the stream exported, with its files and texts."""
-    import os
+def exported_sets(spark: SparkSession, ledger_path: str, out_dir: str) -> DataFrame:
+    """Every exported set with its two files and their texts.
 
-    from ledgerline.sources.paths import local_path
-    cols = ["import_set_no", "header_file", "lines_file", "header_text", "lines_text"]
-    if not os.path.isdir(local_path(exports_path)):
-        return spark.createDataFrame([], EXPORTED_SCHEMA).select(*cols)
-    # A trigger replayed after a stop may record a set again; its first record counts.
-    rows = spark.read.schema(EXPORTED_SCHEMA).parquet(exports_path)
-    first = rows.groupBy("import_set_no").agg(F.min("batch_id").alias("batch_id"))
-    return rows.join(first, ["import_set_no", "batch_id"]).dropDuplicates(
-        ["import_set_no"]).select(*cols)
+    The ledger says which sets were exported and the files say what was written, so a stop
+    at any point of a trigger loses no set here.
+    """
+    ledger = read_ledger(spark, ledger_path)
+    named = ledger.select("import_set_no", *[
+        F.concat(F.lit(start), F.col("import_set_no"), F.lit(".txt")).alias(name)
+        for start, name in (("SOH", "header_file"), ("SOL", "lines_file"))])
+    if ledger.isEmpty():
+        return named.withColumns({"header_text": F.lit(""), "lines_text": F.lit("")})
+    files = read_import_files(spark, out_dir)
+    for kind in ("header", "lines"):
+        named = named.join(files.select(F.col("file_name").alias(f"{kind}_file"),
+                                        F.col("content").alias(f"{kind}_text")), f"{kind}_file")
+    return named.select("import_set_no", "header_file", "lines_file", "header_text", "lines_text")
 
 
 def run_export_stream(spark: SparkSession, root: str) -> DataFrame:
     """Export over the staging tables read as a stream, until they are drained."""
-    from ledgerline.plans.export import scratch_folder
     from ledgerline.sources.tables import table_path
     base = scratch_folder(spark, "export-stream")
     query = start_export_stream(spark, f"{table_path(root, 'staged_header')}*",
                                 table_path(root, "staged_line"), f"{base}/files",
-                                f"{base}/ledger", f"{base}/exports", f"{base}/checkpoint",
+                                f"{base}/ledger", f"{base}/checkpoint",
                                 available_now=True)
     query.awaitTermination()
-    return exported_sets(spark, f"{base}/exports")
+    return exported_sets(spark, f"{base}/ledger", f"{base}/files")

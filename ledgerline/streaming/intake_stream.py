@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.plans.intake import last_set_number, stage_orders
 from ledgerline.schemas import schema_of
+from ledgerline.session import scratch_folder
 from ledgerline.sources.staging import StagingStore
 
 
@@ -53,7 +54,6 @@ def intake_outcomes(spark: SparkSession, store_path: str) -> DataFrame:
 
 def run_intake_stream(spark: SparkSession, root: str) -> DataFrame:
     """Intake over the submissions table read as a stream, until it is drained."""
-    from ledgerline.plans.export import scratch_folder
     from ledgerline.sources.tables import Tables, table_path
     base = scratch_folder(spark, "intake-stream")
     query = start_intake_stream(spark, f"{table_path(root, 'submissions')}*", f"{base}/store",

@@ -11,7 +11,8 @@ import duckdb
 from pyspark.sql import Row
 
 TABLES = ("contacts", "inv_loc", "terms", "po_hdr", "po_line", "po_hdr_notepad", "apinv_hdr",
-          "payments", "payment_detail", "submissions", "staged_header", "staged_line")
+          "payments", "payment_detail", "submissions", "staged_header", "staged_line",
+          "vendor", "inventory_receipts_hdr", "apinv_details", "oe_hdr")
 
 
 def data_root(sf: str) -> str:

@@ -193,7 +193,7 @@ def test_voucher_locations_and_details(spark):
     kinds = sorted((r.detail_type, r.item_id) for r in d)
     assert kinds == [("CHARGE", "FREIGHT"), ("LINE", "IT"), ("VAT", "V1")]
     charge = [r for r in d if r.detail_type == "CHARGE"][0]
-    assert len(charge.description) == 30 and charge.disputed_amount == D(9)
+    assert len(charge.description) == 44 and charge.disputed_amount == D(9)
     vat_row = [r for r in d if r.detail_type == "VAT"][0]
     assert vat_row.disputed_flag == "N" and vat_row.disputed_amount == D(0)
 
@@ -246,7 +246,7 @@ def test_extract_documents_publishes_all_or_nothing(spark, root, tmp_path):
     t = Tables(spark, root)
     out = str(tmp_path / "docs")
     report = {r.dataset: r for r in documents.extract_documents(t, out).collect()}
-    first = documents.latest_run(out)
+    first = documents.latest_run(spark, out)
     assert set(report) == set(documents.DATASETS)
     for name, r in report.items():
         assert r.path.startswith(first) and spark.read.text(r.path).count() == r.rows
@@ -255,4 +255,4 @@ def test_extract_documents_publishes_all_or_nothing(spark, root, tmp_path):
     broken = t.terms.withColumn("terms_id", F.concat(F.col("terms_id"), failure))
     with pytest.raises(Exception):
         documents.extract_documents(t.with_frames(terms=broken), out)
-    assert documents.latest_run(out) == first
+    assert documents.latest_run(spark, out) == first

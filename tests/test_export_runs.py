@@ -57,15 +57,14 @@ def test_export_stream_restarts_without_reexporting(spark):
     paths = dict(staged_header_path=os.path.join(base, "staged_header", "*"),
                  staged_line_path=os.path.join(base, "staged_line"),
                  out_dir=os.path.join(base, "files"), ledger_path=os.path.join(base, "ledger"),
-                 exports_path=os.path.join(base, "exports"),
                  checkpoint=os.path.join(base, "ck"))
     start_export_stream(spark, available_now=True, **paths).awaitTermination()
-    assert sorted(r.import_set_no for r in exported_sets(spark, paths["exports_path"])
+    assert sorted(r.import_set_no for r in exported_sets(spark, paths["ledger_path"], paths["out_dir"])
                   .collect()) == ["7", "8"]
     more, more_lines = _staging(spark, ["9"])
     more.coalesce(1).write.parquet(os.path.join(base, "staged_header", "batch=2"))
     more_lines.coalesce(1).write.mode("append").parquet(os.path.join(base, "staged_line"))
     start_export_stream(spark, available_now=True, **paths).awaitTermination()
-    got = sorted(r.import_set_no for r in exported_sets(spark, paths["exports_path"]).collect())
+    got = sorted(r.import_set_no for r in exported_sets(spark, paths["ledger_path"], paths["out_dir"]).collect())
     assert got == ["7", "8", "9"]
     assert X.read_ledger(spark, paths["ledger_path"]).count() == 3
