@@ -21,11 +21,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import read, staged
+from ledgerline.llm.tables import read
 from ledgerline.llm.tokens import encoder, tokenizer_file
+from ledgerline.operators.components import staged
 
 SEQUENCE = 1024
-STEPS = 4_000
+STEPS = 2_000
 #: Fillings looked at around one piece, and pieces tried at each place in them.
 FILLINGS, TRIES = 40, 6
 
@@ -142,8 +143,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, size: int =
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, encode = np.zeros(size + 1, np.int64), encoder(tokenizer, end_id, "<u4").encode
         for batch in batches:
-            for a in range(0, len(batch), 500):
-                part, rows = batch.iloc[a:a + 500], []
+            for a in range(0, len(batch), 2000):
+                part, rows = batch.iloc[a:a + 2000], []
                 for key, task, ids in zip(part["id"], part["task"],
                                           encode(part["text"].tolist())):
                     n, start = len(ids) // 4, 0
