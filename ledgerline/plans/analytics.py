@@ -61,9 +61,8 @@ def po_invoice_variance(po_hdr: DataFrame, po_line: DataFrame,
                 .agg(F.count_if(live).alias("voucher_count"),
                      F.coalesce(F.sum(F.when(live, F.col("invoice_amount").cast("double"))),
                                 F.lit(0.0)).alias("invoiced")))
-    hdr = po_hdr.join(invoiced.select("po_no"), "po_no", "left_semi")
-    totals = po_totals(hdr, po_line)
-    return (totals.join(invoiced, "po_no")
+    totals = po_totals(po_hdr.join(invoiced, "po_no"), po_line, keep=("voucher_count", "invoiced"))
+    return (totals
             .select("po_no", F.col("amount").alias("po_amount"), "voucher_count", "invoiced",
                     (F.col("invoiced") - F.col("amount")).alias("variance")))
 
@@ -127,10 +126,8 @@ def vendor_days_to_pay(apinv_hdr: DataFrame, payment_detail: DataFrame,
     same rank accuracy as the PO quantiles. All four aggregate partially per task.
     """
     from ledgerline.plans.payables import applied_payments
-    apps = applied_payments(apinv_hdr, payment_detail, payments).where(
-        F.col("check_date").isNotNull() & ~F.col("is_void"))
-    dated = apps.join(apinv_hdr.select("voucher_no", "invoice_date")
-                      .where(F.col("invoice_date").isNotNull()), "voucher_no")
+    dated = applied_payments(apinv_hdr.where("invoice_date IS NOT NULL"), payment_detail, payments,
+                             keep=("invoice_date",)).where("check_date IS NOT NULL AND NOT is_void")
     days = F.datediff(F.to_date("check_date"), F.to_date("invoice_date"))
     return (dated.select("vendor_id", "company_no", days.alias("days"))
             .groupBy("vendor_id", "company_no")
@@ -145,14 +142,16 @@ def open_po_lines(po_hdr: DataFrame, po_line: DataFrame) -> DataFrame:
     A PO is live when neither deleted nor closed; a line is open when it is not deleted,
     cancelled or complete and less has been received than ordered (missing quantities
     count as 0). The open amount prices the open quantity with the line's own rule and
-    rounds it to cents. Lines join their header on (po_no, company_no).
+    rounds it to cents. Lines join their header on (po_no, company_no). Repeated line rows
+    are copies and count once.
     """
     hdr = po_hdr.where(~is_yes("delete_flag") & ~is_yes("closed_flag")).select(
         "po_no", "company_no", "vendor_id")
     ordered = F.coalesce(F.col("qty_ordered"), F.lit(0))
     received = F.coalesce(F.col("qty_received"), F.lit(0))
-    lines = po_line.where(~is_yes("delete_flag") & ~is_yes("cancel_flag") & ~is_yes("complete")
-                          & (ordered > received))
+    lines = (po_line.where(~is_yes("delete_flag") & ~is_yes("cancel_flag") & ~is_yes("complete")
+                           & (ordered > received))
+             .dropDuplicates(["po_no", "company_no", "line_no"]))
     open_qty = (ordered - received).cast("double")
     raw = line_raw_amount(open_qty, "unit_size", "unit_quantity", "pricing_unit_size",
                           "unit_price")
@@ -340,7 +339,8 @@ _OPEN_RAW = (f"(CASE WHEN {_OPEN} = 0 OR l.unit_price IS NULL OR l.unit_price =
 OPEN_PO_LINES_SQL = f"""
 SELECT l.po_no, l.company_no, l.line_no, h.vendor_id, l.item_id, {_OPEN} AS open_qty,
        floor({_OPEN_RAW} * 100.0 + 0.5) / 100.0 AS open_amount
-FROM po_line l JOIN po_hdr h ON h.po_no = l.po_no AND h.company_no = l.company_no
+FROM (SELECT DISTINCT * FROM po_line) l
+JOIN po_hdr h ON h.po_no = l.po_no AND h.company_no = l.company_no
 WHERE NOT {sql_is_yes('h.delete_flag')} AND NOT {sql_is_yes('h.closed_flag')}
   AND NOT {sql_is_yes('l.delete_flag')} AND NOT {sql_is_yes('l.cancel_flag')}
   AND NOT {sql_is_yes('l.complete')}

@@ -67,7 +67,7 @@ def received_not_invoiced(receipts: DataFrame, po_hdr: DataFrame, inv_loc: DataF
     """
     line = F.col("line")
     live = F.filter(F.coalesce(line["invoices"], F.array()),
-                    lambda i: F.coalesce(i["row_status_flag"] != CANCELLED_INVOICE_LINE, F.lit(False)))
+                    lambda i: i["row_status_flag"] != CANCELLED_INVOICE_LINE)
     invoiced = F.aggregate(live, F.lit(0).cast("decimal(38,4)"), lambda total, i: (
         total + F.coalesce(i["quantity_invoiced"], F.lit(0))).cast("decimal(38,4)"))
     lines = (receipts.where("delete_flag = 'N'")
@@ -77,9 +77,10 @@ def received_not_invoiced(receipts: DataFrame, po_hdr: DataFrame, inv_loc: DataF
                      line["extended_cost"].cast("double").alias("cost"))
              .where("received > 0 AND received > invoiced"))
     orders = po_hdr.select(F.col("po_no").alias("po_number"), "company_no", "location_id")
-    accounts = inv_loc.select("inv_mast_uid", "location_id",
-                              F.nullif(trim_ws(F.col("gl_account_no")), F.lit("")).alias("gl_account"))
-    open_share = (F.col("received") - F.col("invoiced")).cast("double") / F.col("received").cast("double")
+    account = F.nullif(trim_ws(F.col("gl_account_no")), F.lit(""))
+    accounts = inv_loc.select("inv_mast_uid", "location_id", account.alias("gl_account"))
+    received = F.col("received").cast("double")
+    open_share = (F.col("received") - F.col("invoiced")).cast("double") / received
     return (lines.join(orders, "po_number", "left")
             .join(accounts, ["inv_mast_uid", "location_id"], "left")
             .groupBy("company_no", "currency_id", "gl_account").agg(

@@ -201,7 +201,7 @@ def po_order() -> tuple[F.Column, F.Column]:
 def purchase_orders(t: Tables, po_no=None, company=None, vendor=None, updated_since=None,
                     date_from=None, date_to=None, page_no: int | None = None,
                     size: int | None = None, source_id: str | None = None,
-                    sort: bool = True, keys: DataFrame | None = None) -> DataFrame:
+                    sort: bool = True) -> DataFrame:
     """One document per purchase order with requester, priced lines, total and comments.
 
     Headers are filtered (and paged, when a page is asked for) before any child is
@@ -211,8 +211,6 @@ def purchase_orders(t: Tables, po_no=None, company=None, vendor=None, updated_si
     """
     hdr = select_po_headers(t.po_hdr, po_no, company, vendor, updated_since, date_from,
                             date_to)
-    if keys is not None:
-        hdr = hdr.join(keys.select("po_no"), "po_no", "left_semi")
     if page_no is not None:
         hdr = page(hdr, po_order(), page_no, clamp_page_size(size))
     contacts = t.contacts.select(F.col("id").alias("_cid"),
@@ -308,9 +306,10 @@ def purchase_order_lookup(t: Tables, keys: DataFrame, company=None, updated_sinc
     The history floor and the optional filters still apply; keys without a document
     are absent from the result.
     """
-    docs = purchase_orders(t, company=company, updated_since=updated_since, sort=False,
-                           keys=keys)
-    return first_per_key(docs, ["po_no"], [F.col("company_no")]).orderBy("po_no")
+    hdr = select_po_headers(t.po_hdr, company=company, updated_since=updated_since)
+    found = first_per_key(hdr.join(keys.select("po_no"), "po_no", "left_semi"), ["po_no"],
+                          [F.col("company_no")])
+    return purchase_orders(t.with_frames(po_hdr=found), sort=False).orderBy("po_no")
 
 
 def po_page_summary(t: Tables, page_no: int = 1, size: int | None = None, **filters
