@@ -26,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import read, staged
+from ledgerline.llm.tables import read
 from ledgerline.llm.tokens import encoder, tokenizer_file
+from ledgerline.operators.components import staged
 from ledgerline.session import checkpoint_dir
 from ledgerline.sources.paths import filesystem_for
 
@@ -52,7 +53,8 @@ class _SequenceWriter:
         self.tokens = 0
 
     def add(self, keys: list, ids: list[np.ndarray]) -> None:
-        self.ends = np.concatenate((self.ends, len(self.ids) + np.cumsum([len(x) for x in ids]) - 1))
+        last = len(self.ids) + np.cumsum([len(x) for x in ids]) - 1
+        self.ends = np.concatenate((self.ends, last))
         self.ids = np.concatenate((self.ids, *ids))
         self.keys += keys
         full = self.length * ROWS
@@ -99,8 +101,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, out_dir: str, end_id: int
         tokens, writer, path, part = encoder(tokenizer, end_id), None, "", 0
         filesystem, base = filesystem_for(out_dir)
         for batch in batches:
-            for a in range(0, len(batch), 500):
-                rows = batch.iloc[a:a + 500]
+            for a in range(0, len(batch), 2000):
+                rows = batch.iloc[a:a + 2000]
                 if writer is None:
                     part, name = int(rows["part"].iloc[0]), uuid.uuid4().hex
                     path = f"part-{part:06d}-{name}.arrow"
