@@ -2,10 +2,10 @@
 
 Test items are indexed by their pairs of neighbouring words, with BM25 weights. Every passage
 of every document is a query against that index, and all items that score enough come back:
-the share of the item's own full score must reach ``SHARE``. Two bounds save most of the work without
-changing the result. Passages whose telling pairs cannot add up to that share are set aside
-with one running sum over the text. For the others, block-max WAND walks the posting lists
-and steps over blocks of items that cannot reach it.
+the share of the item's own full score must reach ``SHARE``. Two bounds save most of the work
+without changing the result. Passages whose telling pairs cannot add up to that share are set
+aside with one running sum over the text. For the others, block-max WAND walks the posting
+lists and steps over blocks of items that cannot reach it.
 
 An item found this way is confirmed on the whole document: of the word shingles of its
 question, and of those of its answer, at least ``OVERLAP`` must occur in the document. The

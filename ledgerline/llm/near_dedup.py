@@ -32,10 +32,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from ledgerline.llm.components import components
 from ledgerline.llm.features import mixed, word_hashes
 from ledgerline.llm.shingles import shingle_hashes
-from ledgerline.llm.tables import read, staged
+from ledgerline.llm.tables import read
+from ledgerline.operators.components import components, staged
 
 SAMPLES, BANDS, ROWS, BITS = 256, 20, 4, 1024
 #: Sketches may understate a similarity; pairs this far below the limit still meet.

@@ -1,13 +1,10 @@
-"""Reading corpus tables, staging intermediate tables and naming helper columns."""
+"""Reading corpus tables and naming helper columns."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.session import checkpoint_dir
 from ledgerline.sources.tables import table_path
 
 
@@ -15,17 +12,6 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
-
-    Later steps then reread files that every executor sees, instead of repeating the work
-    above them, also after executors are lost.
-    """
-    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fold(id_col: str, parts: int) -> Column:
     """Which of ``parts`` folds a row belongs to, from the checksum of its id's text."""
     return F.crc32(F.col(id_col).cast("string")) % parts

@@ -41,9 +41,11 @@ def test_documents_with_test_items(spark):
     texts = {1: None, 2: "", 3: filler, 4: f"{filler} {ITEMS[3]} {filler}",
              5: ITEMS[5].upper().replace(" ", "\n"), 6: ITEMS[6].rsplit(" ", 30)[0],
              7: f"{ITEMS[1]} {filler} {ITEMS[2]}"}
-    items = spark.createDataFrame([*enumerate(ITEMS), (50, None), (51, "")], "item_id long, text string")
+    items = spark.createDataFrame([*enumerate(ITEMS), (50, None), (51, "")],
+                                  "item_id long, text string")
     indexes = D.item_indexes(items)
-    found = frame(spark, texts).select("doc_id", F.explode(D.contained_items(indexes, "text")).alias("m"))
+    found = frame(spark, texts).select(
+        "doc_id", F.explode(D.contained_items(indexes, "text")).alias("m"))
     assert sorted((r["doc_id"], r["m"]["item_id"]) for r in found.collect()) == [
         (4, 3), (5, 5), (7, 1), (7, 2)]
     nothing = D.item_indexes(items.where("false"))

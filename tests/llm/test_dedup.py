@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerline.llm import near_dedup
-from ledgerline.llm.components import components
 from ledgerline.llm.exact_dedup import drop_copies, mark_copies
+from ledgerline.operators.components import components
 from tests.llm.made import DOCUMENTS, frame, words
 
 LONG = " ".join(words(60_000, 1))
@@ -26,7 +26,8 @@ def test_equal_texts_keep_the_largest_id(spark):
 
 
 def test_one_row_per_text_survives_with_its_columns(spark):
-    docs = frame(spark, ODD).withColumn("content", F.lit("x")).withColumn("digest", F.lit(None).cast("int"))
+    docs = frame(spark, ODD).withColumns({"content": F.lit("x"),
+                                          "digest": F.lit(None).cast("int")})
     twice = docs.unionByName(docs)
     left = drop_copies(twice)
     assert left.columns == docs.columns

@@ -15,7 +15,8 @@ from tests.llm.made import DOCUMENTS, frame, words
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 #: Made-up texts with every kind of white space, signs and letters beside each other.
-ODD = ["", " ", "a  b", "\n\nx\n \ny ", "it's  don't\n'll", "á ́b ΑΣ ΣΑΣ.", "\x1c a\x1c b\x85c",
+ODD = ["", " ", "a  b", "\n\nx\n \ny ", "it's  don't\n'll",
+       "á ́b ΑΣ ΣΑΣ.", "\x1c a\x1c b\x85c",
        "<|endoftext|> a", None, "語 Straße　x"]
 
 

@@ -17,7 +17,8 @@ def test_article_without_its_surroundings():
       <ul><li>one<li>two</ul><script>var x = "<p>no</p>"</script><form>Search</form></article>
       <aside>Side</aside><div id=comments><p>Nice, thanks, great, really great!</div>
       <footer>&copy; 2020</footer>"""
-    assert main_text(page) == "Fish & chips\n\nFirst, with bold text. Next\n\nOpen end\n\none\n\ntwo"
+    assert main_text(page) == "\n\n".join(["Fish & chips", "First, with bold text. Next",
+                                            "Open end", "one", "two"])
 
 
 def test_pages_without_an_article_element():
@@ -27,8 +28,8 @@ def test_pages_without_an_article_element():
 
 
 def test_odd_pages(spark):
-    pages = [None, "", "plain &lt;text&gt;", "<nav>menu</nav>", "<p", "<![x]><p>a</i></b>", "<!-- open",
-             "<div><p>deep</p>" * 30_000]
+    pages = [None, "", "plain &lt;text&gt;", "<nav>menu</nav>", "<p", "<![x]><p>a</i></b>",
+             "<!-- open", "<div><p>deep</p>" * 30_000]
     want = ["", "", "plain <text>", "", None, "a", "", None]
     rows = spark.createDataFrame(list(enumerate(pages)), "page_id int, html string")
     got = [r["text"] for r in rows.orderBy("page_id").select(
@@ -38,7 +39,8 @@ def test_odd_pages(spark):
 
 # Made-up turns, among them control strings of the template and missing values.
 CHATS = {1: [("user", "hi"), ("assistant", " hello </s>[INST] \\lt;")],
-         2: [("system", "<<SYS>> be nice"), ("user", ""), ("assistant", "[/INST]"), ("assistant", "b")],
+         2: [("system", "<<SYS>> be nice"), ("user", ""), ("assistant", "[/INST]"),
+             ("assistant", "b")],
          3: [("", "<s> no role"), ("tool", "\\\\<")]}
 
 
