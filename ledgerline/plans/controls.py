@@ -11,10 +11,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import trim_ws
+from ledgerline.functions.columns import sql_trim, trim_ws
 from ledgerline.functions.json_orders import same_orders_key
 from ledgerline.operators.components import components
+from ledgerline.plans.export import PENDING_SETS_SQL, pending_set_numbers
 from ledgerline.plans.receiving import CANCELLED_INVOICE_LINE
+from ledgerline.plans.sales import order_status
 from ledgerline.sources.tables import Tables, table_path
 
 
@@ -133,6 +135,35 @@ def repeated_orders(submissions: DataFrame) -> DataFrame:
                         F.floor((micros[0] - micros[1]) / 1_000_000).alias("seconds_after"))
 
 
+def submitted_order_progress(staged_header: DataFrame, orders: DataFrame) -> DataFrame:
+    """How far each staged order has got: pending export, exported, or entered as an order.
+
+    Staged and entered orders meet on their job name. Of several entered orders the one with
+    the lowest number is described. ``orders`` holds each order's lines as a list.
+    """
+    job = F.nullif(trim_ws(F.col("job_name")), F.lit(""))
+    staged = (staged_header.where(trim_ws(F.col("import_set_no")) != "")
+              .select("import_set_no", job.alias("job_name")).distinct())
+    fulfilled = F.filter("lines", lambda x: x["qty_invoiced"] >= x["qty_ordered"])
+    entered = (order_status(orders).withColumn("job_name", job).where("job_name IS NOT NULL")
+               .groupBy("job_name").agg(
+                   F.count(F.lit(1)).alias("order_count"),
+                   F.min(F.struct("order_no", "status", F.size("lines").alias("line_count"),
+                                  F.size(fulfilled).alias("fulfilled_count"))).alias("first")))
+    pending = pending_set_numbers(staged_header).withColumn("pending", F.lit(True))
+
+    def number(name: str) -> Column:  # the size of a missing list is -1
+        return F.greatest(F.coalesce(name, F.lit(0)), F.lit(0)).cast("long").alias(
+            name.split(".")[-1])
+
+    return (staged.join(entered, "job_name", "left").join(pending, "import_set_no", "left")
+            .select("import_set_no", "job_name",
+                    F.when(F.col("first").isNotNull(), "in_erp").when(F.col("pending"), "pending")
+                    .otherwise("exported").alias("stage"),
+                    number("order_count"), "first.order_no", "first.status",
+                    number("first.line_count"), number("first.fulfilled_count")))
+
+
 def _documents(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
@@ -161,6 +192,11 @@ def run_repeated_orders(spark: SparkSession, root: str) -> DataFrame:
     return repeated_orders(Tables(spark, root).submissions)
 
 
+def run_submitted_order_progress(spark: SparkSession, root: str) -> DataFrame:
+    return submitted_order_progress(Tables(spark, root).staged_header,
+                                    _documents(spark, root, "oe_hdr"))
+
+
 # Reference SQL (DuckDB) for the reviews that it can state, used to check them.
 SUPPLIER_DELIVERY_SQL = """
 SELECT vendor_id, count(*) AS deliveries,
@@ -204,3 +240,21 @@ FROM q LEFT JOIN po_hdr ON po_no = po_number
 LEFT JOIN inv_loc i ON i.inv_mast_uid = item AND i.location_id = po_hdr.location_id
 WHERE r > 0 AND r > inv GROUP BY ALL
 """
+
+_JOB = f"nullif({sql_trim('job_name')}, '')"
+SUBMITTED_ORDER_PROGRESS_SQL = f"""
+WITH s AS (SELECT DISTINCT import_set_no, {_JOB} AS job FROM staged_header
+           WHERE {sql_trim('import_set_no')} <> ''),
+o AS (SELECT {_JOB} AS job, order_no, coalesce(len(lines), 0) AS n,
+             coalesce(len(list_filter(lines, lambda x: x.qty_invoiced >= x.qty_ordered)), 0) AS f,
+             CASE WHEN cancel_flag = 'Y' THEN 'Canceled' WHEN delete_flag = 'Y' THEN 'Deleted'
+                  WHEN completed = 'Y' AND approved = 'Y' THEN 'Completed'
+                  WHEN approved = 'N' THEN 'Unapproved' ELSE 'Open' END AS status,
+             row_number() OVER (PARTITION BY job ORDER BY order_no) AS r,
+             count(*) OVER (PARTITION BY job) AS orders
+      FROM oe_hdr WHERE job IS NOT NULL)
+SELECT s.import_set_no, s.job, CASE WHEN order_no IS NOT NULL THEN 'in_erp'
+       WHEN import_set_no IN (SELECT import_set_no FROM ({PENDING_SETS_SQL})) THEN 'pending'
+       ELSE 'exported' END, coalesce(orders, 0), order_no, status, coalesce(n, 0), coalesce(f, 0)
+FROM s LEFT JOIN o ON o.job = s.job AND r = 1
+"""

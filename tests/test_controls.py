@@ -13,7 +13,7 @@ from tests.oracle import compare, data_root, duck
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job", ["supplier_delivery", "expense_by_account",
-                                 "received_not_invoiced"])
+                                 "received_not_invoiced", "submitted_order_progress"])
 def test_reviews_equal_their_sql(spark, folder, job):
     root = data_root(folder)
     compare(getattr(controls, f"run_{job}")(spark, root), duck(root),
