@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from functools import cache
 
 import numpy as np
 import pytest
@@ -20,9 +21,13 @@ ODD = ["", " ", "a  b", "\n\nx\n \ny ", "it's  don't\n'll",
        "<|endoftext|> a", None, "語 Straße　x"]
 
 
+@cache
+def tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file(name))
+
+
 def ids_of(name: str, text: str | None) -> list[int]:
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+    return [*tokenizer(name).encode(text or "", add_special_tokens=False).ids, 2]
 
 
 @pytest.mark.parametrize("name", FILES)
