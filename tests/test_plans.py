@@ -41,13 +41,18 @@ def test_no_python_in_hot_paths(spark, root):
             analytics.vendor_po_spend(t.po_hdr, t.po_line),
             payables.unpaid_vouchers(t.apinv_hdr, t.payment_detail, t.payments),
             export.render_header_records(t.staged_header),
-            export.render_line_records(t.staged_line),
-            intake.validate_orders(t.submissions)]
+            export.render_line_records(t.staged_line)]
     for df in jobs:
         p = physical(df)
         assert "PythonUDF" not in p and "EvalPython" not in p and "MapInPandas" not in p
 
 
+def test_validation_parses_each_payload_once(spark, root):
+    """Only the strict parsing of payloads needs Python; every rule runs in the JVM."""
+    p = physical(intake.validate_orders(Tables(spark, root).submissions))
+    assert p.count("ArrowEvalPython [") == 1 and "Exchange" not in p
+
+
 def test_windows_are_partitioned(spark, root):
     """Every window over table rows is partitioned by a key; only the window over the
     per-partition row counts of global numbering (one row per partition) is not."""
