@@ -28,7 +28,7 @@ _CUT = re.compile(r"(?<=\S)(?=[ \t\n\v\f\r])")
 
 #: White space other than spaces and line feeds.
 _RARE_SPACE = re.compile(r"[^\S \n]")
-#: A word of letters, and the signs that follow it.
+#: A word, mostly of letters, and the signs that follow it.
 _WORD = re.compile(r"( ?[^\W\d_]+)([.,!?;:*#$%&]*)")
 _SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 #: Byte-level models spell each byte as a character: visible ones as themselves, the others
@@ -44,10 +44,20 @@ def _spaced(word: str) -> str:
     return word.encode("utf-8", "replace").decode("latin-1").translate(_SPELLING)
 
 
-def _lowered(word: str) -> str:
+def _folded(word: str) -> str:
     # One by one, since only a whole word's capital sigma depends on its place.
     plain = unicodedata.normalize("NFC", word.lstrip(" "))
-    return _spaced(plain.lower() if plain.isascii() else "".join(map(str.lower, plain)))
+    return plain.lower() if plain.isascii() else "".join(map(str.lower, plain))
+
+
+def _lowered(word: str) -> str:
+    return _spaced(_folded(word))
+
+
+def _one_word(word: str) -> bool:
+    """Whether tokenizers see letters only. They cut at number signs such as ² and ½, and at
+    the accents that some letters leave behind when they are lower-cased."""
+    return word.isascii() or _folded(word).isalpha()
 
 
 def tokenizer_file(name: str) -> str:
@@ -90,7 +100,7 @@ class Encoder:
         found, known, rest = {}, self.known, []
         for piece in new:
             word = self.spell and _WORD.fullmatch(piece)
-            if not word:
+            if not word or not _one_word(word[1]):
                 rest.append(piece)
                 continue
             plain, signs = word.groups()

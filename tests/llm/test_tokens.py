@@ -39,6 +39,13 @@ def test_word_by_word_encoding_equals_direct_encoding(name):
     assert [np.frombuffer(x, "<u4").tolist() for x in found] == [ids_of(name, t) for t in texts]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_words_with_number_signs_or_split_letters_equal_direct_encoding(name):
+    texts = ["5 km² of land", "CO₂", "x½", "İstanbul, İstanbul", "a① Ⅷ xⅧ.", "क़लम"]
+    found = encoder(tokenizer_file(name), 2, "<u4").encode(texts)
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [ids_of(name, t) for t in texts]
+
+
 def fewest_bins(items: list[int], size: int) -> int:
     best = len(items)
 
