@@ -3,8 +3,9 @@
 A page becomes a tree of block elements. Every paragraph earns points for its length and its
 commas, less the share of its text that stands in links, and passes them on to the elements
 around it, half as many with each step up. The element with most points holds the article.
-If it is only a part of an ``article`` or ``main`` element, that whole element is taken.
-Siblings with a good share of its points are kept, since some pages split an article.
+If it is only a part of an ``article`` or ``main`` element, that whole element is taken, and
+siblings with a good share of its points. Elsewhere everything beside it that reads as text is
+kept: what is long and has few links, and short parts, such as titles, before other kept ones.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
 comments neither earn points nor reach the result, wherever they stand. Nothing else inside
@@ -16,6 +17,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +40,8 @@ DROPPED_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcru
 ARTICLE = frozenset(["article", "main"])
 #: What a sibling needs of the best element's points, and at the least.
 SIBLING_SHARE, SIBLING_POINTS = 0.3, 8.0
+#: Outside articles, a sibling's characters that make it long, and its share of links at most.
+LONG, LINKED = 80, 0.4
 
 _NAMES = re.compile(r"[A-Za-z]+")
 #: Elements that end an open element of the same group.
@@ -62,6 +66,7 @@ class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [_Element("", None, False, 0)]
+        self.elements = self.open[:]
         self.names = Counter()
         self.blocks: list[tuple[_Element, str, float]] = []
         self.text: list[str] = []
@@ -110,6 +115,7 @@ class _Page(HTMLParser):
         dropped = (parent.dropped or tag in DROPPED or (tag == "header" and not parent.in_article)
                    or (tag not in ("html", "body") and self._marked(attrs)))
         self.open.append(_Element(tag, parent, dropped, len(self.blocks)))
+        self.elements.append(self.open[-1])
         self.names[tag] += 1
 
     @staticmethod
@@ -132,6 +138,28 @@ class _Page(HTMLParser):
             self.linked += len(data)
 
 
+def _with_siblings(page: _Page, best: _Element) -> list[tuple[int, int]]:
+    """The first and last block of ``best`` and of all that belongs to the same text."""
+    shown = [0, *accumulate(not element.dropped for element, _, _ in page.blocks)]
+    while best.parent and (shown[best.parent.last] - shown[best.parent.first]
+                           == shown[best.last] - shown[best.first]):
+        best = best.parent  # a mere wrapper has no siblings, but what it wraps may
+    beside = [(e.name, e.first, e.last) for e in page.elements
+              if e is not best and e.parent is best.parent]
+    beside += [("p", i, i + 1) for i, block in enumerate(page.blocks) if block[0] is best.parent]
+    found = []
+    for name, first, last in beside:
+        texts = [(text, linked) for element, text, linked in page.blocks[first:last]
+                 if not element.dropped]
+        length = sum(len(text) for text, _ in texts)
+        if length and sum(len(text) * linked for text, linked in texts) <= LINKED * length:
+            sentence = name == "p" and texts[-1][0].endswith((".", "!", "?", "…", "。"))
+            found.append((first, last, length >= LONG or sentence))
+    end = max([best.first, *[first for first, _, sure in found if sure]])
+    return [(best.first, best.last), *[(first, last) for first, last, sure in found
+                                       if sure or first < end]]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, separated by an empty line."""
     if not html:
@@ -161,10 +189,13 @@ def main_text(html: str | None) -> str:
         if around.name in ARTICLE:
             best = around
         around = around.parent
-    least = max(SIBLING_POINTS, SIBLING_SHARE * best.points)
-    kept = [best, *[e for e in scored if e.parent is best.parent and e is not best
-                    and best.parent is not None and e.points >= least]]
-    inside = {i for e in kept for i in range(e.first, e.last)}
+    if best.name in ARTICLE:
+        least = max(SIBLING_POINTS, SIBLING_SHARE * best.points)
+        kept = [(best.first, best.last), *[(e.first, e.last) for e in scored
+                                           if e.parent is best.parent and e.points >= least]]
+    else:
+        kept = _with_siblings(page, best)
+    inside = {i for first, last in kept for i in range(first, last)}
     return "\n\n".join(page.blocks[i][1] for i in sorted(inside) if not page.blocks[i][0].dropped)
 
 

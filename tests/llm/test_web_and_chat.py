@@ -27,6 +27,19 @@ def test_pages_without_an_article_element():
     assert main_text(page) == "\n\n".join([("Some words, and more words. " * 9).strip()] * 2)
 
 
+def test_text_beside_the_best_element_is_kept():
+    lead, part = "A long lead without any comma that goes on. " * 4, "Some words, and more. " * 9
+    short = "<div><h2>More</h2><p>A short section that still has a hundred characters " \
+            "or so of plain text in it.</p></div>"
+    page = f"""<div><a href=x>Home</a> <a href=y>News</a></div><div class=post><h1>Title</h1>
+      <p>{lead}</p><div class=body>{f"<p>{part}</p>" * 8}</div>{short}<p>The end.</p>
+      <ul><li><a href=z>Next page</a></ul></div>"""
+    assert main_text(page).split("\n\n") == [
+        "Title", lead.strip(), *[part.strip()] * 8, "More",
+        "A short section that still has a hundred characters or so of plain text in it.",
+        "The end."]
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain &lt;text&gt;", "<nav>menu</nav>", "<p", "<![x]><p>a</i></b>",
              "<!-- open", "<div><p>deep</p>" * 30_000]
