@@ -9,13 +9,15 @@ kept: what is long and has few links, and short parts, such as titles, before ot
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
 comments neither earn points nor reach the result, wherever they stand. Nothing else inside
-the kept elements is dropped. A page that is NULL, empty or without text gives ''.
+the kept elements is dropped. A form, a header or an element with such a name that holds most of
+the page's text is only a wrapper, and stays. A page that is NULL, empty or without text gives ''.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
 from itertools import accumulate
 
@@ -27,35 +29,56 @@ from ledgerline.llm.tables import read
 
 #: Elements that stand inside a line of text; all others begin a new block.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd
-    label mark q rb rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
+    label mark q rb rp rt ruby s samp small span strike strong sub sup time tt u var wbr
+    math annotation maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom
+    mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder
+    munderover semantics""".split())
 VOID = frozenset("""area base br col embed hr img input link meta param source track wbr""".split())
 #: Elements that never hold article text.
-DROPPED = frozenset("""aside audio button canvas datalist dialog footer form head iframe map math
-    menu nav noscript object script select style svg template textarea title video""".split())
-#: Words in an element's class, id or role that mark what is not the article.
-DROPPED_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies disqus footer login menu
-    modal nav navbar navigation newsletter notice notices pagination popup promo related replies
-    search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+DROPPED = frozenset("""aside audio button canvas datalist dialog footer head iframe map menu nav
+    noscript object script select style svg template textarea title video""".split())
+#: Names of reader comments, which can be longer than the article.
+READERS = frozenset("""comment comments disqus replies""".split())
+#: Names, in an element's class, id or role, that mark what is not the article.
+DROPPED_NAMES = READERS | frozenset("""ad ads advert advertisement adverts banner breadcrumb
+    breadcrumbs complementary consent contentinfo cookie cookies footer login menu modal nav navbar
+    navigation newsletter notice notices pagination popup promo related search share sharing sidebar
+    signup social sponsor sponsored subscribe toolbar widget""".split())
+#: Words that such a name can be joined with, as in site-footer. Others change its meaning, as in
+#: has-sidebar or related-work.
+JOINED = frozenset("""area article articles bar block bottom box button buttons container entry form
+    gdpr global group inner item items left link links list main outer page panel policy post posts
+    primary privacy right secondary section site slot stories thread top unit wrap wrapper""".split())
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 ARTICLE = frozenset(["article", "main"])
 #: What a sibling needs of the best element's points, and at the least.
 SIBLING_SHARE, SIBLING_POINTS = 0.3, 8.0
 #: Outside articles, a sibling's characters that make it long, and its share of links at most.
 LONG, LINKED = 80, 0.4
 
-_NAMES = re.compile(r"[A-Za-z]+")
+_WORDS = re.compile(r"[^\W\d_]+")
 #: Elements that end an open element of the same group.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
          "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
+@lru_cache(maxsize=10_000)
+def _marks(value: str) -> frozenset[str]:
+    """The dropped names in a class, id or role, alone or joined with words like ``site``."""
+    words = [frozenset(_WORDS.findall(name)) for name in value.lower().split()]
+    return frozenset().union(*[w & DROPPED_NAMES for w in words if w <= DROPPED_NAMES | JOINED])
+
+
 class _Element:
-    """An open or closed block element; blocks ``first`` to ``last`` stand inside it."""
+    """An open or closed block element; blocks ``first`` to ``last`` stand inside it.
+
+    ``around`` is true if it looks like a part of the article's surroundings.
+    """
 
-    __slots__ = ("name", "parent", "dropped", "in_article", "points", "first", "last")
+    __slots__ = ("name", "parent", "dropped", "around", "in_article", "points", "first", "last")
 
-    def __init__(self, name: str, parent: _Element | None, dropped: bool, first: int):
-        self.name, self.parent, self.dropped = name, parent, dropped
+    def __init__(self, name: str, parent: _Element | None, dropped: bool, around: bool, first: int):
+        self.name, self.parent, self.dropped, self.around = name, parent, dropped, around
         self.in_article = name in ARTICLE or (parent is not None and parent.in_article)
         self.points, self.first, self.last = 0.0, first, first
 
@@ -65,18 +88,19 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", None, False, 0)]
+        self.open = [_Element("", None, False, False, 0)]
         self.elements = self.open[:]
         self.names = Counter()
         self.blocks: list[tuple[_Element, str, float]] = []
         self.text: list[str] = []
         self.links = self.linked = 0
+        self.noted = False  # inside a formula's source code, which browsers do not show
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
             self.blocks.append((self.open[-1], text, min(1.0, self.linked / len(text))))
-        self.text, self.linked = [], 0
+        self.text, self.linked, self.noted = [], 0, False
 
     def close_from(self, i: int) -> None:
         self.end_block()
@@ -101,7 +125,8 @@ class _Page(HTMLParser):
             if tag == "br":
                 self.text.append(" ")
             self.links += tag == "a"
-            if not self._marked(attrs):
+            self.noted |= tag == "annotation"
+            if not self._marked(tag, attrs):
                 return
             if tag in VOID:
                 return
@@ -112,32 +137,59 @@ class _Page(HTMLParser):
         if tag in VOID:
             return
         parent = self.open[-1]
-        dropped = (parent.dropped or tag in DROPPED or (tag == "header" and not parent.in_article)
-                   or (tag not in ("html", "body") and self._marked(attrs)))
-        self.open.append(_Element(tag, parent, dropped, len(self.blocks)))
+        marks = frozenset() if tag in ("html", "body") else self._marked(tag, attrs)
+        dropped = parent.dropped or tag in DROPPED or not READERS.isdisjoint(marks)
+        around = bool(marks) or tag == "form" or (tag == "header" and not parent.in_article)
+        self.open.append(_Element(tag, parent, dropped, around, len(self.blocks)))
         self.elements.append(self.open[-1])
         self.names[tag] += 1
 
-    @staticmethod
-    def _marked(attrs: list) -> bool:
-        return any(key in ("class", "id", "role") and value
-                   and not DROPPED_NAMES.isdisjoint(_NAMES.findall(value.lower()))
-                   for key, value in attrs)
+    def _marked(self, tag: str, attrs: list) -> frozenset[str]:
+        """The dropped names of an element. Ids that come from headings' texts do not count."""
+        keys = {"class", "id", "role"}
+        if (tag in HEADINGS or self.open[-1].name in HEADINGS
+                or (tag == "section" and self.names["article"])):
+            keys.remove("id")
+        return frozenset().union(*[_marks(value) for key, value in attrs if key in keys and value])
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         self.links -= tag == "a" and self.links > 0
+        self.noted &= tag not in ("annotation", "math")
         if tag not in INLINE or self.open[-1].name == tag:
             self._close({tag})
 
     def handle_data(self, data: str) -> None:
+        if self.noted:
+            return
         self.text.append(data)
         if self.links:
             self.linked += len(data)
 
 
+def _points(text: str, linked: float) -> float:
+    return (1 + min(len(text) / 100, 10) + text.count(",")) * (1 - linked)
+
+
+def _drop_surroundings(page: _Page) -> None:
+    """Drop what looks like surroundings, except around most of the page's text.
+
+    Where there are articles, only what holds all of them can be such a wrapper.
+    """
+    points = [0.0, *accumulate(0.0 if element.dropped else _points(text, linked)
+                               for element, text, linked in page.blocks)]
+    articles = [e for e in page.elements
+                if e.name in ARTICLE and not e.dropped and points[e.last] > points[e.first]]
+    first = min((e.first for e in articles), default=len(page.blocks))
+    last = max((e.last for e in articles), default=0)
+    for e in page.elements[1:]:  # parents come before their children
+        wrapper = (points[e.last] - points[e.first] > points[-1] / 2
+                   and e.first <= first and e.last >= last)
+        e.dropped |= e.parent.dropped or (e.around and not wrapper)
+
+
 def _with_siblings(page: _Page, best: _Element) -> list[tuple[int, int]]:
     """The first and last block of ``best`` and of all that belongs to the same text."""
     shown = [0, *accumulate(not element.dropped for element, _, _ in page.blocks)]
@@ -171,11 +223,12 @@ def main_text(html: str | None) -> str:
     page.feed(html.replace("<![", "<!"))  # the parser stops at unknown marked sections
     page.close()
     page.close_from(0)
+    _drop_surroundings(page)
     scored: dict[_Element, None] = {}
     for element, text, linked in page.blocks:
         if element.dropped:
             continue
-        points = (1 + min(len(text) / 100, 10) + text.count(",")) * (1 - linked)
+        points = _points(text, linked)
         node = element.parent if element.name in ("p", "li") and element.parent else element
         while node is not None and points > 0.01:
             node.points += points

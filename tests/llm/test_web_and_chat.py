@@ -40,6 +40,17 @@ def test_text_beside_the_best_element_is_kept():
         "The end."]
 
 
+def test_names_only_drop_what_they_mark():
+    part = "Some words, and more. " * 9
+    page = f"""<form id=search><div class="content has-sidebar"><div class="site-footer">Us</div>
+      <article><h2 id="search">Search</h2><p>{part}</p><section id="related"><p>Where
+      <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x = 2</annotation></semantics>
+      </math> holds.</p></section><div class="ad">Buy</div></article>
+      <div class="cookie-notice">{part}</div><div id="comments">{part * 9}</div></div></form>"""
+    assert main_text(page).split("\n\n") == ["Search", part.strip(), "Where x=2 holds."]
+    assert main_text(f"<div class=sidebar><p>{part}</div><div class=ad>Buy</div>") == part.strip()
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain &lt;text&gt;", "<nav>menu</nav>", "<p", "<![x]><p>a</i></b>",
              "<!-- open", "<div><p>deep</p>" * 30_000]
