@@ -86,6 +86,9 @@ class _Element:
 class _Page(HTMLParser):
     """Collects the blocks of text of a page, each with the element it stands in."""
 
+    #: Elements in which ``<`` opens neither elements nor comments.
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea", "title")
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [_Element("", None, False, False, 0)]
@@ -152,6 +155,11 @@ class _Page(HTMLParser):
             keys.remove("id")
         return frozenset().union(*[_marks(value) for key, value in attrs if key in keys and value])
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """Where the comment at ``i`` ends. An open comment hides the rest of the page."""
+        end = self.rawdata.find("-->", i + 2)
+        return end + 3 if end >= 0 else len(self.rawdata)
+
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
 
@@ -216,9 +224,6 @@ def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, separated by an empty line."""
     if not html:
         return ""
-    comment = html.rfind("<!--")
-    if comment >= 0 and html.find("-->", comment) < 0:  # an open comment hides the rest
-        html = html[:comment]
     page = _Page()
     page.feed(html.replace("<![", "<!"))  # the parser stops at unknown marked sections
     page.close()

@@ -51,6 +51,14 @@ def test_names_only_drop_what_they_mark():
     assert main_text(f"<div class=sidebar><p>{part}</div><div class=ad>Buy</div>") == part.strip()
 
 
+def test_only_real_comments_hide_text():
+    for start in ['<script>s.indexOf("<!--")</script>', "<style>/* <!-- */</style>",
+                  "<title>About <!--</title>", "<textarea><!--</textarea>",
+                  '<p title="<!--"></p>', "<!-->", "<!-- <p>no</p> -->"]:
+        assert main_text(f"{start}<p>Text</p><!-- open <p>hidden</p>") == "Text"
+        assert main_text(f"{start}<p>Text</p>") == "Text"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain &lt;text&gt;", "<nav>menu</nav>", "<p", "<![x]><p>a</i></b>",
              "<!-- open", "<div><p>deep</p>" * 30_000]
