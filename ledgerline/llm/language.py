@@ -31,7 +31,7 @@ UNKNOWN = "und"
 #: Characters coded at a time, so that memory does not grow with a batch of long texts.
 CHARS_AT_ONCE = 1 << 21
 
-_LETTER = np.array([chr(i).isalpha() for i in range(0x10000)])
+_LETTER = np.array([chr(i).isalpha() for i in range(0x110000)])
 
 
 def _folded(text: str) -> np.ndarray:
@@ -40,8 +40,7 @@ def _folded(text: str) -> np.ndarray:
     Letters beyond the basic plane share code point 0xFFFF.
     """
     points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-    points = np.minimum(points, 0xFFFF)
-    points = np.where(_LETTER[points] | (points == 0xFFFF), points, 0)
+    points = np.where(_LETTER[points], np.minimum(points, 0xFFFF), 0)
     return points[(points > 0) | (np.concatenate(([1], points[:-1])) > 0)]
 
 

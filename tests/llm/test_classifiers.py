@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerline.llm.boosting import fit_trees
-from ledgerline.llm.language import fit_languages, language_of, suffix_automaton
+from ledgerline.llm.language import (fit_languages, language_of, model_from_samples,
+                                     suffix_automaton)
 from ledgerline.llm.quality import fit_quality, quality_score
 from ledgerline.llm.toxicity import fit_toxicity, toxicity_score
 from tests.llm.made import DOCUMENTS, frame, words
@@ -74,6 +75,12 @@ def test_automaton_accepts_exactly_the_substrings():
         assert accepted(word) == (word in text)
 
 
+def test_only_letters_have_a_language():
+    model = model_from_samples({"en": "the words of a text", "got": "𐌰𐍄𐍄𐌰 𐌿𐌽𐍃𐌰𐍂"})
+    found = model.predict(["👍 100", "𝟙 🎉", "👍 the text", "𐌰𐍄𐍄𐌰"])["lang"].tolist()
+    assert found == ["und", "und", "en", "got"]
+
+
 def test_languages(spark):
     texts = {i: " ".join(words(40, i, "en" if i % 2 else "de")) for i in range(60)}
     docs = frame(spark, texts).withColumn("lang", F.expr("if(doc_id % 2 = 1, 'en', 'de')"))
