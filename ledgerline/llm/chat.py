@@ -6,6 +6,11 @@ new turn's segment. A second rendering with a marker in place of the turn's text
 in the segment that text stands. A template that changes earlier output when a turn is added
 is noticed, since the longer rendering no longer begins with the shorter one.
 
+Each rendering starts at the first turn, so the time for a conversation grows with the square of
+its length. A template whose attribute ``looks_back`` is a number n declares that a new turn's
+output depends on the n turns before it at most, and changes no others. Then older turns need no
+more rendering.
+
 The result has one row per turn, so that a conversation of any length passes through a task
 turn by turn. Its text is that of its segments in order, each put in at its ``at``, which is
 the end of the text so far unless the template rewrote it. Rows are turns: repeated rows
@@ -28,8 +33,6 @@ from ledgerline.operators.components import staged
 
 #: A turn is a pair of role and text.
 Turn = tuple[str, str]
-#: Turns rendered together before a shorter context is tried.
-CONTEXT = 16
 #: Stands in for a turn's text to find its place. It must not occur in a template.
 MARKER = "\ue0f0"
 
@@ -62,36 +65,27 @@ def instruction_template(turns: list[Turn]) -> str:
     return "".join(parts)
 
 
+instruction_template.looks_back = 0
+
+
 class Renderer:
     """Renders one conversation turn by turn."""
 
     def __init__(self, template: Callable[[list[Turn]], str]):
-        self.template, self.turns, self.context = template, [], CONTEXT
+        self.template, self.turns = template, []
+        self.looks_back = getattr(template, "looks_back", None)
         self.before = template([])
         self.length = 0
 
-    def _added(self, turns: list[Turn], before: str) -> tuple[str, str, int]:
-        """The text with the last turn, what it adds, and how much of ``before`` it keeps."""
-        text = self.template(turns)
-        kept = len(before) if text.startswith(before) else len(os.path.commonprefix([before, text]))
-        return text, text[kept:], kept
-
     def add(self, turn: Turn) -> tuple[int, str, int, int]:
         """(at, segment, start, end): the turn's segment and where its text stands in it.
 
         Start and end are -1 if the template shows the text in no single place.
         """
         turns, before = [*self.turns, turn], self.before
-        text, segment, kept = self._added(turns, before)
-        if len(turns) > self.context:
-            # Templates mostly look one turn back; then older turns need no more rendering.
-            short = turns[-2:]
-            head = self.template(short[:1])
-            short_text, short_segment, short_kept = self._added(short, head)
-            if short_segment == segment and short_kept == len(head) and kept == len(before):
-                turns, text = short, short_text
-            else:
-                self.context *= 2
+        text = self.template(turns)
+        kept = len(before) if text.startswith(before) else len(os.path.commonprefix([before, text]))
+        segment = text[kept:]
         marked = self.template([*turns[:-1], (turn[0], MARKER)])
         start = marked.find(MARKER)
         tail = marked[start + 1:]
@@ -103,6 +97,10 @@ class Renderer:
         else:
             at = self.length - (len(before) - kept)
         self.turns, self.before = turns, text
+        if self.looks_back is not None and len(turns) > self.looks_back + 1:
+            # One turn more than it looks back, since the first turn may look different.
+            self.turns = turns[-self.looks_back - 1:]
+            self.before = self.template(self.turns)
         self.length = at + len(segment)
         return (at, segment, *((start - shift, len(text) - len(tail) - shift) if found
                                else (-1, -1)))

@@ -115,6 +115,7 @@ def test_long_conversations_are_rendered_with_little_context():
         sizes.append(len(turns))
         return instruction_template(turns)
 
+    template.looks_back = instruction_template.looks_back
     text, own, rewrites = rendered(template, turns)
     assert text == instruction_template(turns) and own == [t for _, t in turns] and not rewrites
     assert max(sizes) < 20
@@ -128,3 +129,16 @@ def test_templates_that_rewrite_history_are_noticed():
     turns = [("user", f"t{i}") for i in range(40)]
     text, _, rewrites = rendered(template, turns)
     assert text == template(turns) and rewrites
+
+
+def test_old_turns_can_be_rewritten_late_in_a_long_conversation():
+    def template(turns):  # shows thoughts only after the last user turn
+        last = max((i for i, (role, _) in enumerate(turns) if role == "user"), default=0)
+        return "".join(f"[{role}:{text if i > last else text.split('|')[-1]}]"
+                       for i, (role, text) in enumerate(turns))
+
+    # Made-up turns: one question, many tool calls, then the next question.
+    turns = [("user", "q"), *[("assistant", f"thought|call {i}") if i % 2 else ("tool", f"r{i}")
+                              for i in range(1, 40)], ("user", "next"), ("assistant", "t|a")]
+    text, _, rewrites = rendered(template, turns)
+    assert text == template(turns) and rewrites
