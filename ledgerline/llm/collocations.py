@@ -36,8 +36,9 @@ from ledgerline.llm.features import mixed, word_hashes
 from ledgerline.llm.tables import read
 from ledgerline.operators.components import staged
 
-#: Words of one batch whose phrases are counted at a time.
-SLICE = 1 << 20
+#: Characters whose texts are read at a time, and words whose phrases are counted at a time. A
+#: longer text is read alone.
+GROUP, SLICE = 1 << 21, 1 << 19
 #: The filter's size as a power of two, in bits, and that of the parts it is built in.
 FILTER_BITS, PART_BITS = 26, 20
 
@@ -90,20 +91,32 @@ class Runs:
         """Where the runs of ``size`` words begin that lie within one piece."""
         return np.flatnonzero(self.breaks[size:] == self.breaks[:len(self.breaks) - size])
 
+    def hashed(self, which: int, starts: np.ndarray, size: int) -> np.ndarray:
+        """The first or second hash of the runs of ``size`` words that begin at ``starts``."""
+        sums, (_, down) = self.sums[which], Runs.powers[which]
+        return mixed((sums[starts + size] - sums[starts]) * down[starts]
+                     + self.languages[starts] + np.uint64(size))
+
     def keys(self, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Both hashes of the runs of ``size`` words that begin at ``starts``."""
-        first, second = (
-            mixed((sums[starts + size] - sums[starts]) * down[starts] + self.languages[starts]
-                  + np.uint64(size))
-            for sums, (_, down) in zip(self.sums, Runs.powers))
-        return first.view(np.int64), (second >> np.uint64(48)).astype(np.uint16).view(np.int16)
+        """Both parts of the keys of runs; the second has 16 bits."""
+        second = self.hashed(1, starts, size) >> np.uint64(48)
+        return (self.hashed(0, starts, size).view(np.int64),
+                second.astype(np.uint16).view(np.int16))
+
+
+def _groups(batches) -> Iterator[pd.DataFrame]:
+    """The rows of all batches, about ``GROUP`` characters at a time."""
+    for rows in batches:
+        group = rows["text"].str.len().fillna(0).cumsum() // GROUP
+        for _, part in rows.groupby(group.to_numpy(), sort=False):
+            yield part
 
 
 def _slices(rows: pd.DataFrame, longest: int) -> Iterator[tuple[Runs, int, int, np.ndarray]]:
-    """The runs of a batch, up to ``SLICE`` words at a time.
+    """The runs of a group of texts, up to ``SLICE`` words at a time.
 
     With each slice come the first word's number, the number of words that may begin a run,
-    and where the batch's texts begin.
+    and where the texts begin.
     """
     hashes, offsets = _words([_clean(t) for t in rows["text"]])
     languages = np.repeat(rows["language"].to_numpy().view(np.uint64), np.diff(offsets))
@@ -114,11 +127,11 @@ def _slices(rows: pd.DataFrame, longest: int) -> Iterator[tuple[Runs, int, int,
 
 def _pair_counts(batches):
     """How often each pair of words occurs in a slice."""
-    for rows in batches:
+    for rows in _groups(batches):
         for runs, _, room, _ in _slices(rows, 2):
             starts = runs.starts(2)
-            keys, counts = np.unique(runs.keys(starts[starts < room], 2)[0], return_counts=True)
-            yield pd.DataFrame({"key": keys, "n": counts})
+            keys, n = np.unique(runs.hashed(0, starts[starts < room], 2), return_counts=True)
+            yield pd.DataFrame({"key": keys.view(np.int64), "n": n})
 
 
 def _filter(keys: DataFrame) -> np.ndarray:
@@ -143,7 +156,7 @@ def _filter(keys: DataFrame) -> np.ndarray:
 
 
 def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slots = keys.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+    slots = keys >> np.uint64(64 - FILTER_BITS)
     return (bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
@@ -154,7 +167,7 @@ def _run_counts(pairs_kept: Broadcast, longest: int) -> Callable:
     no words stands for the language and counts all its words.
     """
     def counted(batches):
-        for rows in batches:
+        for rows in _groups(batches):
             ids = rows["doc"].to_numpy()
             for runs, at, room, offsets in _slices(rows, longest):
                 words = runs.starts(1)
@@ -164,14 +177,15 @@ def _run_counts(pairs_kept: Broadcast, longest: int) -> Callable:
                                     "doc": 0, "place": 0})
                 pairs = runs.starts(2)
                 frequent = np.zeros(len(runs.breaks) + longest, np.int64)
-                frequent[pairs[_passes(pairs_kept.value, runs.keys(pairs, 2)[0])] + 1] = 1
+                frequent[pairs[_passes(pairs_kept.value, runs.hashed(0, pairs, 2))] + 1] = 1
                 frequent = np.cumsum(frequent)
                 for size in range(1, longest + 1):
                     starts = own if size == 1 else runs.starts(size)
                     starts = starts[starts < room]
                     starts = starts[frequent[starts + size - 1] - frequent[starts] == size - 1]
                     keys, keys2 = runs.keys(starts, size)
-                    order = np.lexsort((keys2, keys))
+                    # Runs that share only the first hash may make several rows each.
+                    order = np.argsort(keys)
                     keys, keys2, starts = keys[order], keys2[order], starts[order] + at
                     new = np.flatnonzero(np.concatenate((
                         [True], (keys[1:] != keys[:-1]) | (keys2[1:] != keys2[:-1])))[:len(keys)])
@@ -185,28 +199,30 @@ def _run_counts(pairs_kept: Broadcast, longest: int) -> Callable:
 
 def _read_phrases(batches):
     """Each frequent phrase as text, once for every place where it can be cut in two."""
-    for rows in batches:
-        for text, language, lang, found in zip(rows["text"], rows["language"], rows["lang"],
-                                               rows["found"]):
-            data = _clean(text)
-            hashes = _words([data])[0]
-            runs = Runs(hashes, np.full(len(hashes), language, np.int64).view(np.uint64))
-            words = [w.decode() for w in data.replace(b"\t", b" ").split(b" ") if w]
-            found = pd.DataFrame([f.asDict() if hasattr(f, "asDict") else f for f in found])
-            found["size"], found["at"] = found["place"] % 16, found["place"] // 16
-            for size, part in found.groupby("size"):
-                at = part["at"].to_numpy()
-                part, at = part[at + size <= len(words)], at[at + size <= len(words)]
-                keys, keys2 = runs.keys(at, size)
-                same = (keys == part["key"]) & (keys2 == part["key2"])
-                part, at = part[same], at[same]
-                phrases = [" ".join(words[i:i + size]) for i in at]
-                for cut in range(1, size):
-                    left, right = runs.keys(at, cut), runs.keys(at + cut, size - cut)
-                    yield pd.DataFrame({
-                        "lang": lang, "language": language, "phrase": phrases, "size": size,
-                        "a": part["n"], "cut": cut, "key": part["key"], "key2": part["key2"],
-                        "left": left[0], "left2": left[1], "right": right[0], "right2": right[1]})
+    for rows in _groups(batches):
+        texts = [_clean(t) for t in rows["text"]]
+        hashes, offsets = _words(texts)
+        words = [w for t in texts for w in t.replace(b"\t", b" ").split(b" ") if w]
+        text = np.repeat(np.arange(len(rows)), rows["key"].str.len())
+        language, lang = (rows[c].to_numpy()[text] for c in ("language", "lang"))
+        key, key2, n, place = (np.concatenate(rows[c].to_numpy())
+                               for c in ("key", "key2", "n", "place"))
+        runs = Runs(hashes, np.repeat(rows["language"].to_numpy().view(np.uint64),
+                                      np.diff(offsets)))
+        sizes, starts = place % 16, offsets[text] + place // 16
+        for size in np.unique(sizes):
+            # A pointer also meets other texts with its document's id.
+            own = np.flatnonzero((sizes == size) & (starts + size <= offsets[text + 1]))
+            found, found2 = runs.keys(starts[own], size)
+            own = own[(found == key[own]) & (found2 == key2[own])]
+            at = starts[own]
+            phrases = [b" ".join(words[i:i + size]).decode() for i in at.tolist()]
+            for cut in range(1, size):
+                left, right = runs.keys(at, cut), runs.keys(at + cut, size - cut)
+                yield pd.DataFrame({
+                    "lang": lang[own], "language": language[own], "phrase": phrases,
+                    "size": size, "a": n[own], "cut": cut, "key": key[own], "key2": key2[own],
+                    "left": left[0], "left2": left[1], "right": right[0], "right2": right[1]})
 
 
 def collocations(docs: DataFrame, longest: int = 3, min_count: int = 10, inside_percent: int = 50,
@@ -233,7 +249,8 @@ def collocations(docs: DataFrame, longest: int = 3, min_count: int = 10, inside_
         .where((F.col("n") >= min_count) | (F.col("place") == 0)), "phrase-counts")
 
     pointers = (counts.where((F.col("place") % 16 > 1) & (F.col("doc") != NO_ID)).groupBy("doc")
-                .agg(F.collect_list(F.struct(*KEY, "n", "place")).alias("found")))
+                .agg(F.collect_list(F.struct(*KEY, "n", "place")).alias("found"))
+                .select("doc", "found.key", "found.key2", "found.n", "found.place"))
     cuts = staged(texts.join(pointers, "doc").mapInPandas(
         _read_phrases, "lang string, language long, phrase string, size int, a long, cut int, "
         "key long, key2 short, left long, left2 short, right long, right2 short")
