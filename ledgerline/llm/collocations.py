@@ -163,6 +163,7 @@ def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def _run_counts(pairs_kept: Broadcast, longest: int) -> Callable:
     """Counts words, and the runs of up to ``longest`` words all of whose pairs pass.
 
+    Single words have no pointer, since only phrases are read.
     A run's ``place`` is its position in the text times 16, plus its number of words. A run of
     no words stands for the language and counts all its words.
     """
@@ -190,10 +191,10 @@ def _run_counts(pairs_kept: Broadcast, longest: int) -> Callable:
                     new = np.flatnonzero(np.concatenate((
                         [True], (keys[1:] != keys[:-1]) | (keys2[1:] != keys2[:-1])))[:len(keys)])
                     text = np.searchsorted(offsets, starts[new], "right") - 1
-                    yield pd.DataFrame({
-                        "key": keys[new], "key2": keys2[new],
-                        "n": np.diff(np.append(new, len(keys))), "doc": ids[text],
-                        "place": (starts[new] - offsets[text]) * 16 + size})
+                    pointers = {"doc": ids[text], "place": (starts[new] - offsets[text]) * 16
+                                + size} if size > 1 else {"doc": 0, "place": 1}
+                    yield pd.DataFrame({"key": keys[new], "key2": keys2[new], "n": np.diff(
+                        np.append(new, len(keys))), **pointers})
     return counted
 
 
