@@ -84,7 +84,7 @@ class Infilling:
         if self.unit is None:
             return SkipList(np.ones(len(text), np.int64))
         starts = [m.start() for m in re.finditer(self.unit, text) if m.end() > m.start()]
-        return SkipList(np.diff([0, *starts[1:], len(text)]) if text else np.zeros(0, np.int64))
+        return SkipList(np.diff([0, *starts[1:], len(text)]) if starts else np.zeros(0, np.int64))
 
     def apply(self, doc_id: int | None, text: str) -> tuple:
         """The fields of ``RESULT`` for one document."""
