@@ -141,3 +141,37 @@ def listing_summary(df: DataFrame, page_no: int = 1, size: int | None = None,
 
 def pages_for(total: int, size: int) -> int:
     return math.ceil(total / size) if size else 0
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column], amount: str,
+                   position: str = "position", total: str = "total") -> DataFrame:
+    """Each row's 1-based position within its key in ``order``, and the sum of ``amount`` so far.
+
+    A window per key would put a key that holds much of the data into one task. Rows are range
+    partitioned by key and order instead, so such a key spans several partitions, and each
+    partition adds what the earlier ones hold of it. NULL is a key value of its own.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by = [*[F.col(k) for k in keys], *order]
+    fixed = pinned(df.repartitionByRange(parts, *by).sortWithinPartitions(*by)
+                   .withColumn("_pid", F.spark_partition_id())
+                   .withColumn("_mid", F.monotonically_increasing_id()))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # Only a partition's first key can have begun earlier: one row per partition at most.
+    earlier = (fixed.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"),
+                                                F.sum(amount).alias("_sum"))
+               .select(F.col("_pid").alias("_p"), *[F.col(k).alias(f"_k{i}") for i, k in
+                                                    enumerate(keys)],
+                       F.sum("_n").over(before).alias("_rows"),
+                       F.sum("_sum").over(before).alias("_before"))
+               .where("_rows IS NOT NULL"))
+    same = F.col("_pid") == F.col("_p")
+    for i, key in enumerate(keys):
+        same &= F.col(key).eqNullSafe(F.col(f"_k{i}"))
+    own = Window.partitionBy("_pid", *keys).orderBy("_mid").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (fixed.withColumn("_row", F.count(F.lit(1)).over(own))
+            .withColumn("_own", F.sum(amount).over(own))
+            .join(F.broadcast(earlier), same, "left")
+            .select(*df.columns, (F.col("_row") + F.coalesce("_rows", F.lit(0))).alias(position),
+                    (F.col("_own") + F.coalesce("_before", F.lit(0))).alias(total)))

@@ -51,6 +51,15 @@ def canon(rows) -> list:
     return sorted((norm(r) for r in rows), key=repr)
 
 
+def same(got, want) -> bool:
+    """Equal values, where sums of fractions may differ in the last of the digits kept."""
+    if isinstance(got, tuple) and isinstance(want, tuple):
+        return len(got) == len(want) and all(map(same, got, want))
+    if isinstance(got, float) and isinstance(want, (int, float)):
+        return math.isclose(got, want, rel_tol=1e-12, abs_tol=1.5e-6)
+    return got == want
+
+
 def compare(spark_df, con, sql: str, ordered: bool = False) -> None:
     got = [norm(r) for r in spark_df.collect()]
     want = [norm(r) for r in con.execute(sql).fetchall()]
@@ -58,4 +67,4 @@ def compare(spark_df, con, sql: str, ordered: bool = False) -> None:
         got, want = sorted(got, key=repr), sorted(want, key=repr)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
-        assert g == w, f"row {i} differs:\n spark  {g!r}\n duckdb {w!r}"
+        assert same(g, w), f"row {i} differs:\n spark  {g!r}\n duckdb {w!r}"
