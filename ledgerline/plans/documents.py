@@ -2,14 +2,13 @@
 
 ``extract_documents`` runs the purchase-order, payment and payment-terms extracts over the
 given tables and writes each to its own folder under one run folder. Only after every dataset
-is written does a new entry in the folder's list of runs name it, so a failed run leaves the
-previous output as it was and readers never see half a run. Earlier runs stay on disk for
-readers that still use them; a retention job of the storage can drop what is not listed last.
+is written does the run folder get its number, so a failed run leaves the previous output as it
+was and readers never see half a run. The highest number is the current output. Earlier runs stay
+on disk for readers that still use them; a retention job of the storage can drop them.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -20,7 +19,7 @@ from ledgerline.plans.payables import payment_details
 from ledgerline.plans.purchasing import purchase_orders, write_documents
 from ledgerline.plans.terms import payment_terms
 from ledgerline.session import scratch_folder
-from ledgerline.sources.paths import create_once, list_names, read_text
+from ledgerline.sources.paths import list_names, publish_folder
 from ledgerline.sources.tables import Tables
 
 DATASETS = ("purchase_orders", "payment_details", "payment_terms")
@@ -34,14 +33,15 @@ def _documents(t: Tables, name: str, updated_since) -> DataFrame:
     return payment_terms(t.terms, updated_since=updated_since, sort=False)
 
 
-def _published(spark: SparkSession, out_root: str) -> list[str]:
-    return sorted(n for n in list_names(spark, f"{out_root}/_runs") if n.endswith(".json"))
+def _runs(spark: SparkSession, out_root: str) -> list[int]:
+    return sorted(int(n.removeprefix("run=")) for n in list_names(spark, out_root)
+                  if n.startswith("run="))
 
 
 def latest_run(spark: SparkSession, out_root: str) -> str | None:
     """Folder of the latest published run under ``out_root``, if any."""
-    names = _published(spark, out_root)
-    return json.loads(read_text(spark, f"{out_root}/_runs/{names[-1]}"))["run"] if names else None
+    runs = _runs(spark, out_root)
+    return f"{out_root.rstrip('/')}/run={runs[-1]}" if runs else None
 
 
 def extract_documents(t: Tables, out_root: str, updated_since=None) -> DataFrame:
@@ -50,24 +50,25 @@ def extract_documents(t: Tables, out_root: str, updated_since=None) -> DataFrame
     Returns one row per dataset with the number of documents written and its folder.
     """
     spark, out_root = t.spark, out_root.rstrip("/")
-    run = f"{out_root}/runs/{uuid.uuid4().hex}"
+    draft = f"{out_root}/_drafts/{uuid.uuid4().hex}"
 
-    def extract(name: str) -> tuple[str, int, str]:
+    def extract(name: str) -> tuple[str, int]:
         counted = Observation()
         docs = _documents(t, name, updated_since).observe(counted,
                                                           F.count(F.lit(1)).alias("rows"))
-        write_documents(docs, f"{run}/{name}")
-        return name, counted.get["rows"], f"{run}/{name}"
+        write_documents(docs, f"{draft}/{name}")
+        return name, counted.get["rows"]
 
     # The datasets are independent jobs; submitting them together lets the scheduler
     # overlap them. Any failure propagates before the run is published.
     with ThreadPoolExecutor(max_workers=len(DATASETS)) as pool:
         report = list(pool.map(extract, DATASETS))
-    names = _published(spark, out_root)
-    number = int(names[-1].split(".")[0]) + 1 if names else 1
-    while not create_once(spark, f"{out_root}/_runs/{number:010d}.json", json.dumps({"run": run})):
+    number = max(_runs(spark, out_root), default=0) + 1
+    while not publish_folder(spark, draft, f"{out_root}/run={number}"):
         number += 1
-    return spark.createDataFrame(report, "dataset string, rows bigint, path string")
+    return spark.createDataFrame([(name, rows, f"{out_root}/run={number}/{name}")
+                                  for name, rows in report],
+                                 "dataset string, rows bigint, path string")
 
 
 def run_extract_documents(spark: SparkSession, root: str) -> DataFrame:

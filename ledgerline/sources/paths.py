@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
@@ -41,43 +40,24 @@ def _is_local(path: str) -> bool:
     return path.startswith("file:") or "://" not in path
 
 
-def create_once(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small file with ``text``; False if it exists already.
-
-    The file appears complete or not at all, and of several writers one succeeds.
-    """
-    draft = f"{path}.{uuid.uuid4().hex}.tmp"
-    if _is_local(path):
-        path, draft = local_path(path), local_path(draft)
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        with open(draft, "w", encoding="utf-8") as file:
-            file.write(text)
-            file.flush()
-            os.fsync(file.fileno())
+def publish_folder(spark: SparkSession, draft: str, target: str) -> bool:
+    """Give a finished folder its final name in one step; False if that name is taken."""
+    if _is_local(draft):
         try:
-            os.link(draft, path)
+            os.rename(local_path(draft), local_path(target))
             return True
-        except FileExistsError:
-            return False
-        finally:
-            os.remove(draft)
-    jvm = spark._jvm
-    files, target = _hadoop(spark, path)
-    source = jvm.org.apache.hadoop.fs.Path(draft)
-    jvm.org.apache.hadoop.fs.FileSystem.mkdirs(
-        target.getFileSystem(spark._jsc.hadoopConfiguration()), target.getParent(),
-        jvm.org.apache.hadoop.fs.permission.FsPermission.getDirDefault())
-    out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(source, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    none = spark.sparkContext._gateway.new_array(
-        jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        except OSError:
+            if os.path.exists(local_path(target)):
+                return False
+            raise
+    files, source = _hadoop(spark, draft)
+    target_path = spark._jvm.org.apache.hadoop.fs.Path(target)
+    plain = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Options.Rename, 0)
     try:
-        files.rename(source, target, none)
+        files.rename(source, target_path, plain)
         return True
     except Exception:
-        files.delete(source, False)
-        if files.util().exists(target):
+        if files.util().exists(target_path):
             return False
         raise
 
@@ -90,16 +70,3 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     files, at = _hadoop(spark, folder)
     return [s.getPath().getName() for s in files.util().listStatus(at)] \
         if files.util().exists(at) else []
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
-    if _is_local(path):
-        with open(local_path(path), encoding="utf-8") as file:
-            return file.read()
-    files, at = _hadoop(spark, path)
-    stream = files.open(at)
-    try:
-        return bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode("utf-8")
-    finally:
-        stream.close()

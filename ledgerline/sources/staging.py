@@ -1,158 +1,122 @@
-"""An append-only staging store for accepted orders, committed a batch at a time.
+"""The staging store: a Parquet table with one row per submission and one folder per batch.
 
-Orders are Parquet folders; a log says which of them count. A log entry is a small file
-whose number follows the last one, and each number can be created only once, so writers
-never need a lock: whoever is late reads the log again and takes the next number. A killed
-writer leaves at most an unused folder.
+A row holds what became of a submission and, nested, the orders it staged, so a batch is written
+by one job. Spark writes it beside the table, and renaming its folder makes the whole batch
+visible at once. Batches are numbered in the order of their commits. A batch that is written
+again, after a crash or on purpose, gets a new folder, and readers take the latest one.
 
-A batch is stored in two entries. The first reserves its set numbers, the second names the
-folder that holds the orders numbered with them. A batch that runs again, after a crash or
-on purpose, finds its reservation by writer and batch id, so its orders get the same numbers
-and replace those of the first run.
-
-Every entry repeats the log's state: the folders that count, the highest number, and the
-reservations of each writer's latest batches. Reading the store thus takes one small file.
-``compact`` merges the folders.
+One writer owns a store. Another one is refused, and so is a second process under the same name:
+both would name their folder by the same number, and only one can.
 """
 
 from __future__ import annotations
 
-import json
+import re
 import uuid
-from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.sources.paths import create_once, list_names, read_text
-
-#: Batches of one writer that can still be replayed with their numbers.
-REMEMBERED = 100
-#: What is stored of each batch.
-PARTS = ("orders", "outcomes", "rejects")
+from ledgerline.sources.paths import list_names, publish_folder
 
+#: What a batch's rows have in common is part of their folder's name.
+PARTITIONS = ["writer", "batch_id", "first_number", "next_number"]
+_FOLDER = re.compile(r"/commit=(\d+)/writer=([^/]+)/batch_id=(-?\d+)/first_number=(\d+)/"
+                     r"next_number=(\d+)/")
 
-@dataclass
-class State:
-    """What the log says after an entry."""
 
-    last_set_no: int = 0
-    #: (writer, batch id, folder) of all stored batches; merged ones have batch id -1.
-    batches: list[list] = field(default_factory=list)
-    #: (writer, batch id, first number, number of orders) of batches that began.
-    reserved: list[list] = field(default_factory=list)
+class StoreInUse(RuntimeError):
+    """Another writer owns the store or has just written to it."""
 
 
-class StagingStore:
-    """Committed batches of staged orders under ``path``, a folder or file-system URI."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.log = f"{self.path}/_log"
-
-    # ------------------------------------------------------------------ the log
-    def state(self) -> tuple[int, State]:
-        """The number of the last log entry and the state after it."""
-        names = [n for n in list_names(self.spark, self.log) if n.endswith(".json")]
-        if not names:
-            return 0, State()
-        name = max(names)
-        return int(name.split(".")[0]), State(**json.loads(read_text(self.spark,
-                                                                     f"{self.log}/{name}")))
-
-    def _change(self, change: Callable[[State], object]) -> object:
-        """Apply ``change`` to the latest state and store the result as the next entry."""
-        while True:
-            number, state = self.state()
-            result = change(state)
-            entry = f"{self.log}/{number + 1:020d}.json"
-            if create_once(self.spark, entry, json.dumps(asdict(state))):
-                return result
-
-    # ------------------------------------------------------------------ writing
-    def reserve(self, writer: str, batch_id: int, orders: int, after: int = 0) -> int:
-        """The first set number of a batch of ``orders`` orders.
-
-        Numbers follow all reserved ones and ``after``. A batch that was reserved before
-        keeps its first number unless it has grown.
-        """
-        def change(state: State) -> int:
-            for name, batch, first, count in state.reserved:
-                if (name, batch) == (writer, batch_id) and orders <= count:
-                    return first
-            first = max(state.last_set_no, after) + 1
-            own = [r for r in state.reserved if r[0] == writer and r[1] != batch_id]
-            state.reserved = [r for r in state.reserved if r[0] != writer]
-            state.reserved += [*own[-REMEMBERED + 1:], [writer, batch_id, first, orders]]
-            state.last_set_no = first + orders - 1
-            return first
-        return self._change(change)
-
-    def commit(self, parts: dict[str, DataFrame], batch_id: int, writer: str = "batch") -> None:
-        """Store a batch's ``orders``, ``outcomes`` and ``rejects``, all or nothing.
-
-        The batch replaces an earlier one with the same writer and id.
-        """
-        folder = f"{self.path}/batches/{uuid.uuid4().hex}"
-        for part in PARTS:
-            parts[part].withColumn("batch_id", F.lit(int(batch_id)).cast("long")) \
-                .write.parquet(f"{folder}/{part}")
+@dataclass(frozen=True, order=True)
+class Batch:
+    """One commit: a batch and the set numbers reserved for its orders."""
 
-        def change(state: State) -> None:
-            state.batches = [b for b in state.batches if b[:2] != [writer, batch_id]]
-            state.batches.append([writer, batch_id, folder])
-        self._change(change)
+    commit: int
+    writer: str
+    batch_id: int
+    first_number: int
+    next_number: int
 
-    def compact(self) -> None:
-        """Merge the stored batches into one folder.
 
-        Merged batches can no longer be replaced, so compact only what will not be replayed.
-        The folders merged stay on disk for readers that still use them.
+class StagingStore:
+    """Staged batches under ``path``, a folder or file-system URI."""
+
+    def __init__(self, spark: SparkSession, path: str, writer: str = "intake"):
+        if not re.fullmatch(r"[A-Za-z0-9_-]+", writer):
+            raise ValueError("a writer's name has only letters, digits, '_' and '-'")
+        self.spark, self.path, self.writer = spark, path.rstrip("/"), writer
+
+    def commits(self) -> list[Batch]:
+        """All commits in order, from the names of their folders; no file is read."""
+        if not any(n.startswith("commit=") for n in list_names(self.spark, self.path)):
+            return []
+        files = self.spark.read.schema("submission_id long").parquet(self.path).inputFiles()
+        found = {m.groups() for m in map(_FOLDER.search, files) if m}
+        return sorted(Batch(int(c), w, *map(int, rest)) for c, w, *rest in found)
+
+    def numbers_for(self, batch_id: int, orders: int, after: int = 0) -> Batch:
+        """The next commit, with the set numbers of a batch of ``orders`` orders.
+
+        They follow all staged numbers and ``after``. A batch that was stored before, however
+        long ago, keeps its numbers unless it has grown.
         """
-        merged = self.state()[1].batches
-        if len(merged) < 2:
-            return
-        folder = f"{self.path}/batches/{uuid.uuid4().hex}"
-        for part in PARTS:
-            self._read(part, merged).write.parquet(f"{folder}/{part}")
-
-        def change(state: State) -> None:
-            if all(b in state.batches for b in merged):  # else one was replaced meanwhile
-                state.batches = [["", -1, folder], *[b for b in state.batches if b not in merged]]
-        self._change(change)
-
-    # ------------------------------------------------------------------ reading
-    def _read(self, part: str, batches: list[list] | None = None) -> DataFrame | None:
-        batches = self.state()[1].batches if batches is None else batches
-        return self.spark.read.parquet(*[f"{b[2]}/{part}" for b in batches]) if batches else None
+        commits = self.commits()
+        if any(c.writer != self.writer for c in commits):
+            raise StoreInUse(f"{self.path} belongs to writer {commits[0].writer}")
+        number = commits[-1].commit + 1 if commits else 1
+        for c in reversed(commits):
+            if c.batch_id == batch_id:
+                if orders <= c.next_number - c.first_number:
+                    return Batch(number, self.writer, batch_id, c.first_number, c.next_number)
+                break
+        first = max([after + 1, *(c.next_number for c in commits)])
+        return Batch(number, self.writer, batch_id, first, first + orders)
+
+    def commit(self, submissions: DataFrame, batch: Batch) -> None:
+        """Store a batch's submissions, all or nothing, in place of an earlier run's."""
+        draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
+        common = {c: F.lit(getattr(batch, c)) for c in PARTITIONS}
+        submissions.withColumns(common).write.partitionBy(*PARTITIONS).parquet(draft)
+        if not publish_folder(self.spark, draft, f"{self.path}/commit={batch.commit}"):
+            raise StoreInUse(f"another process has just written to {self.path}")
+
+    def submissions(self) -> DataFrame | None:
+        """All stored submissions, each with its orders nested; None in an empty store."""
+        latest = {c.batch_id: c.commit for c in self.commits()}
+        if not latest:
+            return None
+        folders = [f"{self.path}/commit={c}" for c in sorted(latest.values())]
+        rows = self.spark.read.option("basePath", self.path).parquet(*folders)
+        return rows.withColumn("batch_id", F.col("batch_id").cast("long")).drop(
+            "commit", "writer", "first_number", "next_number")
 
     def orders(self) -> DataFrame | None:
-        """Committed orders, each with its lines nested; None in an empty store."""
-        return self._read("orders")
+        """Staged orders, each with its lines nested; None in an empty store."""
+        rows = self.submissions()
+        return None if rows is None else rows.select("submission_id", "batch_id",
+                                                     F.inline("orders"))
 
     def headers(self) -> DataFrame | None:
-        """Committed orders as flat staging header rows (the export's header input)."""
+        """Staged orders as flat staging header rows (the export's header input)."""
         orders = self.orders()
         return None if orders is None else orders.drop(
             "lines", "submission_id", "position", "set_no", "batch_id")
 
     def lines(self) -> DataFrame | None:
-        """Committed order lines as flat staging line rows (the export's line input)."""
+        """Staged order lines as flat staging line rows (the export's line input)."""
         orders = self.orders()
-        if orders is None:
-            return None
-        return orders.select(F.explode("lines").alias("_l")).select("_l.*")
+        return None if orders is None else orders.select(F.inline("lines"))
 
     def outcomes(self) -> DataFrame | None:
-        """Committed submission outcomes of every batch."""
-        return self._read("outcomes")
+        """What became of each submission."""
+        rows = self.submissions()
+        return None if rows is None else rows.drop("orders", "failed_order", "failed_rule")
 
     def rejects(self) -> DataFrame | None:
-        """Rejected submissions of every batch with their reasons."""
-        return self._read("rejects")
-
-    def last_set_no(self) -> int:
-        """The highest set number reserved so far (0 if none)."""
-        return self.state()[1].last_set_no
+        """Rejected submissions with their reasons."""
+        rows = self.submissions()
+        return None if rows is None else rows.where("NOT accepted").select(
+            "submission_id", "failed_order", "failed_rule", "reason", "batch_id")

@@ -1,8 +1,7 @@
 """Continuous order intake over submissions as they arrive.
 
-Each micro-batch is staged like a batch of its own, under the stream's name as writer. The
-staging store reserves its set numbers, so other writers can use the store at the same time,
-and a micro-batch replayed after a restart gets its numbers again and replaces its orders.
+Each micro-batch is staged like a batch of its own, under the stream's name as writer. One that is
+replayed after a restart gets its numbers again and replaces its orders.
 """
 
 from __future__ import annotations
@@ -23,16 +22,16 @@ def start_intake_stream(spark: SparkSession, submissions_path: str, store_path:
                         writer: str = "intake-stream") -> StreamingQuery:
     """Start intake over the Parquet submissions arriving under ``submissions_path``.
 
-    Two streams into one store need different ``writer`` names.
+    The store belongs to the stream: a writer of another name is refused.
     """
     reader = spark.readStream.schema(schema_of("submissions"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    store = StagingStore(spark, store_path)
+    store = StagingStore(spark, store_path, writer)
 
     def stage(batch: DataFrame, batch_id: int) -> None:
         after = last_set_number(staged_header) if staged_header is not None else 0
-        stage_orders(batch, store, batch_id, after, writer)
+        stage_orders(batch, store, batch_id, after)
 
     stream = (reader.parquet(submissions_path).writeStream.foreachBatch(stage)
               .option("checkpointLocation", checkpoint))

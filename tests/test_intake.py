@@ -8,12 +8,14 @@ from __future__ import annotations
 import json
 import os
 import tempfile
-from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.plans import intake as I
 from ledgerline.plans.export import last_import_set
 from ledgerline.schemas import schema_of
-from ledgerline.sources.staging import StagingStore
+from ledgerline.sources.staging import StagingStore, StoreInUse
 from ledgerline.streaming.intake_stream import intake_outcomes, start_intake_stream
 
 HEADER = {"customerId": 100, "companyId": "10", "salesLocationId": "5", "shipToId": 7,
@@ -120,36 +122,44 @@ def numbers(store) -> dict:
 
 def test_replayed_batches_keep_their_numbers(spark, tmp_path):
     store = StagingStore(spark, f"file:{tmp_path}/store")
-    assert store.orders() is None and store.last_set_no() == 0
+    assert store.orders() is None and store.commits() == []
     one, two = {"header": HEADER, "lines": [LINE, LINE]}, {"orders": [{"header": HEADER, "lines": [LINE]}] * 2}
     I.stage_orders(subs(spark, [one, two]), store, 7, after=41)
     first = numbers(store)
     assert first == {(1, 1): 42, (2, 1): 43, (2, 2): 44}
-    # A stream shares the store and reaches the same batch id.
-    I.stage_orders(subs(spark, [one]), store, 7, after=41, writer="stream")
-    assert sorted(r.set_no for r in store.orders().collect()) == [42, 43, 44, 45]
+    I.stage_orders(subs(spark, [one, "{not json"]), store, 8)
+    assert store.rejects().first().failed_rule == "no_orders"
     # The replay keeps its numbers, although the staging table has grown meanwhile.
     I.stage_orders(subs(spark, [one, two]), store, 7, after=90)
     assert sorted(r.set_no for r in store.orders().collect()) == [42, 43, 44, 45]
-    store.compact()
-    assert store.orders().count() == 4 and len(store.state()[1].batches) == 1
-    I.stage_orders(subs(spark, [one, "{not json"]), store, 8)
-    assert store.last_set_no() == 46 and store.rejects().first().failed_rule == "no_orders"
-
-
-def test_writers_at_the_same_time_never_share_a_number(spark, tmp_path):
-    stores = [StagingStore(spark, str(tmp_path)) for _ in range(8)]
-    with ThreadPoolExecutor(8) as pool:
-        firsts = list(pool.map(lambda i: stores[i].reserve(f"w{i}", 1, 5), range(8)))
-    assert sorted(firsts) == list(range(1, 41, 5))
-
-
-def test_a_writer_that_died_blocks_nobody(spark, tmp_path):
+    # A batch that has grown gets new numbers, and nothing is left of its first run.
+    I.stage_orders(subs(spark, [two, two]), store, 7)
+    assert sorted(r.set_no for r in store.orders().collect()) == [45, 46, 47, 48, 49]
+
+
+def test_a_second_writer_is_refused(spark, tmp_path):
+    batch = subs(spark, [{"header": HEADER, "lines": [LINE]}])
+    store = StagingStore(spark, str(tmp_path), "stream")
+    I.stage_orders(batch, store, 1)
+    with pytest.raises(StoreInUse):
+        I.stage_orders(batch, StagingStore(spark, str(tmp_path), "other"), 1)
+    # A second process under the same name has read the same state and comes too late.
+    late = store.numbers_for(2, 1)
+    I.stage_orders(batch, StagingStore(spark, str(tmp_path), "stream"), 2)
+    with pytest.raises(StoreInUse):
+        store.commit(I.numbered_submissions(I.validated(batch), late.first_number - 1), late)
+    assert sorted(r.set_no for r in store.orders().collect()) == [1, 2]
+
+
+def test_a_batch_that_failed_leaves_nothing(spark, tmp_path):
     store = StagingStore(spark, str(tmp_path))
-    assert store.reserve("dead", 1, 3) == 1  # and never commits
-    I.stage_orders(subs(spark, [{"header": HEADER, "lines": [LINE]}]), store, 1)
-    assert numbers(store) == {(1, 1): 4}
-    assert store.reserve("dead", 1, 3) == 1
+    rows = I.numbered_submissions(I.validated(subs(spark, [{"header": HEADER, "lines": [LINE]}])), 0)
+    broken = rows.withColumn("reason", F.raise_error(F.lit("made-up failure")).cast("string"))
+    with pytest.raises(Exception, match="made-up failure"):
+        store.commit(broken, store.numbers_for(1, 1))
+    assert store.submissions() is None
+    store.commit(rows, store.numbers_for(1, 1))
+    assert numbers(store) == {(1, 1): 1}
 
 
 def test_intake_stream_numbers_across_batches_and_restarts(spark):
