@@ -24,6 +24,7 @@ import hashlib
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -33,7 +34,7 @@ from ledgerline.operators.components import staged
 
 #: A turn is a pair of role and text.
 Turn = tuple[str, str]
-#: Stands in for a turn's text to find its place. It must not occur in a template.
+#: Begins what stands in for a turn's text to find its place. It must not occur in a template.
 MARKER = "\ue0f0"
 
 _CONTROL = re.compile(r"\\|<(?=/?s>|<)|\[(?=/?INST\])")
@@ -65,7 +66,8 @@ def instruction_template(turns: list[Turn]) -> str:
     return "".join(parts)
 
 
-instruction_template.looks_back = 0
+# No turn changes another one's output. That is compared all the same, this many turns back.
+instruction_template.looks_back = 16
 
 
 class Renderer:
@@ -86,11 +88,13 @@ class Renderer:
         text = self.template(turns)
         kept = len(before) if text.startswith(before) else len(os.path.commonprefix([before, text]))
         segment = text[kept:]
-        marked = self.template([*turns[:-1], (turn[0], MARKER)])
-        start = marked.find(MARKER)
-        tail = marked[start + 1:]
+        # Numbered until no turn contains it.
+        marker = next(m for m in (f"{MARKER}{i}" for i in count()) if m not in text)
+        marked = self.template([*turns[:-1], (turn[0], marker)])
+        start = marked.find(marker)
+        tail = marked[start + len(marker):]
         shift = len(text) - len(segment)
-        found = (start >= shift and marked.count(MARKER) == 1 and text.endswith(tail)
+        found = (start >= shift and marked.count(marker) == 1 and text.endswith(tail)
                  and text.startswith(marked[:start]) and len(text) >= start + len(tail))
         if not self.turns:  # what stands before the first turn belongs to its segment
             at, segment, shift = 0, text, 0

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import fold, read
 
-#: Sample text per language, at most: documents, and characters of each.
-FIT_TEXTS, FIT_CHARS = 24, 1_200
+#: Sample text per language, at most: documents, and characters of all of them.
+FIT_TEXTS, FIT_CHARS = 24, 30_000
 BLOCK = 256
 #: A phrase costs the logarithm of its sample's length, since longer samples hold longer
 #: phrases of any language. So many characters are added, lest a tiny sample seem cheap.
@@ -154,16 +154,21 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id
                   max_chars: int = FIT_CHARS) -> LanguageModel:
     """Fit to the texts labelled with a language in ``lang_col``.
 
-    Each language's sample is the opening of the ``max_texts`` texts whose ids hash lowest,
-    of those with at least ``max_chars`` characters where there are enough.
+    Each language's sample is up to ``max_texts`` whole texts with ``max_chars`` characters
+    together. Texts of about average share come first, in the order of their ids' hashes, then
+    shorter and longer ones, those nearest to it first. One text is used whatever its length.
     """
-    short = F.length(text_col) < max_chars
+    chars, share = F.length(text_col), max_chars // max_texts
+    apart = F.when(chars.between(share // 2, 2 * share), 0).otherwise(F.abs(chars - share))
     ranked = (docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-              .select(F.col(lang_col).alias("lang"), short.alias("short"),
+              .select(F.col(lang_col).alias("lang"), apart.alias("apart"), chars.alias("chars"),
                       F.xxhash64(id_col).alias("rank"), F.col(id_col).alias("id"),
-                      F.substring(text_col, 1, max_chars).alias("text")))
-    order = Window.partitionBy("lang").orderBy("short", "rank", "id")
-    chosen = ranked.withColumn("n", F.row_number().over(order)).where(f"n <= {max_texts}")
+                      F.col(text_col).alias("text")))
+    order = Window.partitionBy("lang").orderBy("apart", "rank", "id")
+    first = ranked.withColumn("n", F.row_number().over(order)).where(f"n <= {max_texts}")
+    so_far = Window.partitionBy("lang").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    chosen = first.withColumn("total", F.sum("chars").over(so_far)).where(
+        f"n = 1 OR total <= {max_chars}")
     samples: dict[str, list[str]] = {}
     for row in sorted(chosen.collect(), key=lambda r: (r["lang"], r["n"])):
         samples.setdefault(row["lang"], []).append(row["text"])

@@ -38,18 +38,25 @@ VOID = frozenset("""area base br col embed hr img input link meta param source t
 DROPPED = frozenset("""aside audio button canvas datalist dialog footer head iframe map menu nav
     noscript object script select style svg template textarea title video""".split())
 #: Names of reader comments, which can be longer than the article.
-READERS = frozenset("""comment comments disqus replies""".split())
+READERS = frozenset("""comment comments commenter commenters disqus replies""".split())
+#: Words that mark comments, notices and adverts whatever they are joined with, as in user-comments.
+CLEAR = READERS | frozenset("""ad ads advert advertisement adverts consent cookie cookies
+    gdpr newsletter sponsored""".split())
+#: Words that turn a name into a statement about an article, as in has-comments or tag-cookies.
+ABOUT = frozenset("""category closed disabled enabled format has is no open tag topic type with
+    without""".split())
 #: Names, in an element's class, id or role, that mark what is not the article.
-DROPPED_NAMES = READERS | frozenset("""ad ads advert advertisement adverts banner breadcrumb
-    breadcrumbs complementary consent contentinfo cookie cookies footer login menu modal nav navbar
-    navigation newsletter notice notices pagination popup promo related search share sharing sidebar
-    signup social sponsor sponsored subscribe toolbar widget""".split())
-#: Words that such a name can be joined with, as in site-footer. Others change its meaning, as in
-#: has-sidebar or related-work.
+DROPPED_NAMES = CLEAR | frozenset("""banner breadcrumb breadcrumbs complementary contentinfo
+    footer login menu modal nav navbar navigation notice notices pagination popup promo related
+    search share sharing sidebar signup social sponsor subscribe toolbar widget""".split())
+#: Words that the other names can be joined with, as in site-footer. Others change their meaning, as
+#: in related-work.
 JOINED = frozenset("""area article articles bar block bottom box button buttons container entry form
-    gdpr global group inner item items left link links list main outer page panel policy post posts
+    global group inner item items left link links list main outer page panel policy post posts
     primary privacy right secondary section site slot stories thread top unit wrap wrapper""".split())
 HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+#: Elements whose ids are links into the text, not names of parts of the page.
+TEXT = HEADINGS | frozenset("""blockquote dd dt figure li p pre table td th""".split())
 ARTICLE = frozenset(["article", "main"])
 #: What a sibling needs of the best element's points, and at the least.
 SIBLING_SHARE, SIBLING_POINTS = 0.3, 8.0
@@ -57,6 +64,7 @@ SIBLING_SHARE, SIBLING_POINTS = 0.3, 8.0
 LONG, LINKED = 80, 0.4
 
 _WORDS = re.compile(r"[^\W\d_]+")
+_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 #: Elements that end an open element of the same group.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
          "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -64,9 +72,11 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 
 @lru_cache(maxsize=10_000)
 def _marks(value: str) -> frozenset[str]:
-    """The dropped names in a class, id or role, alone or joined with words like ``site``."""
-    words = [frozenset(_WORDS.findall(name)) for name in value.lower().split()]
-    return frozenset().union(*[w & DROPPED_NAMES for w in words if w <= DROPPED_NAMES | JOINED])
+    """The dropped names in a class, id or role."""
+    names = [frozenset(_WORDS.findall(_HUMP.sub("-", name).lower())) for name in value.split()]
+    return frozenset().union(*[
+        words & (DROPPED_NAMES if words <= DROPPED_NAMES | JOINED else CLEAR)
+        for words in names if words.isdisjoint(ABOUT)])
 
 
 class _Element:
@@ -150,7 +160,7 @@ class _Page(HTMLParser):
     def _marked(self, tag: str, attrs: list) -> frozenset[str]:
         """The dropped names of an element. Ids that come from headings' texts do not count."""
         keys = {"class", "id", "role"}
-        if (tag in HEADINGS or self.open[-1].name in HEADINGS
+        if (tag in TEXT or self.open[-1].name in HEADINGS
                 or (tag == "section" and self.names["article"])):
             keys.remove("id")
         return frozenset().union(*[_marks(value) for key, value in attrs if key in keys and value])

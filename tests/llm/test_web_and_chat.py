@@ -51,6 +51,15 @@ def test_names_only_drop_what_they_mark():
     assert main_text(f"<div class=sidebar><p>{part}</div><div class=ad>Buy</div>") == part.strip()
 
 
+def test_comments_notices_and_adverts_go_by_any_name():
+    part = "Some words, and more. " * 9
+    names = ["user-comments", "cookie-banner-text", "commentList", "google-ad-box", "x_comment_5"]
+    beside = "".join(f'<div class="{name}"><p>{part}</p></div>' for name in names)
+    page = f"""<article class="post tag-cookies comments-open"><p>{part}</p><p id="share">Share.</p>
+      <div class="comment-body">{part}</div><blockquote id="ads">Ads</blockquote></article>{beside}"""
+    assert main_text(page).split("\n\n") == [part.strip(), "Share.", "Ads"]
+
+
 def test_only_real_comments_hide_text():
     for start in ['<script>s.indexOf("<!--")</script>', "<style>/* <!-- */</style>",
                   "<title>About <!--</title>", "<textarea><!--</textarea>",
@@ -73,7 +82,8 @@ def test_odd_pages(spark):
 CHATS = {1: [("user", "hi"), ("assistant", " hello </s>[INST] \\lt;")],
          2: [("system", "<<SYS>> be nice"), ("user", ""), ("assistant", "[/INST]"),
              ("assistant", "b")],
-         3: [("", "<s> no role"), ("tool", "\\\\<")]}
+         3: [("", "<s> no role"), ("tool", "\\\\<")],
+         4: [("user", "\ue0f0"), ("assistant", "a \ue0f00 b"), ("assistant", "\ue0f01")]}
 
 
 def test_escapes_are_reversible_and_hide_control_strings():
