@@ -247,23 +247,31 @@ def write_import_files(rendered: DataFrame, out_dir: str) -> DataFrame:
     Set numbers are used as stored, unpadded; a set whose number is not safe in a file
     name is not written and reported with an error.
     """
-    named = rendered.select(
-        "import_set_no", "header_text", "lines_text", "line_count",
-        F.concat(F.lit("SOH"), F.col("import_set_no"), F.lit(".txt")).alias("header_file"),
-        F.concat(F.lit("SOL"), F.col("import_set_no"), F.lit(".txt")).alias("lines_file"))
+    names = [F.concat(F.lit(start), F.col("import_set_no"), F.lit(".txt")).alias(name)
+             for start, name in (("SOH", "header_file"), ("SOL", "lines_file"))]
     results = write_text_files(
-        named.withColumn("names", F.array("header_file", "lines_file"))
-        .withColumn("texts", F.array("header_text", "lines_text")), out_dir,
-        "import_set_no")
+        rendered.select("import_set_no", F.col("line_count").cast("int").alias("line_count"),
+                        F.array(*names).alias("names"),
+                        F.array("header_text", "lines_text").alias("texts")),
+        out_dir, "import_set_no")
     unsafe = ~F.col("import_set_no").rlike(SAFE_SET.pattern)
     return results.select(
-        "import_set_no", "header_file", "lines_file", "header_text", "lines_text",
-        F.col("line_count").cast("int").alias("line_count"),
-        (F.col("written") & ~unsafe).alias("written"),
+        "import_set_no", *names, "line_count", (F.col("written") & ~unsafe).alias("written"),
         F.when(unsafe, F.lit("set number is not safe in a file name"))
         .otherwise(F.col("error")).alias("error"))
 
 
+def with_file_texts(sets: DataFrame, out_dir: str) -> DataFrame:
+    """Exported sets with the texts of their two files as they were written."""
+    if sets.isEmpty():  # then there may be no folder either
+        return sets.withColumns({"header_text": F.lit(""), "lines_text": F.lit("")})
+    files = read_import_files(sets.sparkSession, out_dir)
+    for kind in ("header", "lines"):
+        sets = sets.join(files.select(F.col("file_name").alias(f"{kind}_file"),
+                                      F.col("content").alias(f"{kind}_text")), f"{kind}_file")
+    return sets
+
+
 def mark_exported(results: DataFrame, ledger_path: str, batch_id: int) -> DataFrame:
     """Append sets whose two files were written to the ledger; return the ledger after.
 
@@ -296,9 +304,8 @@ def export_orders(staged_header: DataFrame, staged_line: DataFrame, out_dir: str
     sets = exportable_sets(staged_header, staged_line, ledger, with_records=True)
     results = write_import_files(sets.where("exportable"), out_dir)
     after = mark_exported(results, ledger_path, batch_id)
-    exported = results.where("written").select(
-        "import_set_no", "header_file", "lines_file", "header_text", "lines_text",
-        "line_count")
+    exported = with_file_texts(results.where("written"), out_dir).select(
+        "import_set_no", "header_file", "lines_file", "header_text", "lines_text", "line_count")
     skipped = sets.where(~F.col("exportable")).select("import_set_no", "has_header",
                                                       "line_count")
     failed = results.where(~F.col("written")).select("import_set_no", "error")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.plans.export import export_orders, read_import_files, read_ledger
+from ledgerline.plans.export import export_orders, read_ledger, with_file_texts
 from ledgerline.schemas import schema_of
 from ledgerline.session import scratch_folder
 
@@ -60,13 +60,8 @@ def exported_sets(spark: SparkSession, ledger_path: str, out_dir: str) -> DataFr
     named = ledger.select("import_set_no", *[
         F.concat(F.lit(start), F.col("import_set_no"), F.lit(".txt")).alias(name)
         for start, name in (("SOH", "header_file"), ("SOL", "lines_file"))])
-    if ledger.isEmpty():
-        return named.withColumns({"header_text": F.lit(""), "lines_text": F.lit("")})
-    files = read_import_files(spark, out_dir)
-    for kind in ("header", "lines"):
-        named = named.join(files.select(F.col("file_name").alias(f"{kind}_file"),
-                                        F.col("content").alias(f"{kind}_text")), f"{kind}_file")
-    return named.select("import_set_no", "header_file", "lines_file", "header_text", "lines_text")
+    return with_file_texts(named, out_dir).select(
+        "import_set_no", "header_file", "lines_file", "header_text", "lines_text")
 
 
 def run_export_stream(spark: SparkSession, root: str) -> DataFrame:
