@@ -18,6 +18,8 @@ from ledgerline.session import checkpoint_dir
 
 DEFAULT_PAGE_SIZE = 500
 MAX_PAGE_SIZE = 2000
+#: Pages that end within so many rows are taken from each task's first rows.
+NEAR_ROWS = 100_000
 
 
 def nest_children(children: DataFrame, keys: Sequence[str], order: Sequence[Column],
@@ -107,13 +109,20 @@ def page(df: DataFrame, order: Sequence[Column], page_no: int, size: int,
          position: str | None = None) -> DataFrame:
     """The sorted slice at offset ``(page - 1) * size``, optionally with its position.
 
-    Positions come from :func:`number_rows`, so no task sorts all rows before the page,
-    however deep it is. ``order`` must end in a unique column for pages not to overlap.
+    For pages near the beginning each task keeps only its first rows. For deeper ones positions
+    come from :func:`number_rows`, so no task ever sorts all rows before the page. ``order``
+    must end in a unique column for pages not to overlap.
     """
-    start = (max(1, int(page_no)) - 1) * size
-    numbered = number_rows(df, order, name=position or "_pos")
-    out = numbered.where((F.col(position or "_pos") > start)
-                         & (F.col(position or "_pos") <= start + size)).orderBy(*order)
+    start, name = (max(1, int(page_no)) - 1) * size, position or "_pos"
+    if start + size <= NEAR_ROWS:
+        rows = df.orderBy(*order).offset(start).limit(size)
+        # No more rows than the page has.
+        numbered = rows.withColumn(name, (F.row_number().over(Window.orderBy(*order)) + start)
+                                   .cast("long"))
+    else:
+        numbered = number_rows(df, order, name=name)
+        numbered = numbered.where(F.col(name).between(start + 1, start + size))
+    out = numbered.orderBy(*order)
     return out if position else out.drop("_pos")
 
 

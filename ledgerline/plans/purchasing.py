@@ -28,6 +28,7 @@ from ledgerline.functions.columns import (
     trim_ws,
     ts_literal,
 )
+from ledgerline.operators.components import staged
 from ledgerline.operators.shaping import (
     attach_children,
     clamp_page_size,
@@ -401,13 +402,11 @@ def run_page_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_po_document_json(spark: SparkSession, root: str) -> DataFrame:
-    """Write every purchase order as a line of JSON and return what the folder holds."""
-    docs = documents_as_json(purchase_orders(Tables(spark, root), sort=False), "po_no")
-    folder = scratch_folder(spark, "purchase-orders")
-    write_json_lines(docs, folder)
-    lines = spark.read.text(folder)
-    return lines.select(F.get_json_object("value", "$.po_no").cast("long").alias("po_no"),
-                        F.col("value").alias("json"))
+    """Write every purchase order as a line of JSON and return the same documents by number."""
+    docs = staged(documents_as_json(purchase_orders(Tables(spark, root), sort=False), "po_no"),
+                  "purchase-orders-json")
+    write_json_lines(docs, scratch_folder(spark, "purchase-orders"))
+    return docs
 
 
 # Reference SQL (DuckDB) for the flat purchase-order jobs, used to check them.
