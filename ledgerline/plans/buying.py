@@ -93,8 +93,7 @@ def items_ordered_together(po_line: DataFrame, min_orders: int = 10) -> DataFram
 
     ``share`` is how often the second item comes along with the first, ``lift`` how many times
     that exceeds its share of all orders. Items in fewer orders can't be part of such a pair
-    and leave before pairs are made. Each item of an order is paired on its own, so the pairs
-    of a long order are made by many tasks, which add them up before they are shuffled.
+    and leave before pairs are made. Tasks add up the pairs they make before these are shuffled.
     """
     bought = (po_line.where("inv_mast_uid IS NOT NULL")
               .select("po_no", "company_no", "inv_mast_uid").distinct())
