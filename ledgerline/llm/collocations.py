@@ -252,7 +252,16 @@ def collocations(docs: DataFrame, longest: int = 3, min_count: int = 10, inside_
     pointers = (counts.where((F.col("place") % 16 > 1) & (F.col("doc") != NO_ID)).groupBy("doc")
                 .agg(F.collect_list(F.struct(*KEY, "n", "place")).alias("found"))
                 .select("doc", "found.key", "found.key2", "found.n", "found.place"))
-    cuts = staged(texts.join(pointers, "doc").mapInPandas(
+    # Most texts have no pointer and need not move.
+    held = docs.sparkSession.sparkContext.broadcast(
+        _filter(pointers.select(F.xxhash64("doc").alias("key"))))
+
+    @F.pandas_udf("boolean")
+    def may_be_read(keys: pd.Series) -> pd.Series:
+        return pd.Series(_passes(held.value, keys.to_numpy().view(np.uint64)))
+
+    read_texts = texts.where(may_be_read(F.xxhash64("doc")))
+    cuts = staged(read_texts.join(pointers, "doc").mapInPandas(
         _read_phrases, "lang string, language long, phrase string, size int, a long, cut int, "
         "key long, key2 short, left long, left2 short, right long, right2 short")
         .dropDuplicates([*KEY, "cut"]), "phrase-cuts")
