@@ -5,11 +5,15 @@ takes the rest. What matters for packing is then a piece's length alone, and the
 as many lengths as a sequence has tokens. So the search works on the number of pieces of
 each length, which stays small however large the corpus is, and covers all of it at once.
 
-The search is bin completion: around the longest piece left, it lists the fillings that no
-other filling improves, least waste first, repeats the chosen one as often as the pieces
-last, and turns back when the waste so far rules out fewer sequences than the best packing
-known. Best-fit packing is the first one known. The search ends when the number of
-sequences meets the lower bound, or after ``STEPS`` steps with the best packing found.
+The search is bin completion: around the longest piece left, it goes through the fillings
+that no other filling improves, least waste first. It repeats the chosen one as often as the
+pieces last, then less often, and turns back when the waste so far rules out fewer sequences
+than the best packing known. Best-fit packing is the first one known. The search ends when
+the number of sequences meets a lower bound, or when nothing is left to try. Its only limit
+is the number of ``STEPS``, after which the best packing found is taken.
+
+NULL and empty texts are documents of one token, the end. Repeated rows are packed as often
+as they occur, pieces of equal length in any order, and an empty table needs no sequences.
 """
 
 from __future__ import annotations
@@ -26,44 +30,73 @@ from ledgerline.llm.tokens import encoder, tokenizer_file
 from ledgerline.operators.components import staged
 
 SEQUENCE = 1024
-STEPS = 2_000
-#: Fillings looked at around one piece, and pieces tried at each place in them.
-FILLINGS, TRIES = 40, 6
+#: Fillings that the search looks at; without a limit it could take for ever.
+STEPS = 20_000
 
 #: A way to fill a sequence: its piece lengths, longest first.
 Filling = tuple[int, ...]
 
 
-def fillings(room: int, counts: dict[int, int]) -> list[tuple[int, Filling]]:
-    """(waste, lengths) of fillings for ``room``, least waste first.
-
-    A filling is left out if a longer piece at hand fits in place of one of its pieces.
-    """
-    lengths = sorted((x for x, n in counts.items() if n and x <= room), reverse=True)
-    found: list[tuple[int, Filling]] = []
-
-    def extend(room: int, first: int, chosen: Filling) -> bool:
-        """Add pieces from ``lengths[first:]``; True once the search can end."""
-        tried = 0
-        for i in range(first, len(lengths)):
+def _undominated(filling: Filling, waste: int, left: dict[int, int]) -> bool:
+    """Whether no piece in ``left`` fits in place of some pieces of ``filling``, or none, that
+    are no longer than it together."""
+    def reached(pieces: Filling) -> int:
+        """A bit for each length that would fit in place of some of the pieces."""
+        sums = 1
+        for x in pieces:
+            sums |= sums << x
+        width = waste
+        while width:
+            step = (width + 1) // 2
+            sums, width = sums | sums << step, width - step
+        return sums
+
+    own = set(filling)
+    sums = reached(filling)
+    if any(sums >> y & 1 for y in left if y not in own):
+        return False
+    return not any(reached(tuple(x for x in filling if x != y)) >> y & 1
+                   for y in own if y in left)
+
+
+def fillings(room: int, counts: dict[int, int],
+             after: Filling | None = None) -> Iterator[tuple[int, Filling]]:
+    """(waste, lengths) of all ways to fill ``room`` from ``counts``, least waste first and
+    longer pieces before shorter ones; with ``after``, those that follow it in this order."""
+    lengths = sorted((x for x in counts if x <= room), reverse=True)
+    # A bit for each sum that the lengths from a place on can make.
+    sums, within = [1], (2 << room) - 1
+    for x in reversed(lengths):
+        reach, copies, step = sums[-1], min(counts[x], room // x), 1
+        while copies:
+            step = min(step, copies)
+            reach, copies, step = (reach | reach << step * x) & within, copies - step, 2 * step
+        sums.append(reach)
+    sums.reverse()
+
+    def exact(total: int, i: int, after: Filling | None) -> Iterator[Filling]:
+        if not total:
+            if after is None:
+                yield ()
+            return
+        while sums[i] >> total & 1:
             x = lengths[i]
-            if x > room or chosen.count(x) >= counts[x]:
+            i += 1
+            if after and x > after[0]:
                 continue
-            if extend(room - x, i, (*chosen, x)):
-                return True
-            tried += 1
-            if tried == TRIES:
-                break
-        if not tried:
-            better = any(x < y <= x + room and counts[y] > chosen.count(y)
-                         for x in set(chosen) for y in range(x + 1, x + room + 1) if y in counts)
-            if not better:
-                found.append((room, chosen))
-            return room == 0 or len(found) >= FILLINGS
-        return False
+            most = min(counts[x], total // x)
+            if after and x == after[0]:
+                most = min(most, after.count(x))
+            for n in range(most, 0, -1):
+                if sums[i] >> total - n * x & 1:
+                    same = after and after[:n] == (x,) * n and after.count(x) == n
+                    for rest in exact(total - n * x, i, after[n:] if same else None):
+                        yield (x,) * n + rest
 
-    extend(room, 0, ())
-    return sorted(found, key=lambda f: (f[0], len(f[1])))
+    first = 0 if after is None else room - sum(after)
+    for waste in range(first, room + 1):
+        for filling in exact(room - waste, 0, after if waste == first else None):
+            yield waste, filling
 
 
 def _used(counts: dict[int, int], filling: Filling, times: int) -> dict[int, int]:
@@ -90,6 +123,25 @@ def best_fit(counts: dict[int, int], size: int) -> list[tuple[Filling, int]]:
     return plan
 
 
+def fewest_possible(counts: dict[int, int], size: int) -> int:
+    """A number of sequences that no packing can do without.
+
+    Pieces over half a sequence never share one. Of the smaller pieces, those of at least
+    ``least`` fit only beside pieces that leave so much room.
+    """
+    number = np.zeros(size + 1, np.int64)
+    for x, n in counts.items():
+        number[x] = n
+    tokens, half = number * np.arange(size + 1), size // 2
+    bound = -(-int(tokens.sum()) // size)
+    for least in range(1, half + 1):
+        joined = slice(half + 1, size - least + 1)
+        room = number[joined].sum() * size - tokens[joined].sum()
+        more = max(0, -(-int(tokens[least:half + 1].sum() - room) // size))
+        bound = max(bound, int(number[half + 1:].sum()) + more)
+    return bound
+
+
 def pack_lengths(counts: dict[int, int], size: int = SEQUENCE,
                  steps: int = STEPS) -> list[tuple[Filling, int]]:
     """Fillings, and how many sequences each fills, that use every piece in ``counts``.
@@ -100,33 +152,47 @@ def pack_lengths(counts: dict[int, int], size: int = SEQUENCE,
     total = sum(x * n for x, n in counts.items())
     best = best_fit(counts, size)
     fewest = sum(n for _, n in best)
-    bound = -(-total // size)
+    bound = fewest_possible(counts, size)
 
-    def choices(counts: dict[int, int], waste: int) -> Iterator[tuple[Filling, int, int]]:
+    def choices(counts: dict[int, int], waste: int,
+                last: Filling) -> Iterator[tuple[Filling, int, int] | None]:
+        """(filling, times, waste of each) around the longest piece; None for a filling that
+        another one improves. Fillings of one longest piece come in order, after ``last``."""
         longest = max(counts)
-        for lost, rest in fillings(size - longest, _used(counts, (longest,), 1)):
-            spare = (fewest - 1) * size - total - waste
-            if lost > spare:
+        after = last[1:] if last[:1] == (longest,) else None
+        for lost, rest in fillings(size - longest, _used(counts, (longest,), 1), after):
+            filling = (longest, *rest)
+            times = _times(counts, filling)
+            if lost > (fewest - 1) * size - total - waste:
                 return
-            times = _times(counts, (longest, *rest))
-            yield (longest, *rest), min(times, spare // lost) if lost else times, lost
+            if not _undominated(rest, lost, _used(counts, filling, 1)):
+                yield None
+                continue
+            while times:
+                if lost:
+                    times = min(times, ((fewest - 1) * size - total - waste) // lost)
+                    if times < 1:
+                        break
+                yield filling, times, lost
+                times -= 1
 
     plan: list[tuple[Filling, int]] = []
-    path = [(choices(counts, 0), counts, 0)] if counts else []
+    path = [(choices(counts, 0, ()), counts, 0)] if counts else []
     while path and fewest > bound and steps:
         steps -= 1
         options, left, waste = path[-1]
-        choice = next(options, None)
+        choice = next(options, ())
         if choice is None:
+            continue
+        del plan[len(path) - 1:]
+        if not choice:
             path.pop()
-            del plan[len(path) - 1 if path else 0:]
             continue
         filling, times, lost = choice
-        del plan[len(path) - 1:]
         plan.append((filling, times))
         left, waste = _used(left, filling, times), waste + lost * times
         if left:
-            path.append((choices(left, waste), left, waste))
+            path.append((choices(left, waste, filling), left, waste))
         elif (n := sum(t for _, t in plan)) < fewest:
             best, fewest = list(plan), n
     return best

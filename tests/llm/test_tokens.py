@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerline.llm.packing import cut_documents, pack_lengths, place_pieces
+from ledgerline.llm.packing import cut_documents, fewest_possible, pack_lengths, place_pieces
 from ledgerline.llm.token_files import open_token_file, read_token_files, write_token_files
 from ledgerline.llm.tokens import encoder, tokenizer_file
 from tests.llm.made import DOCUMENTS, frame, words
@@ -68,9 +68,13 @@ def fewest_bins(items: list[int], size: int) -> int:
 
 def test_packing_small_sets_is_optimal():
     rng = random.Random(1)
-    for _ in range(150):
-        size = rng.choice([7, 10, 20])
-        items = [rng.randint(1, size) for _ in range(rng.randint(0, 8))]
+    cases = [(100, [60, 55, 50, 35, 25, 22, 20, 18, 15])]  # best fit takes 4 sequences, not 3
+    for _ in range(600):
+        size = rng.choice([7, 10, 20, 100])
+        longest = rng.choice([size, size // 2])
+        cases.append((size, [rng.randint(1 + size // 10, longest)
+                             for _ in range(rng.randint(0, 10))]))
+    for size, items in cases:
         plan, used = pack_lengths({x: items.count(x) for x in items}, size), []
         for filling, times in plan:
             assert sum(filling) <= size
@@ -79,6 +83,18 @@ def test_packing_small_sets_is_optimal():
         assert sum(times for _, times in plan) == fewest_bins(items, size)
 
 
+def test_packing_many_pieces_comes_near_the_bound():
+    rng = random.Random(8)
+    counts = {x: rng.randint(1, 10**6) for x in range(1, 129)}
+    used = dict.fromkeys(counts, 0)
+    plan = pack_lengths(counts, 128)
+    for filling, times in plan:
+        for x in filling:
+            used[x] += times
+    assert used == counts
+    assert sum(times for _, times in plan) <= 1.002 * fewest_possible(counts, 128)
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     texts = ODD + [" ".join(words(n, n)) for n in (3, 50, 900, 4000)] * 3
     pieces = cut_documents(frame(spark, texts).repartition(4), tokenizer_file(FILES[0]), size=256)
