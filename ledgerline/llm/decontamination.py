@@ -11,7 +11,8 @@ An item found this way is confirmed on the whole document: of the word shingles
 question, and of those of its answer, at least ``OVERLAP`` must occur in the document. The
 answer is the item's last sentence where no column names it. Words are runs of letters and
 digits in lower case. Items and documents that are NULL or have no words match nothing; an
-item of one word matches only a document of that word alone.
+item of one word matches only a document of that word alone. Repeated rows of documents each
+get their matches, repeated items are each found, and items with equal scores all come back.
 """
 
 from __future__ import annotations
@@ -24,10 +25,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from ledgerline.llm.features import word_hashes
 from ledgerline.llm.shingles import WORDS, shingle_hashes
 from ledgerline.llm.tables import read
+from ledgerline.operators.components import staged
 
 SHARE, OVERLAP = 0.5, 0.8
 #: Word pairs in a passage, at least. Passages hold twice the longest item and overlap by
@@ -35,7 +38,7 @@ SHARE, OVERLAP = 0.5, 0.8
 PASSAGE = 128
 #: Postings in a block with one upper bound.
 BLOCK = 32
-#: Characters of test items that one index holds; more items are searched in turns.
+#: Characters of test items that one index holds; more items are spread over several.
 INDEX_CHARS = 50_000_000
 K1, B = 1.2, 0.75
 
@@ -68,6 +71,25 @@ def pairs_of(texts) -> tuple[np.ndarray, np.ndarray]:
     return shingle_hashes(*words_of(texts), 2)
 
 
+@dataclass
+class ItemStatistics:
+    """What the weights of one index need to know about all items."""
+
+    items: int
+    mean: float                   # word pairs in an item
+    longest: int
+    terms: np.ndarray             # sorted hashes of word pairs
+    found_in: np.ndarray          # [terms], the number of items with each
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, offsets: np.ndarray) -> ItemStatistics:
+        sizes = np.diff(offsets)
+        distinct = [np.unique(hashes[a:b]) for a, b in zip(offsets, offsets[1:])]
+        return cls(len(sizes), float(sizes.mean()) if len(sizes) else 0.0,
+                   int(sizes.max(initial=0)),
+                   *np.unique(np.concatenate([hashes[:0], *distinct]), return_counts=True))
+
+
 @dataclass
 class ItemIndex:
     """Posting lists over test items; ``weights`` are shares of an item's full score."""
@@ -85,16 +107,20 @@ class ItemIndex:
     passage: int
 
     @classmethod
-    def build(cls, keys: list, questions: list[str], answers: list[str]) -> ItemIndex:
+    def build(cls, keys: list, questions: list[str], answers: list[str],
+              overall: ItemStatistics | None = None) -> ItemIndex:
+        """An index of the given items, which are all there are unless ``overall`` tells more."""
         hashes, offsets = pairs_of([f"{q or ''} {a or ''}" for q, a in zip(questions, answers)])
+        overall = overall or ItemStatistics.of(hashes, offsets)
         sizes = np.diff(offsets)
         owner = np.repeat(np.arange(len(keys)), sizes)
         terms, term = np.unique(hashes, return_inverse=True)
         pairs, times = np.unique(term * max(1, len(keys)) + owner, return_counts=True)
         term, item = pairs // max(1, len(keys)), pairs % max(1, len(keys))
         found_in = np.bincount(term, minlength=len(terms))
-        rarity = np.log(1 + (len(keys) - found_in + 0.5) / (found_in + 0.5))
-        longer = sizes[item] / max(1.0, sizes.mean() if len(sizes) else 1.0)
+        spread = overall.found_in[np.searchsorted(overall.terms, terms)]
+        rarity = np.log(1 + (overall.items - spread + 0.5) / (spread + 0.5))
+        longer = sizes[item] / max(1.0, overall.mean)
         weights = rarity[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * longer))
         weights /= np.bincount(item, weights, len(keys))[item]
         first = np.concatenate(([0], np.cumsum(found_in))).astype(np.int64)
@@ -108,7 +134,7 @@ class ItemIndex:
                 break
             common, telling[t] = max(common, owed[item[own]].max()), 0
         return cls(keys, _shingled(questions), _shingled(answers), terms, first, item, weights,
-                   most, telling, SHARE - common, max(PASSAGE, 2 * int(sizes.max(initial=0))))
+                   most, telling, SHARE - common, max(PASSAGE, 2 * overall.longest))
 
     def search(self, terms: np.ndarray) -> dict[int, float]:
         """Items whose score for the distinct ``terms`` is at least ``SHARE``."""
@@ -190,21 +216,45 @@ class ItemIndex:
         return rows
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def _pairs(texts: pd.Series) -> pd.Series:
+    hashes, offsets = pairs_of(texts)
+    return pd.Series([hashes[a:b].view(np.int64) for a, b in zip(offsets, offsets[1:])],
+                     dtype=object)
+
+
 def item_indexes(items: DataFrame, id_col: str = "item_id", text_col: str = "text",
-                 answer_col: str | None = None) -> list[ItemIndex]:
-    """Indexes that together hold all items, each small enough to send to every executor."""
-    items = items.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
-    chars = items.agg(F.sum(F.length(text_col))).first()[0] or 0
-    turns, indexes = 1 + chars // INDEX_CHARS, []
-    for turn in range(turns):
-        answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
-        rows = (items.where(F.pmod(F.xxhash64(id_col), F.lit(turns)) == turn)
-                .select(F.col(id_col).alias("key"), F.col(text_col).alias("text"),
-                        answer.alias("answer")).collect())
-        pairs = [(r["text"], r["answer"] or "") if answer_col else question_and_answer(r["text"])
-                 for r in sorted(rows, key=lambda r: r["key"])]
-        indexes.append(ItemIndex.build(sorted(r["key"] for r in rows), [q for q, _ in pairs],
-                                       [a for _, a in pairs]))
+                 answer_col: str | None = None, chars: int = INDEX_CHARS) -> list[ItemIndex]:
+    """Indexes that together hold all items, each of about ``chars`` characters at most.
+
+    Word weights and the length of passages come from all items, so the number of indexes
+    does not change what is found.
+    """
+    answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
+    items = items.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("key"), F.col(text_col).alias("text"), answer.alias("answer"))
+    whole = F.concat_ws(" ", "text", "answer")
+    turns = 1 + (items.agg(F.sum(F.length(whole))).first()[0] or 0) // chars
+    turn = F.pmod(F.xxhash64("key"), F.lit(turns))
+    paired = staged(items.select(turn.alias("turn"), _pairs(whole).alias("pairs")), "item-pairs")
+    count, mean, longest = paired.agg(F.count(F.lit(1)), F.avg(F.size("pairs")),
+                                      F.max(F.size("pairs"))).first()
+    spread = (paired.select("turn", F.explode(F.array_distinct("pairs")).alias("pair"))
+              .groupBy("pair")
+              .agg(F.count(F.lit(1)).alias("n"), F.collect_set("turn").alias("turns")))
+    indexes = []
+    for n in range(turns):
+        pairs = spread.where(F.array_contains("turns", F.lit(n).cast("long"))).select(
+            "pair", "n").toPandas()
+        terms = pairs["pair"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(terms)
+        overall = ItemStatistics(count, mean or 0.0, longest or 0, terms[order],
+                                 pairs["n"].to_numpy(np.int64)[order])
+        rows = sorted(items.where(turn == n).collect(), key=lambda r: r["key"])
+        parts = [(r["text"], r["answer"] or "") if answer_col else question_and_answer(r["text"])
+                 for r in rows]
+        indexes.append(ItemIndex.build([r["key"] for r in rows], [q for q, _ in parts],
+                                       [a for _, a in parts], overall))
     return indexes
 
 

@@ -52,6 +52,27 @@ def test_documents_with_test_items(spark):
     assert frame(spark, texts).where(F.size(D.contained_items(nothing, "text")) > 0).count() == 0
 
 
+def test_several_indexes_find_what_one_finds(spark):
+    rng = random.Random(6)
+    vocabulary = ["the", "of", "and"] * 4 + [f"w{i}" for i in range(30)]
+    items = [" ".join(rng.choices(vocabulary, k=rng.randint(2, 80))) for _ in range(120)]
+    texts = [" ".join(rng.choices(vocabulary, k=60) + rng.choice(items).split()[rng.randint(0, 3):])
+             for _ in range(200)]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = []
+    for chars in (D.INDEX_CHARS, 5_000):
+        indexes = D.item_indexes(table, chars=chars)
+        rows = frame(spark, texts).select(
+            "doc_id", F.explode(D.contained_items(indexes, "text")).alias("m")).select(
+            "doc_id", "m.item_id", F.round("m.score", 9), "m.question_overlap").collect()
+        found.append((len(indexes), sorted(map(tuple, rows))))
+    assert found[0][0] == 1 and found[1][0] > 2
+    assert found[0][1] == found[1][1] and len(found[0][1]) > 100
+    alone = D.ItemIndex.build(list(range(120)), *zip(*map(D.question_and_answer, items)))
+    assert sorted((i, m[0]) for i, ms in enumerate(alone.matches(texts)) for m in ms) == [
+        row[:2] for row in found[0][1]]
+
+
 @pytest.fixture
 def corpus(spark, tmp_path):
     """A folder with good and bad documents, copies, near copies, test items and odd rows."""
