@@ -1,24 +1,22 @@
 """Phrases whose words occur together far more often than apart, per language.
 
-Phrases are counted as fingerprints, never as text. Words become 64-bit hashes; prefix sums of
-a polynomial over them give the fingerprint of any run of words by one subtraction. Each task
-counts the fingerprints of its own texts, and only these counts are shuffled, each with a
-pointer to one occurrence: a document and a position in it.
+Phrases are counted as fingerprints, never as text. A word's fingerprint is a 64-bit hash of it
+and its language; that of a longer run of words is made from the fingerprints of its first and
+its last part, each one word shorter. These two parts also tell runs apart exactly where they are
+counted. The last four bits of a fingerprint hold the run's number of words.
 
-Few pairs of words are frequent, so they are counted first. A filter of fixed size remembers the
-frequent ones, and the second scan counts only those longer runs all of whose pairs pass it.
-The filter never loses a frequent phrase; when it fills up, more rare ones are shuffled.
+Most runs of words are rare, so a first scan counts only the upper half of their fingerprints,
+which takes two bytes a run to shuffle. A filter of fixed size remembers those found often enough,
+and the second scan counts only the runs that pass it, exactly. The filter never loses a frequent
+phrase; when it fills up, more rare ones are shuffled.
 
-At last each frequent phrase is read once, at its pointer. Its fingerprint is taken again from
-the text there, so a pointer that leads elsewhere is noticed. A second, short hash is part of
-every fingerprint's key and tells apart phrases that share the first.
+Scores follow from these counts alone, so a last scan reads only the phrases that are returned.
 
 * Texts are lower-cased (A-Z only) and split into pieces at ``.,;:!?`` and line ends, pieces
   into words at spaces and tabs. Phrases don't cross pieces. NULL counts as the empty text, and
   a NULL language as ``und``.
-* Repeated rows are further occurrences. Texts without an id can't be pointed to: their phrases
-  count, but those that occur nowhere else are left out. Ties are broken by phrase. An empty
-  table gives an empty result, and other columns don't matter.
+* Repeated rows are further occurrences. Ties are broken by phrase. An empty table gives an empty
+  result, and other columns don't matter.
 """
 
 from __future__ import annotations
@@ -29,8 +27,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from ledgerline.llm.features import mixed, word_hashes
 from ledgerline.llm.tables import read
@@ -39,17 +38,17 @@ from ledgerline.operators.components import staged
 #: Characters whose texts are read at a time, and words whose phrases are counted at a time. A
 #: longer text is read alone.
 GROUP, SLICE = 1 << 21, 1 << 19
+#: Runs of words that a task gathers before it passes on their halves, and their counts.
+HALVES_HELD, COUNTS_HELD = 1 << 21, 1 << 19
 #: The filter's size as a power of two, in bits, and that of the parts it is built in.
-FILTER_BITS, PART_BITS = 26, 20
+FILTER_BITS, PART_BITS = 27, 20
+#: Upper halves of fingerprints are counted in parts of so many blocks of 2**16 values.
+BLOCKS = 64
 
 _BREAK = b"\n"
 _CLEAN = bytes.maketrans(string.ascii_uppercase.encode() + b".,;:!?\n\v\f\r",
                          string.ascii_lowercase.encode() + _BREAK * 10)
-_BASES = (0x9E3779B97F4A7C15 | 1, 0xC2B2AE3D27D4EB4F | 1)
-
-KEY = ["key", "key2"]
-#: Stands for a missing id; the largest, so that pointers prefer documents with one.
-NO_ID = 2**63 - 1
+_SIZE = np.uint64(15)
 
 
 def _clean(text: str | None) -> bytes:
@@ -64,44 +63,10 @@ def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 _BREAK_HASH = _words([_BREAK])[0][0]
 
 
-class Runs:
-    """Fingerprints of runs of words, for a sequence of word hashes and their languages."""
-
-    powers: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def __init__(self, hashes: np.ndarray, languages: np.ndarray):
-        if not Runs.powers or len(Runs.powers[0][0]) <= len(hashes):
-            Runs.powers = [self._powers(base, len(hashes) + 1) for base in _BASES]
-        self.languages = languages
-        self.breaks = np.concatenate(([0], np.cumsum(hashes == _BREAK_HASH)))
-        self.sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(
-            h * up[:len(h)], dtype=np.uint64)))
-            for h, (up, _) in zip((hashes, mixed(hashes)), Runs.powers)]
-
-    @staticmethod
-    def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Powers of ``base`` and of its inverse modulo 2**64."""
-        def row(x: int) -> np.ndarray:
-            steps = np.full(n, x % 2**64, np.uint64)
-            steps[0] = 1
-            return np.cumprod(steps, dtype=np.uint64)
-        return row(base), row(pow(base, -1, 2**64))
-
-    def starts(self, size: int) -> np.ndarray:
-        """Where the runs of ``size`` words begin that lie within one piece."""
-        return np.flatnonzero(self.breaks[size:] == self.breaks[:len(self.breaks) - size])
-
-    def hashed(self, which: int, starts: np.ndarray, size: int) -> np.ndarray:
-        """The first or second hash of the runs of ``size`` words that begin at ``starts``."""
-        sums, (_, down) = self.sums[which], Runs.powers[which]
-        return mixed((sums[starts + size] - sums[starts]) * down[starts]
-                     + self.languages[starts] + np.uint64(size))
-
-    def keys(self, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Both parts of the keys of runs; the second has 16 bits."""
-        second = self.hashed(1, starts, size) >> np.uint64(48)
-        return (self.hashed(0, starts, size).view(np.int64),
-                second.astype(np.uint16).view(np.int16))
+def _joined(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Fingerprints of runs from those of their parts without the last and the first word."""
+    return (mixed(first * np.uint64(0x9E3779B97F4A7C15) + last) & ~_SIZE) | (
+        (first & _SIZE) + np.uint64(1))
 
 
 def _groups(batches) -> Iterator[pd.DataFrame]:
@@ -112,26 +77,89 @@ def _groups(batches) -> Iterator[pd.DataFrame]:
             yield part
 
 
-def _slices(rows: pd.DataFrame, longest: int) -> Iterator[tuple[Runs, int, int, np.ndarray]]:
-    """The runs of a group of texts, up to ``SLICE`` words at a time.
+def _runs(hashes: np.ndarray, offsets: np.ndarray, language: pd.Series, longest: int,
+          kept: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """All runs of up to ``longest`` words, for up to ``SLICE`` words and one size at a time.
 
-    With each slice come the first word's number, the number of words that may begin a run,
-    and where the texts begin.
+    Each comes with the number of its first word, its fingerprint and those of its two parts; a
+    single word's are itself and its language. With the filter ``kept``, runs of several words
+    are left out unless they and all runs inside them pass it.
     """
-    hashes, offsets = _words([_clean(t) for t in rows["text"]])
-    languages = np.repeat(rows["language"].to_numpy().view(np.uint64), np.diff(offsets))
+    languages = np.repeat(language.to_numpy().view(np.uint64) & ~_SIZE, np.diff(offsets))
     for at in range(0, len(hashes), SLICE):
         part = slice(at, at + SLICE + longest - 1)
-        yield Runs(hashes[part], languages[part]), at, min(SLICE, len(hashes) - at), offsets
+        whole = hashes[part] != _BREAK_HASH
+        runs = (mixed(hashes[part] + languages[part]) & ~_SIZE) | np.uint64(1)
+        starts = np.flatnonzero(whole[:SLICE])
+        yield at + starts, runs[starts], runs[starts], languages[part][starts]
+        for _ in range(1, longest):
+            parts, runs = runs, _joined(runs[:-1], runs[1:])
+            whole = whole[:-1] & whole[1:]
+            if kept is not None:
+                whole &= _passes(kept, runs)
+            starts = np.flatnonzero(whole[:SLICE])
+            yield at + starts, runs[starts], parts[starts], parts[starts + 1]
+
+
+def _half_counts(longest: int, min_count: int) -> Callable:
+    """Lists the upper halves of the fingerprints of all runs of 2 to ``longest`` words.
+
+    They are sorted and stored by their lower 16 bits, with the number of values in each block.
+    None is listed more than ``min_count`` times at once, as more would not matter.
+    """
+    def packed(held: list[np.ndarray]) -> pd.DataFrame:
+        halves = np.sort(np.concatenate(held))
+        more = np.ones(len(halves), bool)
+        more[min_count:] = halves[min_count:] != halves[:-min_count]
+        halves = halves[more]
+        blocks = np.bincount(halves >> np.uint32(16), minlength=1 << 16).reshape(-1, BLOCKS)
+        ends = np.concatenate(([0], np.cumsum(blocks.sum(axis=1))))
+        found = np.flatnonzero(blocks.any(axis=1))
+        low, blocks = halves.astype(np.uint16), blocks.astype(np.uint32)
+        return pd.DataFrame({
+            "part": found, "blocks": [blocks[i].tobytes() for i in found],
+            "low": [low[ends[i]:ends[i + 1]].tobytes() for i in found]})
 
+    def counted(batches):
+        held, n = [], 0
+        for rows in _groups(batches):
+            words = _words([_clean(t) for t in rows["text"]])
+            for _, runs, _, _ in _runs(*words, rows["language"], longest):
+                if len(runs) and runs[0] & _SIZE > 1:
+                    held.append((runs >> np.uint64(32)).astype(np.uint32))
+                    n += len(runs)
+                if n >= HALVES_HELD:
+                    yield packed(held)
+                    held, n = [], 0
+        if held:
+            yield packed(held)
+    return counted
 
-def _pair_counts(batches):
-    """How often each pair of words occurs in a slice."""
-    for rows in _groups(batches):
-        for runs, _, room, _ in _slices(rows, 2):
-            starts = runs.starts(2)
-            keys, n = np.unique(runs.hashed(0, starts[starts < room], 2), return_counts=True)
-            yield pd.DataFrame({"key": keys.view(np.int64), "n": n})
+
+def _frequent_halves(min_count: int) -> Callable:
+    """The halves listed at least ``min_count`` times, as keys, from rows in order of parts."""
+    def frequent(part: int, rows: list[pd.DataFrame]) -> pd.DataFrame:
+        sizes = np.frombuffer(b"".join(b for r in rows for b in r["blocks"]), np.uint32)
+        low = np.frombuffer(b"".join(x for r in rows for x in r["low"]), np.uint16)
+        block = np.tile(np.arange(BLOCKS, dtype=np.uint32), len(sizes) // BLOCKS)
+        halves = np.sort((np.repeat(block, sizes) << np.uint32(16)) | low)
+        new = np.flatnonzero(np.concatenate(([True], halves[1:] != halves[:-1])))
+        often = halves[new[np.diff(np.append(new, len(halves))) >= min_count]]
+        keys = (often.astype(np.uint64) + np.uint64(part * BLOCKS << 16)) << np.uint64(32)
+        return pd.DataFrame({"key": keys.view(np.int64)})
+
+    def counted(batches):
+        part, held = None, []
+        for batch in batches:
+            for found, rows in batch.groupby("part"):
+                if held and found != part:
+                    yield frequent(part, held)
+                    held = []
+                part = int(found)
+                held.append(rows)
+        if held:
+            yield frequent(part, held)
+    return counted
 
 
 def _filter(keys: DataFrame) -> np.ndarray:
@@ -160,75 +188,95 @@ def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def _run_counts(pairs_kept: Broadcast, longest: int) -> Callable:
-    """Counts words, and the runs of up to ``longest`` words all of whose pairs pass.
+def _summed(runs: np.ndarray, key: np.ndarray, key2: np.ndarray, n: np.ndarray
+            ) -> tuple[np.ndarray, ...]:
+    """The same counts with one row per run; runs that share a fingerprint may have several."""
+    order = np.argsort(runs)
+    runs, key, key2 = runs[order], key[order], key2[order]
+    new = np.flatnonzero(np.concatenate((
+        [True], (key[1:] != key[:-1]) | (key2[1:] != key2[:-1])))[:len(runs)])
+    return runs[new], key[new], key2[new], np.add.reduceat(n[order], new) if len(new) else n
+
 
-    Single words have no pointer, since only phrases are read.
-    A run's ``place`` is its position in the text times 16, plus its number of words. A run of
-    no words stands for the language and counts all its words.
+def _run_counts(kept: Broadcast, longest: int) -> Callable:
+    """Counts words, and the runs of up to ``longest`` words that pass the filter.
+
+    ``key`` and ``key2`` are the fingerprints of a run's two parts. A language counts all its
+    words, with a ``key2`` of 0.
     """
+    def total(held: list[tuple]) -> pd.DataFrame:
+        _, key, key2, n = _summed(*map(np.concatenate, zip(*held)))
+        return pd.DataFrame({"key": key.view(np.int64), "key2": key2.view(np.int64), "n": n})
+
     def counted(batches):
+        held, rows_held = [], 0
         for rows in _groups(batches):
-            ids = rows["doc"].to_numpy()
-            for runs, at, room, offsets in _slices(rows, longest):
-                words = runs.starts(1)
-                own = words[words < room]
-                found, n = np.unique(runs.languages[own], return_counts=True)
-                yield pd.DataFrame({"key": found.view(np.int64), "key2": np.int16(0), "n": n,
-                                    "doc": 0, "place": 0})
-                pairs = runs.starts(2)
-                frequent = np.zeros(len(runs.breaks) + longest, np.int64)
-                frequent[pairs[_passes(pairs_kept.value, runs.hashed(0, pairs, 2))] + 1] = 1
-                frequent = np.cumsum(frequent)
-                for size in range(1, longest + 1):
-                    starts = own if size == 1 else runs.starts(size)
-                    starts = starts[starts < room]
-                    starts = starts[frequent[starts + size - 1] - frequent[starts] == size - 1]
-                    keys, keys2 = runs.keys(starts, size)
-                    # Runs that share only the first hash may make several rows each.
-                    order = np.argsort(keys)
-                    keys, keys2, starts = keys[order], keys2[order], starts[order] + at
-                    new = np.flatnonzero(np.concatenate((
-                        [True], (keys[1:] != keys[:-1]) | (keys2[1:] != keys2[:-1])))[:len(keys)])
-                    text = np.searchsorted(offsets, starts[new], "right") - 1
-                    pointers = {"doc": ids[text], "place": (starts[new] - offsets[text]) * 16
-                                + size} if size > 1 else {"doc": 0, "place": 1}
-                    yield pd.DataFrame({"key": keys[new], "key2": keys2[new], "n": np.diff(
-                        np.append(new, len(keys))), **pointers})
+            words = _words([_clean(t) for t in rows["text"]])
+            for _, runs, key, key2 in _runs(*words, rows["language"], longest, kept.value):
+                held.append(_summed(runs, key, key2, np.ones(len(runs), np.int64)))
+                rows_held += len(held[-1][0])
+                if len(runs) and runs[0] & _SIZE == 1:
+                    found, n = np.unique(key2, return_counts=True)
+                    held.append((found, found, np.zeros_like(found), n))
+                if rows_held >= COUNTS_HELD:
+                    yield total(held)
+                    held, rows_held = [], 0
+        if held:
+            yield total(held)
     return counted
 
 
-def _read_phrases(batches):
-    """Each frequent phrase as text, once for every place where it can be cut in two."""
-    for rows in _groups(batches):
-        texts = [_clean(t) for t in rows["text"]]
-        hashes, offsets = _words(texts)
-        words = [w for t in texts for w in t.replace(b"\t", b" ").split(b" ") if w]
-        text = np.repeat(np.arange(len(rows)), rows["key"].str.len())
-        language, lang = (rows[c].to_numpy()[text] for c in ("language", "lang"))
-        key, key2, n, place = (np.concatenate(rows[c].to_numpy())
-                               for c in ("key", "key2", "n", "place"))
-        runs = Runs(hashes, np.repeat(rows["language"].to_numpy().view(np.uint64),
-                                      np.diff(offsets)))
-        sizes, starts = place % 16, offsets[text] + place // 16
-        for size in np.unique(sizes):
-            # A pointer also meets other texts with its document's id.
-            own = np.flatnonzero((sizes == size) & (starts + size <= offsets[text + 1]))
-            found, found2 = runs.keys(starts[own], size)
-            own = own[(found == key[own]) & (found2 == key2[own])]
-            at = starts[own]
-            phrases = [b" ".join(words[i:i + size]).decode() for i in at.tolist()]
-            for cut in range(1, size):
-                left, right = runs.keys(at, cut), runs.keys(at + cut, size - cut)
-                yield pd.DataFrame({
-                    "lang": lang[own], "language": language[own], "phrase": phrases,
-                    "size": size, "a": n[own], "cut": cut, "key": key[own], "key2": key2[own],
-                    "left": left[0], "left2": left[1], "right": right[0], "right2": right[1]})
+@F.pandas_udf(LongType())
+def _fingerprint(key: pd.Series, key2: pd.Series) -> pd.Series:
+    """The fingerprint of a counted run."""
+    first, last = (k.to_numpy().view(np.uint64) for k in (key, key2))
+    return pd.Series(np.where(last & _SIZE > 0, _joined(first, last), first).view(np.int64))
+
+
+def _read_phrases(wanted: Broadcast, longest: int) -> Callable:
+    """Reads the phrases whose fingerprints pass the filter, each about once in a task."""
+    def found(batches):
+        seen = np.zeros(0, np.uint64)
+        for rows in _groups(batches):
+            texts, lang = [_clean(t) for t in rows["text"]], rows["lang"].to_numpy()
+            hashes, offsets = _words(texts)
+            places, keys = [], []
+            for starts, runs, key, key2 in _runs(hashes, offsets, rows["language"], longest):
+                passed = _passes(wanted.value, runs) & (runs & _SIZE > 1)
+                own, first = np.unique(runs[passed], return_index=True)
+                first = np.flatnonzero(passed)[first[~np.isin(own, seen)]]
+                seen = np.union1d(seen, own)
+                places.append(starts[first])
+                keys.append((runs[first], key[first], key2[first]))
+            if not sum(map(len, places)):
+                continue
+            place = np.concatenate(places)
+            runs, key, key2 = map(np.concatenate, zip(*keys))
+            text = np.searchsorted(offsets, place, "right") - 1
+            words = {i: [w for w in texts[i].replace(b"\t", b" ").split(b" ") if w]
+                     for i in np.unique(text).tolist()}
+            yield pd.DataFrame({
+                "key": key.view(np.int64), "key2": key2.view(np.int64), "lang": lang[text],
+                "phrase": [b" ".join(words[i][at:at + n]).decode() for i, at, n in zip(
+                    text.tolist(), (place - offsets[text]).tolist(), (runs & _SIZE).tolist())]})
+    return found
+
+
+def _weakest_cut() -> Column:
+    """The cut of a phrase with the lowest score, from the counts of its beginnings and ends."""
+    def wide(count: Column) -> Column:
+        return count.cast("decimal(20,0)")
+
+    def cut(k: Column) -> Column:
+        left, right = F.get("heads", k - 1), F.get("tails", F.size("tails") - k - 1)
+        score = F.call_function("div", F.lit(1_000_000) * wide(F.col("a")) * wide(F.col("a")),
+                                wide(left) * wide(right))
+        return F.struct(score.alias("score"), k.alias("cut"), left.alias("l"), right.alias("r"))
+    return F.array_min(F.transform(F.sequence(F.lit(1), F.size("heads") - 1), cut))
 
 
 def collocations(docs: DataFrame, longest: int = 3, min_count: int = 10, inside_percent: int = 50,
-                 top: int = 2000, id_col: str = "doc_id", text_col: str = "text",
-                 lang_col: str = "lang") -> DataFrame:
+                 top: int = 2000, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The ``top`` phrases of 2 to ``longest`` words (at most 15) of each language.
 
     A phrase that occurs ``a`` times is cut where its parts, found ``l`` and ``r`` times, come
@@ -236,63 +284,64 @@ def collocations(docs: DataFrame, longest: int = 3, min_count: int = 10, inside_
     millionths. Phrases need ``min_count`` occurrences, and those of which a longer phrase
     makes up ``inside_percent`` or more are left out. ``n`` counts the language's words.
     """
+    context = docs.sparkSession.sparkContext
     lang = F.coalesce(F.col(lang_col), F.lit("und"))
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"),
-                        lang.alias("lang"), F.xxhash64(lang).alias("language"),
+    texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("language"),
                         F.col(text_col).alias("text"))
-    pairs = (texts.select("language", "text").mapInPandas(_pair_counts, "key long, n long")
-             .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
-    kept = docs.sparkSession.sparkContext.broadcast(_filter(pairs))
-    runs = texts.select("doc", "language", "text").mapInPandas(
-        _run_counts(kept, longest), "key long, key2 short, n long, doc long, place long")
-    counts = staged(runs.groupBy(*KEY).agg(
-        F.sum("n").alias("n"), F.min_by("place", "doc").alias("place"), F.min("doc").alias("doc"))
-        .where((F.col("n") >= min_count) | (F.col("place") == 0)), "phrase-counts")
-
-    pointers = (counts.where((F.col("place") % 16 > 1) & (F.col("doc") != NO_ID)).groupBy("doc")
-                .agg(F.collect_list(F.struct(*KEY, "n", "place")).alias("found"))
-                .select("doc", "found.key", "found.key2", "found.n", "found.place"))
-    # Most texts have no pointer and need not move.
-    held = docs.sparkSession.sparkContext.broadcast(
-        _filter(pointers.select(F.xxhash64("doc").alias("key"))))
-
-    @F.pandas_udf("boolean")
-    def may_be_read(keys: pd.Series) -> pd.Series:
-        return pd.Series(_passes(held.value, keys.to_numpy().view(np.uint64)))
-
-    read_texts = texts.where(may_be_read(F.xxhash64("doc")))
-    cuts = staged(read_texts.join(pointers, "doc").mapInPandas(
-        _read_phrases, "lang string, language long, phrase string, size int, a long, cut int, "
-        "key long, key2 short, left long, left2 short, right long, right2 short")
-        .dropDuplicates([*KEY, "cut"]), "phrase-cuts")
-
-    def part(side: str, count: str) -> DataFrame:
-        return counts.select(F.col("key").alias(side), F.col("key2").alias(f"{side}2"),
-                             F.col("n").alias(count))
+    hashed = texts.select("language", "text")
+    frequent = (hashed.mapInPandas(_half_counts(longest, min_count),
+                                   "part int, blocks binary, low binary")
+                .repartition("part").sortWithinPartitions("part")
+                .mapInPandas(_frequent_halves(min_count), "key long"))
+    kept = context.broadcast(_filter(frequent))
+    size = F.expr("cast((key & 15) + if((key2 & 15) > 0, 1, 0) AS int)")
+    counts = staged(hashed.mapInPandas(_run_counts(kept, longest), "key long, key2 long, n long")
+                    .groupBy("key", "key2").agg(F.sum("n").alias("a")).withColumn("size", size)
+                    .where((F.col("a") >= min_count) | (F.col("size") == 0))
+                    .withColumn("run", _fingerprint("key", "key2")), "phrase-counts")
+
+    # Each run's parts are frequent too. From them it takes the counts of all its beginnings
+    # and ends, shortest first.
+    one = F.array("a")
+    runs = counts.where("size = 1").select("run", F.col("key2").alias("language"),
+                                           one.alias("heads"), one.alias("tails"))
+    phrases = None
+    for words in range(2, longest + 1):
+        runs = staged(
+            counts.where(F.col("size") == words)
+            .join(runs.select(F.col("run").alias("key"), "language", "heads"), "key")
+            .join(runs.select(F.col("run").alias("key2"), "tails"), "key2")
+            .select("run", "key", "key2", "a", "language", F.concat("heads", one).alias("heads"),
+                    F.concat("tails", one).alias("tails")), "phrase-parts")
+        phrases = runs if phrases is None else phrases.unionByName(runs)
 
     # A phrase inside a longer one is also inside one that has a single word more and occurs
     # at least as often, so only these are compared.
-    longer = cuts.where("size > 2")
-    around = (longer.where("cut = size - 1").select(F.col("left").alias("key"),
-                                                    F.col("left2").alias("key2"), "a")
-              .unionByName(longer.where("cut = 1").select(F.col("right").alias("key"),
-                                                          F.col("right2").alias("key2"), "a"))
-              .groupBy(*KEY).agg(F.max("a").alias("longer")))
-    wide = {c: F.col(c).cast("decimal(20,0)") for c in ("a", "l", "r")}
-    scored = (cuts.join(part("left", "l"), ["left", "left2"])
-              .join(part("right", "r"), ["right", "right2"])
-              .select("lang", "language", "phrase", "a", *KEY, "cut", "l", "r",
-                      F.call_function("div", F.lit(1_000_000) * wide["a"] * wide["a"],
-                                      wide["l"] * wide["r"]).alias("score")))
-    lowest = Window.partitionBy(*KEY).orderBy("score", "cut")
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    phrases = (scored.withColumn("place", F.row_number().over(lowest)).where("place = 1")
-               .join(around, KEY, "left")
-               .where(F.coalesce(100 * F.col("longer") < inside_percent * F.col("a"), F.lit(True)))
-               .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top))
-    totals = counts.where("place = 0").select(F.col("key").alias("language"), "n")
-    return phrases.join(totals, "language").select(
-        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    longer = counts.where("size > 2")
+    around = (longer.select(F.col("key").alias("run"), "a")
+              .unionByName(longer.select(F.col("key2").alias("run"), "a"))
+              .groupBy("run").agg(F.max("a").alias("longer")))
+    strongest = Window.partitionBy("language").orderBy(F.desc("score"), F.desc("a"))
+    # Phrases that tie for the last place all stay until they are read.
+    best = staged(
+        phrases.join(around, "run", "left")
+        .where(F.coalesce(100 * F.col("longer") < inside_percent * F.col("a"), F.lit(True)))
+        .withColumn("weakest", _weakest_cut())
+        .select("run", "key", "key2", "language", "a", "weakest.l", "weakest.r", "weakest.score")
+        .withColumn("place", F.rank().over(strongest)).where(F.col("place") <= top),
+        "best-phrases")
+
+    wanted = context.broadcast(_filter(best.select(F.col("run").alias("key"))))
+    read_texts = texts.mapInPandas(_read_phrases(wanted, longest),
+                                   "key long, key2 long, lang string, phrase string").distinct()
+    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    totals = counts.where("size = 0").select(F.col("key").alias("language"),
+                                             F.col("a").alias("n"))
+    return (best.join(read_texts, ["key", "key2"])
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+            .join(totals, "language").select(
+                "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n",
+                "score"))
 
 
 def run_collocations(spark: SparkSession, root: str) -> DataFrame:

@@ -148,3 +148,26 @@ def test_slices_do_not_change_phrase_counts(monkeypatch):
         parts = pd.concat(collocations._run_counts(Everything, 3)([rows]))
         found.append(parts.groupby(["key", "key2"])["n"].sum().to_dict())
     assert found[0] == found[1] and len(found[0]) == 1 + 3 + 9 + 27
+
+
+def test_a_run_of_words_takes_two_bytes_until_it_is_frequent():
+    import pandas as pd
+    texts = [" ".join(words(20_000, i)) + " so to say" * 4 for i in range(3)]
+    rows = pd.DataFrame({"language": 5, "text": texts})
+    listed = pd.concat(collocations._half_counts(3, 10)([rows])).sort_values("part")
+    runs = sum(2 * len(t.split()) for t in texts)
+    assert listed["low"].map(len).sum() <= 2 * runs
+    kept = pd.concat(collocations._frequent_halves(10)([listed[:100], listed[100:]]))
+    hashes, offsets = collocations._words([collocations._clean(t) for t in texts])
+    found = np.concatenate([r for _, r, _, _ in collocations._runs(
+        hashes, offsets, rows["language"], 3) if len(r) and r[0] & np.uint64(15) > 1])
+    halves, n = np.unique(found >> np.uint64(32), return_counts=True)
+    assert set(halves[n >= 10].tolist()) == set(
+        (kept["key"].to_numpy().view(np.uint64) >> np.uint64(32)).tolist()) != set()
+
+
+def test_phrases_of_texts_without_an_id_are_read(spark):
+    docs = spark.createDataFrame([(None, "red tape " * 12, "en")],
+                                 "doc_id long, text string, lang string")
+    assert "red tape" in {r["phrase"] for r in collocations.collocations(
+        docs, longest=2).collect()}
