@@ -7,7 +7,7 @@ import contextlib
 import io
 import re
 
-from ledgerline.plans import analytics, export, intake, payables, purchasing
+from ledgerline.plans import analytics, export, intake, job_names, payables, purchasing
 from ledgerline.sources.tables import Tables
 
 
@@ -113,3 +113,9 @@ def test_checkpoint_folder_comes_from_the_session(spark):
     from ledgerline.session import checkpoint_dir
     folder = checkpoint_dir(spark)
     assert folder and folder == spark.sparkContext.getCheckpointDir()
+
+
+def test_keys_of_job_names_are_made_without_a_shuffle(spark):
+    names = spark.createDataFrame([("Dock 7",), ("aaaa",)], "job_name string")
+    keys = job_names._keys(names, "job_name", 2)
+    assert "Exchange" not in physical(keys) and keys.count() == keys.distinct().count()
