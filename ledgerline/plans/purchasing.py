@@ -339,8 +339,11 @@ def write_documents(docs: DataFrame, path: str) -> None:
 
 
 def write_json_lines(json_docs: DataFrame, path: str) -> None:
-    """Write an already-serialised ``json`` column to a new folder, one document per line."""
-    json_docs.select("json").write.text(path)
+    """Write an already-serialised ``json`` column to a new folder, one document per line.
+
+    The files are compressed, as documents repeat their field names in every line.
+    """
+    json_docs.select("json").write.option("compression", "gzip").text(path)
 
 
 # Entry points taking (spark, root): each reads the tables it needs under ``root``.

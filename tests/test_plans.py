@@ -5,8 +5,11 @@ from __future__ import annotations
 
 import contextlib
 import io
+import json
 import re
 
+from pyspark.sql import functions as F
+
 from ledgerline.plans import analytics, export, intake, job_names, payables, purchasing
 from ledgerline.sources.tables import Tables
 
@@ -119,3 +122,12 @@ def test_keys_of_job_names_are_made_without_a_shuffle(spark):
     names = spark.createDataFrame([("Dock 7",), ("aaaa",)], "job_name string")
     keys = job_names._keys(names, "job_name", 2)
     assert "Exchange" not in physical(keys) and keys.count() == keys.distinct().count()
+
+
+def test_documents_are_written_compressed(spark, tmp_path):
+    docs = spark.range(2000).select("id", F.lit(None).cast("string").alias("requester"))
+    purchasing.write_json_lines(purchasing.documents_as_json(docs, "id"), str(tmp_path / "text"))
+    for folder in [tmp_path / "text"]:
+        lines = [r.value for r in spark.read.text(str(folder)).collect()]
+        assert sorted(json.loads(x)["id"] for x in lines) == list(range(2000))
+        assert sum(f.stat().st_size for f in folder.glob("part-*")) * 3 < sum(map(len, lines))
