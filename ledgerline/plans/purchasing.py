@@ -333,8 +333,8 @@ def documents_as_json(docs: DataFrame, key: str) -> DataFrame:
 
 
 def write_documents(docs: DataFrame, path: str) -> None:
-    """Write documents as JSON lines with explicit nulls to a new folder."""
-    (docs.write.option("ignoreNullFields", "false")
+    """Write documents as compressed JSON lines with explicit nulls to a new folder."""
+    (docs.write.option("ignoreNullFields", "false").option("compression", "gzip")
      .option("timestampNTZFormat", JSON_OPTIONS["timestampNTZFormat"]).json(path))
 
 

@@ -126,8 +126,9 @@ def test_keys_of_job_names_are_made_without_a_shuffle(spark):
 
 def test_documents_are_written_compressed(spark, tmp_path):
     docs = spark.range(2000).select("id", F.lit(None).cast("string").alias("requester"))
+    purchasing.write_documents(docs, str(tmp_path / "rows"))
     purchasing.write_json_lines(purchasing.documents_as_json(docs, "id"), str(tmp_path / "text"))
-    for folder in [tmp_path / "text"]:
+    for folder in (tmp_path / "rows", tmp_path / "text"):
         lines = [r.value for r in spark.read.text(str(folder)).collect()]
         assert sorted(json.loads(x)["id"] for x in lines) == list(range(2000))
         assert sum(f.stat().st_size for f in folder.glob("part-*")) * 3 < sum(map(len, lines))
