@@ -165,6 +165,32 @@ def test_template_files(spark):
     assert len(body[1].split("\t")) == 47
 
 
+def test_written_files_are_read_by_name_in_a_fixed_number_of_tasks(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="templates-test-"), "files")
+    os.makedirs(os.path.join(out, "order_7_lines.txt"))  # a folder in the way of one file
+    n = max(spark.sparkContext.defaultParallelism,
+            int(spark.conf.get("spark.sql.shuffle.partitions")))
+    orders = 20 * n  # 40 files for every task
+    records = spark.range(orders).select(
+        F.col("id").cast("string").alias("import_set_no"), F.lit("A").alias("set_id"),
+        *[F.format_string(f"order_%d_{kind}.txt", "id").alias(f"{kind}_file")
+          for kind in ("header", "lines")],
+        F.format_string("hé %d\n", "id").alias("header_text"), F.lit("l\n").alias("lines_text"))
+    with_odd = records.unionByName(records.where("id = 3")).unionByName(
+        records.limit(1).withColumn("header_file", F.lit("../x.txt")))
+    results = templates.write_template_files(with_odd, out)
+    assert results.where("NOT written").count() == 2
+    files = read_import_files(spark, out, results)
+    assert files.rdd.getNumPartitions() == n
+    got = sorted((r.file_name, r.content) for r in files.collect())
+    want = [(f"order_{i}_header.txt", f"hé {i}\n") for i in range(orders)] + \
+        [(f"order_{i}_lines.txt", "l\n") for i in range(orders) if i != 7]
+    assert got == sorted(want)
+    assert got == sorted((r.file_name, r.content) for r in read_import_files(spark, out).collect())
+    # Nothing but the files is left, also where one could not be written.
+    assert len(os.listdir(out)) == 2 * orders
+
+
 def test_voucher_locations_and_details(spark):
     from ledgerline.plans import vouchers
     hdr = spark.createDataFrame(
